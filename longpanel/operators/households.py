@@ -21,6 +21,17 @@ def nulls_last_key(col: Column) -> list[Column]:
     return [num.isNull(), num]
 
 
+def pick_column(order_by=CODE_ORDER, payload=(), tie_breaker: str = "line_no"):
+    """Aggregate expression picking the payload of the first row by ``order_by`` (ascending
+    as numbers, nulls last) then ``tie_breaker``; read fields with ``result["_v"][name]``."""
+    sort_parts = []
+    for c in order_by:
+        sort_parts += nulls_last_key(F.col(c).cast("string"))
+    sort_parts.append(F.col(tie_breaker))
+    fields = [p.alias(f"_k{i}") for i, p in enumerate(sort_parts)]
+    return F.min(F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("_v")))
+
+
 def pick_household_record(
     df: DataFrame,
     keys=("hhid",),
@@ -37,11 +48,5 @@ def pick_household_record(
     """
     keys = list(keys)
     payload = [c for c in (payload or df.columns) if c not in keys]
-    sort_parts = []
-    for c in order_by:
-        sort_parts += nulls_last_key(F.col(c).cast("string"))
-    sort_parts.append(F.col(tie_breaker))
-    fields = [p.alias(f"_k{i}") for i, p in enumerate(sort_parts)]
-    rec = F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("_v"))
-    picked = df.groupBy(*keys).agg(F.min(rec).alias("_pick"))
+    picked = df.groupBy(*keys).agg(pick_column(order_by, payload, tie_breaker).alias("_pick"))
     return picked.select(*keys, *[F.col("_pick._v")[c].alias(c) for c in payload])

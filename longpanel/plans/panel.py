@@ -81,6 +81,7 @@ def read_waves(
     households: bool = True,
     stems=None,
     extra_household_codes=(),
+    prune: bool = True,
 ) -> DataFrame:
     """Wave frames of ``years`` stacked into one frame.
 
@@ -93,7 +94,8 @@ def read_waves(
     layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
     file_listing = tb.read_table(spark, base_dir, tb.FILE_LISTING)
     data_lines = tb.read_table(spark, base_dir, tb.DATA_LINES)
-    specs = plan_files(spark, layout_files, file_listing, study, years, request, legacy, stems=stems)
+    specs = plan_files(spark, layout_files, file_listing, study, years, request, legacy,
+                       stems=stems, prune=prune)
     if not households:
         specs = [s for s in specs if s.role == RESPONDENT]
     types = output_types(specs)
@@ -232,7 +234,9 @@ def legacy_year_frame(spark: SparkSession, base_dir: str, year: int = 2000) -> D
     return df.select("hhid", "pn", *dict.fromkeys(LEGACY_REQUEST.values()), "wave")
 
 
-MERGE_REQUEST = {k: v for k, v in CORE_REQUEST.items() if k[0] in "abp" and k != "p170"}
+MERGE_REQUEST = {
+    k: v for k, v in CORE_REQUEST.items() if k[0] in "abp" and k != "p170" and k not in TIEBREAKERS
+}
 
 
 def merge_respondent_sections(spark: SparkSession, base_dir: str, year: int = 2016,

@@ -43,6 +43,7 @@ class Field:
     kind: str
     start: int
     end: int
+    name: str = ""
 
     @property
     def length(self) -> int:
@@ -63,6 +64,7 @@ class FileSpec:
     hhid: Field | None = None
     pn: Field | None = None
     fields: dict[str, Field] = field(default_factory=dict)
+    requested: list[Field] = field(default_factory=list)
     role: str | None = None
     slot: int = 0
 
@@ -207,7 +209,9 @@ def plan_files(
             specs[key] = spec
         if r["alias"] is None:
             continue
-        f = Field(r["alias"], r["kind"], r["start_pos"], r["end_pos"])
+        f = Field(r["alias"], r["kind"], r["start_pos"], r["end_pos"], r["name"])
+        if r["alias"] not in ("hhid", "pn"):
+            spec.requested.append(f)
         if r["alias"] == "hhid":
             spec.hhid = spec.hhid or f
         elif r["alias"] == "pn":
@@ -305,6 +309,7 @@ def read_files(
     aliases: list[str] | None = None,
     types: dict[str, str] | None = None,
     drop_blank: bool = True,
+    keep_line: bool = False,
 ) -> DataFrame:
     """Parses the records of every file in ``specs`` in one pass.
 
@@ -334,9 +339,10 @@ def read_files(
         else:
             v = F.when(kind == "numeric", parse_number(text))
         values.append(v.alias(a))
+    extra = [F.regexp_replace("line", "\r$", "").alias("line")] if keep_line else []
     out = joined.select(
         "path", "study", "year", "stem", "role", "slot", "line_no",
-        hhid.alias("hhid"), pn.alias("pn"), *values,
+        hhid.alias("hhid"), pn.alias("pn"), *values, *extra,
     )
     if drop_blank:
         out = out.where(F.coalesce(F.col("hhid"), F.col("pn"), *[F.col(a) for a in aliases]).isNotNull())
