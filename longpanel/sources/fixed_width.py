@@ -16,6 +16,7 @@ jobs and brings only the requested fields of the selected files to the driver.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,11 @@ class FileSpec:
         return all(a in self.fields for a in aliases)
 
 
+def any_present(columns) -> F.Column:
+    """True when at least one of ``columns`` is not null (columns may differ in type)."""
+    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
+
+
 def field_text(line, start, length):
     """Cleaned text of characters ``start`` .. ``start + length - 1``."""
     return clean_field(F.substring(line, start, length))
@@ -93,7 +99,7 @@ def parse_fields(lines: DataFrame, fields: list[Field], drop_blank: bool = True,
     kept = [c for c in keep if c in lines.columns]
     out = lines.select(*kept, *cols)
     if drop_blank and fields:
-        out = out.where(F.coalesce(*[F.col(f.alias) for f in fields]).isNotNull())
+        out = out.where(any_present([f.alias for f in fields]))
     return out
 
 
@@ -345,5 +351,5 @@ def read_files(
         hhid.alias("hhid"), pn.alias("pn"), *values, *extra,
     )
     if drop_blank:
-        out = out.where(F.coalesce(F.col("hhid"), F.col("pn"), *[F.col(a) for a in aliases]).isNotNull())
+        out = out.where(any_present(["hhid", "pn", *aliases]))
     return out
