@@ -155,3 +155,69 @@ def wide_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     m = wide_column_map(spark, base_dir)
     g = m.groupBy("file", "feature", "wave").agg(F.array_sort(F.collect_set("name")).alias("names"))
     return g.where(F.size("names") >= 2)
+
+
+# ------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views by name) stating what the jobs return.
+# ------------------------------------------------------------------------------------------
+
+WIDE_COLUMN_MAP_SQL = """
+SELECT file, name,
+       regexp_replace(name, '[0-9]+', '', 'g') AS feature,
+       CAST(NULLIF(regexp_extract(name, '([0-9]{1,2})', 1), '') AS DOUBLE) AS wave
+FROM dta_columns
+"""
+
+WIDE_NAME_COLLISIONS_SQL = f"""
+SELECT file, feature, wave, list_sort(list(DISTINCT name)) AS names
+FROM ({WIDE_COLUMN_MAP_SQL})
+GROUP BY file, feature, wave
+HAVING count(DISTINCT name) >= 2
+"""
+
+FILE_CATALOG_SQL = """
+WITH files AS (
+  SELECT path, size_bytes,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(path, '([^/]*)$', 1) AS file_name,
+         upper(split_part(regexp_extract(path, '([^/]*)$', 1), '.', 1)) AS file_stem
+  FROM file_listing
+),
+layout_dirs AS (
+  SELECT 'core' AS study, 1900 + y AS year, printf('core/h%02dsas', y) AS layout_dir, printf('core/h%02dda', y) AS data_dir
+  FROM range(92, 100) t(y)
+  UNION ALL
+  SELECT 'core', 2000 + y, printf('core/h%02dsas', y), printf('core/h%02dda', y) FROM range(0, 92) t(y)
+  UNION ALL
+  SELECT 'supplement', 2000 + y,
+         CASE WHEN 2000 + y = 2001 THEN 'mail/mail01' WHEN 2000 + y = 2009 THEN 'mail/mail2009/sas'
+              ELSE 'mail/mail' || CAST(2000 + y AS VARCHAR) END,
+         CASE WHEN 2000 + y = 2009 THEN 'mail/mail2009/data'
+              WHEN 2000 + y = 2001 THEN 'mail/mail01' ELSE 'mail/mail' || CAST(2000 + y AS VARCHAR) END
+  FROM range(0, 100) t(y)
+),
+layouts AS (
+  SELECT d.study, d.year, f.file_stem AS stem, d.data_dir,
+         min(CASE WHEN lower(f.file_name) = lower(f.file_stem) || '.sas' THEN f.path END) AS layout_path
+  FROM files f JOIN layout_dirs d ON f.folder = d.layout_dir
+  WHERE contains(lower(f.file_name), 'sas') AND (d.year < 1996 OR right(f.file_stem, 1) IN ('R', 'H'))
+  GROUP BY 1, 2, 3, 4
+),
+data AS (
+  SELECT folder, file_stem, min(path) AS data_path FROM files
+  WHERE lower(file_name) = lower(file_stem) || '.da' AND size_bytes > 0
+  GROUP BY 1, 2
+)
+SELECT l.study, CAST(l.year AS INT) AS year, l.stem,
+       CASE WHEN l.study = 'core' AND l.year >= 1996 AND length(l.stem) >= 5
+            THEN substr(l.stem, 4, length(l.stem) - 5) END AS section,
+       CASE WHEN l.study = 'core' AND l.year >= 1996 THEN right(l.stem, 1) END AS level,
+       l.layout_path, d.data_path
+FROM layouts l LEFT JOIN data d ON d.folder = l.data_dir AND d.file_stem = l.stem
+"""
+
+WAVE_CALENDAR_SQL = f"""
+SELECT DISTINCT study, year, CAST((year - 1990) / 2 AS DOUBLE) AS wave,
+       CAST(CASE WHEN study = 'core' THEN (year - 1990) / 2 ELSE (year - 1990) / 2 - 0.5 END AS DOUBLE) AS aligned_wave
+FROM ({FILE_CATALOG_SQL})
+"""

@@ -256,3 +256,17 @@ __all__ = [
     "read_section",
     "sentinel_code_profile",
 ]
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the report returns.
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT path, count(*) AS repeated_texts, CAST(sum(n - 1) AS BIGINT) AS extra_lines
+FROM (
+  SELECT path, regexp_replace(line, '\\r$', '') AS text, count(*) AS n
+  FROM data_lines
+  WHERE NOT regexp_matches(line, '^[ \\t\\r]*$')
+  GROUP BY 1, 2
+  HAVING count(*) > 1
+)
+GROUP BY path
+"""

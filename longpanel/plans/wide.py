@@ -366,3 +366,120 @@ def weighted_respondent_sample(spark: SparkSession, base_dir: str, fraction: flo
         pad_key("hhidpn").alias("hhidpn"), "wave", "weight", prob.alias("inclusion_probability"), u.alias("u")
     )
     return drawn.where(F.col("u") < F.col("inclusion_probability")).drop("u")
+
+
+# ------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views by name) stating what the jobs return.
+# ------------------------------------------------------------------------------------------
+
+CORE_WAVES = range(1, 14)
+SUPPLEMENT_WAVES = range(5, 14)
+SPENDING = ("ctots", "cdurs", "cndur", "ctotc")
+DOUBLE_MISSING = "8.98846567431158e307"  # 2**1023, Stata's "." for doubles
+PADDED_ID = "lpad(CAST(hhidpn AS VARCHAR), CAST(greatest(length(CAST(hhidpn AS VARCHAR)), 9) AS INTEGER), '0')"
+
+
+def _per_wave(select: str, waves=CORE_WAVES) -> str:
+    return " UNION ALL ".join(select.format(w=w) for w in waves)
+
+
+DECODE_WIDE_SUPPLEMENT_SQL = "SELECT hhidpn, " + ", ".join(
+    f"CASE WHEN h{w}{f} >= {DOUBLE_MISSING} THEN NULL ELSE h{w}{f} END AS h{w}{f}"
+    for w in SUPPLEMENT_WAVES
+    for f in SPENDING
+) + " FROM wide_supplement"
+
+WEIGHT_TOTALS_BY_WAVE_SQL = f"""
+SELECT CAST(w AS DOUBLE) AS wave,
+       count(*) AS respondents,
+       count(*) FILTER (WHERE wt = 0) AS zero_weight,
+       count(*) FILTER (WHERE wt >= {DOUBLE_MISSING}) AS missing_weight,
+       sum(wt) FILTER (WHERE wt < {DOUBLE_MISSING}) AS weight_total
+FROM ({_per_wave("SELECT {w} AS w, r{w}iwstat AS st, r{w}wtresp AS wt FROM wide_core")})
+WHERE st = 1
+GROUP BY w
+"""
+
+WEIGHTED_INCOME_BY_WAVE_SQL = f"""
+WITH ok AS (
+  SELECT w, wt, inc,
+         st = 1 AND wt < {DOUBLE_MISSING} AND wt > 0 AND inc < {DOUBLE_MISSING} AS good
+  FROM ({_per_wave("SELECT {w} AS w, r{w}iwstat AS st, r{w}wtresp AS wt, h{w}itot AS inc FROM wide_core")})
+)
+SELECT CAST(w AS DOUBLE) AS wave,
+       count(*) FILTER (WHERE good) AS respondents,
+       sum(wt) FILTER (WHERE good) AS weight_total,
+       sum(wt * inc) FILTER (WHERE good) / sum(wt) FILTER (WHERE good) AS weighted_mean_income
+FROM ok
+GROUP BY w
+"""
+
+PANEL_ATTRITION_SQL = f"""
+WITH s AS ({_per_wave("SELECT hhidpn, {w} AS w, r{w}iwstat AS st FROM wide_core")}),
+p AS (
+  SELECT hhidpn,
+         min(w) FILTER (WHERE st = 1) AS f,
+         max(w) FILTER (WHERE st = 1) AS l,
+         count(*) FILTER (WHERE st = 1) AS n,
+         bool_or(st = 5) AS died
+  FROM s GROUP BY hhidpn
+)
+SELECT hhidpn, CAST(f AS INT) AS first_wave, CAST(l AS INT) AS last_wave, CAST(n AS INT) AS waves,
+       CAST(l - f + 1 - n AS INT) AS gaps, died
+FROM p WHERE n > 0
+"""
+
+_MSTAT_LONG = _per_wave("SELECT hhidpn, {w} AS w, 'r{w}mstat' AS name, r{w}mstat AS code FROM wide_core")
+
+MARITAL_TRANSITIONS_SQL = f"""
+WITH cells AS ({_MSTAT_LONG}),
+decoded AS (
+  SELECT c.hhidpn, c.w,
+         CASE WHEN c.code > 100 THEN NULL ELSE coalesce(v.label, CAST(c.code AS VARCHAR)) END AS status
+  FROM cells c
+  JOIN dta_columns d ON d.file = 'wide_core.dta' AND d.name = c.name
+  LEFT JOIN (SELECT DISTINCT file, label_set, code, label FROM value_labels) v
+    ON v.file = 'wide_core.dta' AND v.label_set = d.label_set AND v.code = c.code
+)
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions
+FROM decoded a JOIN decoded b ON a.hhidpn = b.hhidpn AND b.w = a.w + 1
+WHERE a.status IS NOT NULL AND b.status IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WIDE_CORE_PANEL_SQL = f"""
+WITH cells AS ({_per_wave(
+    "SELECT hhidpn, {w} AS w, 'r{w}mstat' AS name, r{w}mstat AS code, r{w}agey_b AS age, h{w}itot AS inc FROM wide_core"
+)})
+SELECT {PADDED_ID} AS hhidpn, CAST(c.w AS DOUBLE) AS wave,
+       CASE WHEN c.code > 100 THEN NULL ELSE coalesce(v.label, CAST(c.code AS VARCHAR)) END AS rmstat,
+       CASE WHEN c.age > 32740 THEN NULL ELSE c.age END AS ragey_b,
+       CASE WHEN c.inc >= {DOUBLE_MISSING} THEN NULL ELSE c.inc END AS hitot
+FROM cells c
+JOIN dta_columns d ON d.file = 'wide_core.dta' AND d.name = c.name
+LEFT JOIN (SELECT DISTINCT file, label_set, code, label FROM value_labels) v
+  ON v.file = 'wide_core.dta' AND v.label_set = d.label_set AND v.code = c.code
+"""
+
+WIDE_SUPPLEMENT_PANEL_SQL = "SELECT " + PADDED_ID + " AS hhidpn, CAST(w AS DOUBLE) AS wave, " + ", ".join(
+    f"CASE WHEN h{f} >= {DOUBLE_MISSING} THEN NULL ELSE h{f} END AS h{f}" for f in SPENDING
+) + " FROM (" + _per_wave(
+    "SELECT hhidpn, {w} AS w, " + ", ".join(f"h{{w}}{f} AS h{f}" for f in SPENDING) + " FROM wide_supplement",
+    SUPPLEMENT_WAVES,
+) + ")"
+
+SELECT_WIDE_COLUMNS_SQL = "SELECT hhidpn, " + ", ".join(
+    [f"r{w}mstat" for w in CORE_WAVES] + [f"h{w}itot" for w in CORE_WAVES] + ["raracem"]
+) + " FROM wide_core"
+
+MELT_WIDE_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT hhidpn, '{feat}' AS feature, CAST({w} AS DOUBLE) AS wave, "
+    f"CAST(CASE WHEN {col} {test} THEN NULL ELSE {col} END AS DOUBLE) AS value FROM wide_core"
+    for prefix, suffix, feat, test in (
+        ("r", "mstat", "rmstat", "> 100"),
+        ("r", "agey_b", "ragey_b", "> 32740"),
+        ("h", "itot", "hitot", f">= {DOUBLE_MISSING}"),
+    )
+    for w in CORE_WAVES
+    for col in [f"{prefix}{w}{suffix}"]
+)
