@@ -12,6 +12,22 @@ from longpanel.functions.keys import _col
 FIELD_BLANKS = " \t\r\n"
 
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+# A raw numeric field that is blank or a decimal number, surrounding blanks allowed.
+RAW_NUMERIC_OK = r"^[ \t\r\n]*([+-]?[0-9]+([.][0-9]+)?)?[ \t\r\n]*$"
+
+# Records hold one character per byte, so their single-byte encoding slices in constant time.
+RECORD_CHARSET = "ISO-8859-1"
+
+
+def record_bytes(line) -> Column:
+    """A record line as bytes, one byte per character (encode once per line)."""
+    return F.encode(_col(line), RECORD_CHARSET)
+
+
+def raw_field(record, start, length) -> Column:
+    """Characters ``start`` .. ``start + length - 1`` (1-based) of a record given as bytes;
+    empty past the end of a short record."""
+    return F.decode(F.substring(_col(record), start, length), RECORD_CHARSET)
 
 
 def clean_field(raw) -> Column:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from longpanel.config import CORE, CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST
 from longpanel.functions.text import (
     FIELD_BLANKS,
+    RAW_NUMERIC_OK,
     clean_field,
-    is_decimal,
     is_sentinel,
     parse_number,
+    raw_field,
+    record_bytes,
 )
 from longpanel.plans.metadata import path_stem, path_study, path_year
 from longpanel.sources import layouts
@@ -56,7 +58,7 @@ def lines_with_layout(data_lines: DataFrame, per_file: DataFrame) -> DataFrame:
     The per-layout side has one row per layout program, a few hundred rows that do not grow
     with the data, so it is broadcast.
     """
-    keyed = data_lines.select("*", *file_key("path"))
+    keyed = data_lines.select("*", record_bytes("line").alias("_record"), *file_key("path"))
     return keyed.join(F.broadcast(per_file), ["study", "year", "stem"])
 
 
@@ -86,21 +88,20 @@ def parse_section_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_fields(layout_files: DataFrame, data_lines: DataFrame) -> DataFrame:
     """Numeric fields whose text is neither blank nor a decimal number, one row per line and
-    field: ``path, line_no, name, raw``."""
-    numeric = layout_fields_by_file(layout_files).where(F.col("kind") == "numeric")
-    per_file = numeric.groupBy("study", "year", "stem").agg(
-        F.collect_list(F.struct("name", "start_pos", (F.col("end_pos") - F.col("start_pos") + 1).alias("len"))).alias("fields")
-    )
-    joined = lines_with_layout(data_lines, per_file)
-    texts = F.transform(
-        "fields",
-        lambda f: F.struct(
-            f["name"].alias("name"),
-            clean_field(F.substring(F.col("line"), f["start_pos"], f["len"])).alias("raw"),
-        ),
+    field: ``path, line_no, name, raw``.
+
+    Lines are joined with one row per numeric field of their layout (a broadcast table of a
+    few thousand rows that does not grow with the data); the expansion and the check run in
+    generated code and only offending fields leave the task.
+    """
+    numeric = layout_fields_by_file(layout_files).where(F.col("kind") == "numeric").select(
+        "study", "year", "stem", "name", "start_pos", (F.col("end_pos") - F.col("start_pos") + 1).alias("len")
     )
-    bad = F.filter(texts, lambda t: t["raw"].isNotNull() & ~is_decimal(t["raw"]))
-    return joined.select("path", "line_no", F.inline(bad)).select("path", "line_no", "name", "raw")
+    joined = lines_with_layout(data_lines.select("path", "line_no", "line"), numeric)
+    raw = raw_field(F.col("_record"), F.col("start_pos"), F.col("len"))
+    cells = joined.select("path", "line_no", "name", raw.alias("raw"))
+    bad = cells.where(~F.col("raw").rlike(RAW_NUMERIC_OK))
+    return bad.select("path", "line_no", "name", clean_field("raw").alias("raw"))
 
 
 def malformed_field_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,10 +142,10 @@ def _id_positions(layout_files: DataFrame) -> DataFrame:
     )
 
 
-def _ids(line="line") -> list[F.Column]:
+def _ids(record="_record") -> list[F.Column]:
     return [
-        clean_field(F.substring(F.col(line), F.col("hhid_s"), F.col("hhid_l"))).alias("hhid"),
-        clean_field(F.substring(F.col(line), F.col("pn_s"), F.col("pn_l"))).alias("pn"),
+        clean_field(raw_field(F.col(record), F.col("hhid_s"), F.col("hhid_l"))).alias("hhid"),
+        clean_field(raw_field(F.col(record), F.col("pn_s"), F.col("pn_l"))).alias("pn"),
     ]
 
 
@@ -229,7 +230,7 @@ def sentinel_code_profile(spark: SparkSession, base_dir: str, years=CORE_YEARS,
     lines = tb.read_table(spark, base_dir, tb.DATA_LINES).where(
         F.col("path").isin(sorted({r[0] for r in rows}))
     )
-    text = clean_field(F.substring(F.col("line"), F.col("start"), F.col("len")))
+    text = clean_field(raw_field(record_bytes("line"), F.col("start"), F.col("len")))
     value = parse_number(text)
     parsed = F.when(F.col("kind") == "numeric", value.cast("string")).otherwise(text)
     cells = lines.join(F.broadcast(fields), "path").select(

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from longpanel.config import HOUSEHOLD_SECTIONS, TIEBREAKERS, Study, wanted_sections
-from longpanel.functions.text import clean_field, parse_number, parse_text, tiebreak_text
+from longpanel.functions.text import (
+    clean_field,
+    parse_number,
+    parse_text,
+    raw_field,
+    record_bytes,
+    tiebreak_text,
+)
 from longpanel.sources.catalog import file_catalog
 from longpanel.sources.layouts import layout_catalog
 from longpanel.sources.local import literal_frame
@@ -78,9 +85,10 @@ def any_present(columns) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
 
 
-def field_text(line, start, length):
-    """Cleaned text of characters ``start`` .. ``start + length - 1``."""
-    return clean_field(F.substring(line, start, length))
+def field_text(record, start, length):
+    """Cleaned text of characters ``start`` .. ``start + length - 1`` of a record given as
+    bytes (see :func:`longpanel.functions.text.record_bytes`)."""
+    return clean_field(raw_field(record, start, length))
 
 
 def parse_fields(lines: DataFrame, fields: list[Field], drop_blank: bool = True,
@@ -93,11 +101,11 @@ def parse_fields(lines: DataFrame, fields: list[Field], drop_blank: bool = True,
     """
     cols = []
     for f in fields:
-        text = field_text(F.col("line"), F.lit(f.start), F.lit(f.length))
+        text = field_text(F.col("_record"), F.lit(f.start), F.lit(f.length))
         value = parse_number(text) if f.kind == "numeric" else parse_text(text)
         cols.append(value.alias(f.alias))
     kept = [c for c in keep if c in lines.columns]
-    out = lines.select(*kept, *cols)
+    out = lines.select(*kept, record_bytes("line").alias("_record")).select(*kept, *cols)
     if drop_blank and fields:
         out = out.where(any_present([f.alias for f in fields]))
     return out
@@ -331,9 +339,11 @@ def read_files(
     if len(specs) <= MAX_BROADCAST_FILES:
         spec_df = F.broadcast(spec_df)
     paths = [s.data_path for s in specs]
-    lines = data_lines.where(F.col("path").isin(paths)).select("path", "line_no", "line")
+    lines = data_lines.where(F.col("path").isin(paths)).select(
+        "path", "line_no", "line", record_bytes("line").alias("_record")
+    )
     joined = lines.join(spec_df, "path")
-    line = F.col("line")
+    line = F.col("_record")
     hhid = parse_text(field_text(line, F.col("hhid__s"), F.col("hhid__l")))
     pn = parse_text(field_text(line, F.col("pn__s"), F.col("pn__l")))
     values = []

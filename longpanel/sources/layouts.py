@@ -23,26 +23,35 @@ def _lines(text: Column) -> Column:
     return F.split(F.regexp_replace(text, "\r", ""), "\n")
 
 
-def _block(lines: Column, keyword: str) -> Column:
-    """Lines after the last line containing ``keyword`` and before the next line holding ``;``.
-
-    Empty when the keyword or the closing ``;`` is missing.
-    """
+def _block_bounds(df: DataFrame, keyword: str) -> DataFrame:
+    """Adds ``start`` (index of the last line containing ``keyword``) and ``end`` (index of the
+    first later line holding ``;``) to a frame with a ``lines`` array column.  Each bound is a
+    column of its own, so it is computed once per program."""
     starts = F.filter(
-        F.transform(lines, lambda ln, i: F.when(F.instr(ln, keyword) > 0, i)),
+        F.transform("lines", lambda ln, i: F.when(F.instr(ln, keyword) > 0, i)),
         lambda x: x.isNotNull(),
     )
-    start = F.array_max(starts)
+    with_start = df.withColumn("start", F.array_max(starts))
     ends = F.filter(
-        F.transform(lines, lambda ln, i: F.when((F.instr(ln, ";") > 0) & (i > start), i)),
+        F.transform("lines", lambda ln, i: F.when((F.instr(ln, ";") > 0) & (i > F.col("start")), i)),
         lambda x: x.isNotNull(),
     )
-    end = F.array_min(ends)
-    length = end - start - 1
-    return F.when(
-        start.isNotNull() & end.isNotNull() & (length > 0),
-        F.slice(lines, start + 2, length),
+    return with_start.withColumn("end", F.array_min(ends))
+
+
+def _block_lines(layout_files: DataFrame, keyword: str, skip_blank: bool = False) -> DataFrame:
+    """One row per line of each program's ``keyword`` block: ``path``, ``pos`` (0-based
+    among the block's lines, blank lines left out first with ``skip_blank``) and ``line``.
+    Empty when the keyword or the closing ``;`` is missing."""
+    bounded = _block_bounds(layout_files.select("path", _lines(F.col("text")).alias("lines")), keyword)
+    length = F.col("end") - F.col("start") - 1
+    block = F.when(
+        F.col("start").isNotNull() & F.col("end").isNotNull() & (length > 0),
+        F.slice("lines", F.col("start") + 2, length),
     ).otherwise(F.array().cast("array<string>"))
+    if skip_blank:
+        block = F.filter(block, lambda ln: F.trim(ln) != "")
+    return bounded.select("path", F.posexplode(block).alias("pos", "line"))
 
 
 def layout_catalog(layout_files: DataFrame) -> DataFrame:
@@ -52,31 +61,29 @@ def layout_catalog(layout_files: DataFrame) -> DataFrame:
     ``name`` (upper case), ``kind`` (``string`` or ``numeric``), ``start_pos`` and ``end_pos``
     (1-based, inclusive; a single position gives ``end_pos = start_pos``).
     """
-    block = F.filter(_block(_lines(F.col("text")), "INPUT"), lambda ln: F.trim(ln) != "")
-    exploded = layout_files.select(
-        "path", F.posexplode(block).alias("pos", "line")
-    )
+    lines = _block_lines(layout_files, "INPUT", skip_blank=True)
+    ordinal = F.col("pos") + 1
     parts = [F.regexp_extract("line", FIELD_PATTERN, i) for i in range(1, 5)]
     start = F.nullif(parts[2], F.lit("")).cast("int")
     end = F.coalesce(F.nullif(parts[3], F.lit("")).cast("int"), start)
-    return exploded.where(parts[0] != "").select(
+    return lines.select(
         "path",
-        (F.col("pos") + 1).cast("int").alias("ordinal"),
+        ordinal.cast("int").alias("ordinal"),
         F.upper(parts[0]).alias("name"),
         F.when(parts[1] == "$", F.lit("string")).otherwise(F.lit("numeric")).alias("kind"),
         start.alias("start_pos"),
         end.alias("end_pos"),
-    )
+        parts[0].alias("_name"),
+    ).where(F.col("_name") != "").drop("_name")
 
 
 def label_catalog(layout_files: DataFrame) -> DataFrame:
     """One row per entry of every program's ``LABEL`` block: ``path``, ``name`` (as written)
     and ``label`` (the quoted text, trimmed)."""
-    block = _block(_lines(F.col("text")), "LABEL")
-    exploded = layout_files.select("path", F.explode(block).alias("line"))
+    lines = _block_lines(layout_files, "LABEL")
     name = F.regexp_extract("line", LABEL_PATTERN, 1)
     label = F.trim(F.regexp_extract("line", LABEL_PATTERN, 2))
-    return exploded.where(F.col("line").rlike(LABEL_PATTERN)).select(
+    return lines.where(F.col("line").rlike(LABEL_PATTERN)).select(
         "path", name.alias("name"), label.alias("label")
     )
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longpanel.functions.text import clean_field
+from longpanel.functions.text import clean_field, raw_field, record_bytes
 from longpanel.plans.records import BLANK_LINE, _id_positions, file_key, without_cr
 from longpanel.sources import tables as tb
 from longpanel.sources.storage import table_dir
@@ -38,7 +38,7 @@ def stream_source(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
     """Every line with its study, year, stem, household and person ids and a blank flag."""
     ids = _id_positions(layout_files)
-    keyed = lines.select("path", "line_no", "line", *file_key("path"))
+    keyed = lines.select("path", "line_no", "line", record_bytes("line").alias("_record"), *file_key("path"))
     joined = keyed.join(F.broadcast(ids), ["study", "year", "stem"], "left")
     return joined.select(
         "path",
@@ -46,8 +46,8 @@ def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
         "study",
         F.col("year").cast("int").alias("year"),
         "stem",
-        clean_field(F.substring("line", F.col("hhid_s"), F.col("hhid_l"))).alias("hhid"),
-        clean_field(F.substring("line", F.col("pn_s"), F.col("pn_l"))).alias("pn"),
+        clean_field(raw_field(F.col("_record"), F.col("hhid_s"), F.col("hhid_l"))).alias("hhid"),
+        clean_field(raw_field(F.col("_record"), F.col("pn_s"), F.col("pn_l"))).alias("pn"),
         F.col("line").rlike(BLANK_LINE).alias("blank_line"),
         (~F.col("line").rlike(BLANK_LINE) & (F.length(without_cr("line")) < F.col("record_length"))).alias("short_line"),
     )
