@@ -180,59 +180,54 @@ def plan_files(
         selected = selected.where(F.col("stem").isin([s.upper() for s in stems]))
 
     xwalk = crosswalk_rows(study, years, request, legacy)
-    tie_aliases = {c: c for c in household_codes}
     for year in years:
         if study.kind == "core" and year >= 2002:
             have = {code for (y, code, _, _, _) in xwalk if y == year}
             base = len(xwalk)
             for k, code in enumerate(household_codes):
                 if code not in have:
-                    xwalk.append((year, code, study.physical_name(year, code), tie_aliases[code], base + k))
-    xwalk_df = literal_frame(
-        spark, xwalk, "year int, code string, physical string, alias string, ord int"
-    )
-    ids = literal_frame(spark, [("HHID", "hhid", -2), ("PN", "pn", -1)], "physical string, alias string, ord int")
-
-    layouts = layout_files.join(
-        selected.select(F.col("layout_path").alias("path")).distinct(), "path", "left_semi"
-    )
-    fields = layout_catalog(layouts).withColumnRenamed("path", "layout_path")
-    with_year = fields.join(selected.select("layout_path", "year"), "layout_path")
-    wanted = with_year.join(
-        xwalk_df, (with_year["year"] == xwalk_df["year"]) & (with_year["name"] == F.upper(xwalk_df["physical"]))
-    ).select("layout_path", with_year["year"], "name", "kind", "start_pos", "end_pos", "alias", "ord")
-    id_fields = with_year.join(ids, with_year["name"] == ids["physical"]).select(
-        "layout_path", "year", "name", "kind", "start_pos", "end_pos", "alias", "ord"
-    )
-    wanted = wanted.unionByName(id_fields)
-    rows = (
-        selected.join(wanted.drop("year"), "layout_path", "left")
-        .select("study", "year", "stem", "level", "section", "layout_path", "data_path",
-                "name", "kind", "start_pos", "end_pos", "alias", "ord")
+                    xwalk.append((year, code, study.physical_name(year, code), code, base + k))
+    # physical name -> (alias, request order), per year
+    wanted: dict[int, dict[str, tuple[str, int]]] = {}
+    for year, _code, physical, alias, order in xwalk:
+        wanted.setdefault(year, {}).setdefault(physical.upper(), (alias, order))
+    names = sorted({"HHID", "PN", *[n for w in wanted.values() for n in w]})
+
+    # Two small reads of metadata: the selected files, then only their requested fields.
+    files = selected.select(
+        "study", "year", "stem", "level", "section", "layout_path", "data_path"
+    ).collect()
+    layout_paths = sorted({r["layout_path"] for r in files if r["layout_path"]})
+    fields = (
+        layout_catalog(layout_files.where(F.col("path").isin(layout_paths)))
+        .where(F.col("name").isin(names))
+        .select("path", "name", "kind", "start_pos", "end_pos")
         .collect()
+        if layout_paths
+        else []
     )
+    by_layout: dict[str, list] = {}
+    for f in fields:
+        by_layout.setdefault(f["path"], []).append(f)
 
     specs: dict[tuple, FileSpec] = {}
-    rows = sorted(rows, key=lambda r: (r["year"], r["stem"], r["ord"] if r["ord"] is not None else -9))
-    for r in rows:
-        key = (r["year"], r["stem"])
-        spec = specs.get(key)
-        if spec is None:
-            spec = FileSpec(r["study"], r["year"], r["stem"], r["level"], r["section"],
-                            r["layout_path"], r["data_path"])
-            specs[key] = spec
-        if r["alias"] is None:
-            continue
-        f = Field(r["alias"], r["kind"], r["start_pos"], r["end_pos"], r["name"])
-        if r["alias"] not in ("hhid", "pn"):
-            spec.requested.append(f)
-        if r["alias"] == "hhid":
-            spec.hhid = spec.hhid or f
-        elif r["alias"] == "pn":
-            spec.pn = spec.pn or f
-        elif r["alias"] not in spec.fields:
+    for r in files:
+        spec = FileSpec(r["study"], r["year"], r["stem"], r["level"], r["section"],
+                        r["layout_path"], r["data_path"])
+        specs[(r["year"], r["stem"])] = spec
+        matches = []
+        for f in by_layout.get(r["layout_path"], []):
+            if f["name"] == "HHID":
+                spec.hhid = spec.hhid or Field("hhid", f["kind"], f["start_pos"], f["end_pos"], "HHID")
+            elif f["name"] == "PN":
+                spec.pn = spec.pn or Field("pn", f["kind"], f["start_pos"], f["end_pos"], "PN")
+            elif f["name"] in wanted.get(r["year"], {}):
+                alias, order = wanted[r["year"]][f["name"]]
+                matches.append((order, Field(alias, f["kind"], f["start_pos"], f["end_pos"], f["name"])))
+        for _, fld in sorted(matches, key=lambda m: m[0]):
+            spec.requested.append(fld)
             # Several codes may name one column (the legacy map); the first in request order wins.
-            spec.fields[r["alias"]] = f
+            spec.fields.setdefault(fld.alias, fld)
 
     out: list[FileSpec] = []
     for year in years:
