@@ -217,3 +217,46 @@ def core_panel(base, request, legacy, columns, years=range(1992, 2019, 2), order
             r["hhidpn"] = hhid + pn if hhid is not None and pn is not None else None
             out.add(tuple(r.get(c) for c in columns))
     return out
+
+
+def supplement_panel(base, request, columns, years=range(2001, 2018, 2)):
+    """Distinct supplement rows: every R/H layout of the year's mail folder, joined on
+    (hhid, pn); wave aligned to the preceding core wave."""
+    layouts, listing, lines_by_path = load_tables(base)
+    out = set()
+    for year in years:
+        lay_dir = {2001: "mail/mail01", 2009: "mail/mail2009/sas"}.get(year, f"mail/mail{year}")
+        data_dir = {2009: "mail/mail2009/data"}.get(year, lay_dir)
+        stems = {}
+        for r in listing:
+            folder, _, name = r["path"].rpartition("/")
+            stem = name.split(".")[0].upper()
+            if folder == lay_dir and "sas" in name.lower() and stem[-1:] in ("R", "H"):
+                stems.setdefault(stem, None)
+                if name.lower() == stem.lower() + ".sas":
+                    stems[stem] = r["path"]
+        phys = {f"{c.upper()}_{year % 100:02d}": a for c, a in request.items()}
+        frame = None
+        for stem, lay in sorted(stems.items()):
+            data = [r["path"] for r in listing if r["path"].rpartition("/")[0] == data_dir
+                    and r["path"].rpartition("/")[2].lower() == stem.lower() + ".da" and r["size_bytes"] > 0]
+            if not data or lay is None:
+                continue
+            names = {n: (k, s, e) for n, k, s, e in layout_fields(layouts[lay])}
+            rows = []
+            for _, line in lines_by_path.get(data[0], []):
+                r = {"hhid": as_text(field_text(line, *names["HHID"][1:])),
+                     "pn": as_text(field_text(line, *names["PN"][1:]))}
+                for n, alias in phys.items():
+                    if n in names:
+                        k, s, e = names[n]
+                        t = field_text(line, s, e)
+                        r[alias] = as_number(t) if k == "numeric" else as_text(t)
+                if any(v is not None for v in r.values()):
+                    rows.append(r)
+            frame = rows if frame is None else full_join(frame, rows, ["hhid", "pn"])
+        for r in frame or []:
+            r = dict(r, wave=(year - 1990) / 2 - 0.5)
+            r["hhidpn"] = r["hhid"] + r["pn"] if r.get("hhid") and r.get("pn") else None
+            out.add(tuple(r.get(c) for c in columns))
+    return out
