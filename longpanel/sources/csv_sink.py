@@ -21,8 +21,15 @@ WRITE_OPTIONS = {
     "quoteAll": "false",
 }
 
+# An unquoted empty cell is null and a quoted one ("") is empty text.  The CSV parser reports
+# unquoted empty cells as the null marker, which must differ from the empty text to keep
+# the two apart; this marker does not occur in text data.
+NULL_MARKER = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
