@@ -109,6 +109,19 @@ def load_wide(spark: SparkSession, base_dir: str, table: str, file: str) -> Wide
     return WideFile(df, file, label_sets, formats, labels)
 
 
+def load_wide_stata(spark: SparkSession, path: str, file: str | None = None) -> WideFile:
+    """A wide file read straight from its ``.dta`` bytes, with its own header and labels."""
+    from longpanel.sources.stata import read_header, read_stata, read_value_labels
+
+    header = read_header(path)
+    label_sets = {n: (ls or None) for n, ls in zip(header.names, header.label_sets)}
+    formats = dict(zip(header.names, header.formats))
+    labels: dict[str, dict[int, str]] = {}
+    for name, code, label in read_value_labels(path):
+        labels.setdefault(name, {})[code] = label
+    return WideFile(read_stata(spark, path), file or path.rsplit("/", 1)[-1], label_sets, formats, labels)
+
+
 def wide_core(spark, base_dir) -> WideFile:
     return load_wide(spark, base_dir, tb.WIDE_CORE, WIDE_CORE_FILE)
 
