@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longpanel.config import CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST, RACE_PATTERNS
 from longpanel.operators.combine import join_sources
 from longpanel.plans.panel import PANEL_COLUMNS, core_panel, supplement_panel
-from longpanel.plans.wide import wide_core_panel, wide_core_race_panel, wide_supplement_panel
+from longpanel.plans.wide import (
+    long_panel,
+    wide_core,
+    wide_core_panel,
+    wide_core_race_panel,
+    wide_supplement,
+    wide_supplement_panel,
+)
 from longpanel.sources.csv_sink import write_csv
 from longpanel.sources.storage import table_dir
 
@@ -67,6 +75,40 @@ def four_sources(spark: SparkSession, base_dir: str, flags: bool = False) -> Dat
     return joined.select(*cols)
 
 
+def assemble(
+    spark: SparkSession,
+    base_dir: str,
+    core_request=CORE_REQUEST,
+    legacy_request=LEGACY_REQUEST,
+    core_years=CORE_YEARS,
+    wide_core_patterns=RACE_PATTERNS,
+    wide_supplement_patterns=(),
+    supplement_request=None,
+) -> DataFrame:
+    """The person-wave table of the requested sources, joined on ``(hhidpn, wave)`` in the
+    order core, wide core, wide supplement, supplement.  The core panel is always read; a
+    wide file is read when it has patterns and the supplement when it has a request.  Columns:
+    the core panel's, then each further source's values."""
+    core = core_panel(spark, base_dir, years=core_years, request=core_request, legacy=legacy_request)
+    frames, extra = [core], []
+    if wide_core_patterns:
+        w = long_panel(wide_core(spark, base_dir), wide_core_patterns)
+        cols = [c for c in w.columns if c not in KEYS]
+        frames.append(w.select(*KEYS, *cols))
+        extra += cols
+    if wide_supplement_patterns:
+        w = long_panel(wide_supplement(spark, base_dir), wide_supplement_patterns)
+        cols = [c for c in w.columns if c not in KEYS]
+        frames.append(w.select(*KEYS, *cols))
+        extra += cols
+    if supplement_request:
+        supp = supplement_panel(spark, base_dir, request=supplement_request)
+        cols = list(dict.fromkeys(supplement_request.values()))
+        frames.append(supp.select(*KEYS, "hhid", "pn", *cols))
+        extra += cols
+    return join_sources(frames, KEYS).select(*core.columns, *extra)
+
+
 def assemble_four_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four sources in one person-wave table, written as CSV."""
     df = four_sources(spark, base_dir)

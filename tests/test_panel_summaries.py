@@ -133,3 +133,22 @@ def test_crosswalk_and_sections(spark, sf001):
     assert {(r["section"], r["level"]) for r in files} == {("A", "R"), ("B", "R"), ("P", "R"), ("H", "H")}
     problems = {(r["year"], r["stem"]): r["problem"] for r in metadata.incomplete_downloads(spark, sf001).collect()}
     assert problems == {(2010, "H10X_R"): "missing", (2012, "H12J_R"): "empty"}
+
+
+def test_assemble_matches_fixed_combinations(spark, sf001):
+    from collections import Counter
+
+    from longpanel.config import SUPPLEMENT_REQUEST, WIDE_SUPPLEMENT_PATTERNS
+    from longpanel.plans import assemble
+
+    two = assemble.assemble(spark, sf001)
+    assert Counter(tuple(r) for r in two.collect()) == Counter(
+        tuple(r) for r in assemble.core_and_wide_core(spark, sf001).collect()
+    )
+    four = assemble.assemble(spark, sf001, wide_supplement_patterns=WIDE_SUPPLEMENT_PATTERNS,
+                             supplement_request=SUPPLEMENT_REQUEST)
+    assert Counter(tuple(r) for r in four.collect()) == Counter(
+        tuple(r) for r in assemble.four_sources(spark, sf001).collect()
+    )
+    core_only = assemble.assemble(spark, sf001, wide_core_patterns=())
+    assert core_only.count() == panel.core_panel(spark, sf001).count()
