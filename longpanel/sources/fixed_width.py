@@ -16,6 +16,7 @@ jobs and brings only the requested fields of the selected files to the driver.
 from __future__ import annotations
 
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from dataclasses import dataclass, field
 
@@ -193,19 +194,20 @@ def plan_files(
         wanted.setdefault(year, {}).setdefault(physical.upper(), (alias, order))
     names = sorted({"HHID", "PN", *[n for w in wanted.values() for n in w]})
 
-    # Two small reads of metadata: the selected files, then only their requested fields.
-    files = selected.select(
+    # Two small, independent reads of metadata run side by side: the selected files, and the
+    # requested fields of every layout (filtered by name in the scan's projection).
+    files_df = selected.select(
         "study", "year", "stem", "level", "section", "layout_path", "data_path"
-    ).collect()
-    layout_paths = sorted({r["layout_path"] for r in files if r["layout_path"]})
-    fields = (
-        layout_catalog(layout_files.where(F.col("path").isin(layout_paths)))
+    )
+    fields_df = (
+        layout_catalog(layout_files)
         .where(F.col("name").isin(names))
         .select("path", "name", "kind", "start_pos", "end_pos")
-        .collect()
-        if layout_paths
-        else []
     )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        files_job = pool.submit(files_df.collect)
+        fields_job = pool.submit(fields_df.collect)
+        files, fields = files_job.result(), fields_job.result()
     by_layout: dict[str, list] = {}
     for f in fields:
         by_layout.setdefault(f["path"], []).append(f)
