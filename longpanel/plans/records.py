@@ -26,7 +26,7 @@ from longpanel.sources import layouts
 from longpanel.sources import tables as tb
 from longpanel.sources.catalog import file_catalog
 from longpanel.sources.fixed_width import Field, parse_fields, plan_files
-from longpanel.sources.local import literal_frame
+from longpanel.sources.local import bounded_broadcast, literal_frame
 from longpanel.sources.storage import table_dir
 
 BLANK_LINE = r"^[ \t\r]*$"
@@ -59,7 +59,7 @@ def lines_with_layout(data_lines: DataFrame, per_file: DataFrame) -> DataFrame:
     with the data, so it is broadcast.
     """
     keyed = data_lines.select("*", record_bytes("line").alias("_record"), *file_key("path"))
-    return keyed.join(F.broadcast(per_file), ["study", "year", "stem"])
+    return keyed.join(bounded_broadcast(per_file), ["study", "year", "stem"])
 
 
 def read_section(spark: SparkSession, base_dir: str, layout_path: str, data_path: str,
@@ -194,7 +194,7 @@ def household_file_skew(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.col("data_path").alias("path"))
     )
     ids = _id_positions(tb.read_table(spark, base_dir, tb.LAYOUT_FILES))
-    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).join(F.broadcast(hh_files), "path", "left_semi")
+    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).join(bounded_broadcast(hh_files), "path", "left_semi")
     rows = lines_with_layout(lines, ids).select("path", _ids()[0]).where(F.col("hhid").isNotNull())
     per_hh = rows.groupBy("path", "hhid").count()
     top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("hhid").alias("hhid")))
@@ -233,7 +233,7 @@ def sentinel_code_profile(spark: SparkSession, base_dir: str, years=CORE_YEARS,
     text = clean_field(raw_field(record_bytes("line"), F.col("start"), F.col("len")))
     value = parse_number(text)
     parsed = F.when(F.col("kind") == "numeric", value.cast("string")).otherwise(text)
-    cells = lines.join(F.broadcast(fields), "path").select(
+    cells = lines.join(bounded_broadcast(fields), "path").select(
         "year", "name", parsed.alias("parsed"), value.alias("value")
     )
     agg = cells.groupBy("year", "name").agg(

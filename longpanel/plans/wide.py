@@ -29,6 +29,7 @@ from longpanel.functions.stata import (
 )
 from longpanel.operators.reshape import match_columns, melt, pivot_features, split_name, wide_to_long
 from longpanel.sources import tables as tb
+from longpanel.sources.local import bounded_broadcast
 
 WIDE_CORE_FILE = "wide_core.dta"
 WIDE_SUPPLEMENT_FILE = "wide_supplement.dta"
@@ -183,7 +184,7 @@ def unlabelled_code_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("label_set", "code")
         .distinct()
     )
-    return counts.join(F.broadcast(known), ["label_set", "code"], "left_anti").select(
+    return counts.join(bounded_broadcast(known), ["label_set", "code"], "left_anti").select(
         "name", "label_set", "code", "rows"
     )
 

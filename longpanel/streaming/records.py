@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from longpanel.functions.text import clean_field, raw_field, record_bytes
 from longpanel.plans.records import BLANK_LINE, _id_positions, file_key, without_cr
 from longpanel.sources import tables as tb
+from longpanel.sources.local import bounded_broadcast
 from longpanel.sources.storage import table_dir
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -39,7 +40,8 @@ def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
     """Every line with its study, year, stem, household and person ids and a blank flag."""
     ids = _id_positions(layout_files)
     keyed = lines.select("path", "line_no", "line", record_bytes("line").alias("_record"), *file_key("path"))
-    joined = keyed.join(F.broadcast(ids), ["study", "year", "stem"], "left")
+    # One row per layout program; the static side of a stream-static join is broadcast.
+    joined = keyed.join(bounded_broadcast(ids), ["study", "year", "stem"], "left")
     return joined.select(
         "path",
         "line_no",
