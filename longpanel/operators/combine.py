@@ -9,6 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Prefix of stand-in values for null string keys; real keys never start with it.
+NULL_KEY_PREFIX = "\u0000"
+
+
+def salt_null_key(df: DataFrame, key: str, side: str) -> DataFrame:
+    """Replaces a null string key by a stand-in unique to ``side`` and the row.
+
+    Rows with a null key never match in a join, but hashing them all to one value would send
+    every one of them to the same task.  The stand-ins spread them over all tasks and, as no
+    two inputs share a prefix, still match nothing.  :func:`unsalt_key` restores the nulls.
+    """
+    stand_in = F.concat(F.lit(NULL_KEY_PREFIX + side + ":"), F.xxhash64(*df.columns).cast("string"))
+    return df.withColumn(key, F.when(F.col(key).isNull(), stand_in).otherwise(F.col(key)))
+
+
+def unsalt_key(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn(key, F.when(~F.col(key).startswith(NULL_KEY_PREFIX), F.col(key)))
+
+
 def merge_sections(frames: list[DataFrame], keys=("hhid", "pn")) -> DataFrame:
     """Full outer joins of section frames on ``keys``: a person found in any frame is kept,
     with nulls for frames that lack them.  Null keys never match, and a key on k rows of one
@@ -22,9 +41,14 @@ def attach_household(persons: DataFrame, households: DataFrame, keys=("hhid",))
     return persons.join(households, list(keys), "full")
 
 
-def join_sources(frames: list[DataFrame], keys=("hhidpn", "wave"), shared=("hhid", "pn")) -> DataFrame:
-    """Full outer joins of sources on ``keys``, in order.  Columns named in ``shared`` that
-    several sources carry are taken from the first source that has a value."""
+def join_sources(frames: list[DataFrame], keys=("hhidpn", "wave"), shared=("hhid", "pn"),
+                 salt: str | None = "hhidpn") -> DataFrame:
+    """Full outer joins of sources on ``keys``, in order; null keys never match.  Columns named
+    in ``shared`` that several sources carry are taken from the first source that has a value.
+    Null values of the string key ``salt`` are spread over all tasks (see
+    :func:`salt_null_key`)."""
+    if salt:
+        frames = [salt_null_key(f, salt, str(i)) for i, f in enumerate(frames)]
     out = frames[0]
     for i, right in enumerate(frames[1:], start=1):
         clash = [c for c in shared if c in out.columns and c in right.columns]
@@ -34,7 +58,7 @@ def join_sources(frames: list[DataFrame], keys=("hhidpn", "wave"), shared=("hhid
         out = out.join(renamed, list(keys), "full")
         for c in clash:
             out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"{c}__{i}"))).drop(f"{c}__{i}")
-    return out
+    return unsalt_key(out, salt) if salt else out
 
 
 def stack_waves(frames: list[DataFrame]) -> DataFrame:

@@ -35,6 +35,7 @@ from longpanel.config import (
 )
 from longpanel.functions.keys import person_key
 from longpanel.functions.waves import align_wave, wave_from_year
+from longpanel.operators.combine import salt_null_key, unsalt_key
 from longpanel.operators.households import pick_household_record
 from longpanel.sources import tables as tb
 from longpanel.sources.fixed_width import (
@@ -118,9 +119,9 @@ def read_waves(
         f = parsed(RESPONDENT, k, present).select(
             "year", "hhid", "pn", *[F.col(a).alias(f"{a}@{k}") for a in present]
         )
-        frames.append(f.distinct() if distinct else f)
+        frames.append(salt_null_key(f.distinct() if distinct else f, "pn", str(k)))
     persons = reduce(lambda a, b: a.join(b, ["year", "hhid", "pn"], "full"), frames)
-    persons = persons.select(
+    persons = unsalt_key(persons, "pn").select(
         "year", "hhid", "pn",
         *[F.coalesce(*[F.col(c) for c in cols]).alias(a) if len(cols) > 1 else F.col(cols[0]).alias(a)
           for a, cols in resp_sources.items()],
