@@ -451,7 +451,7 @@ decoded AS (
   SELECT c.hhidpn, c.w,
          CASE WHEN c.code > 100 THEN NULL ELSE coalesce(v.label, CAST(c.code AS VARCHAR)) END AS status
   FROM cells c
-  JOIN dta_columns d ON d.file = 'wide_core.dta' AND d.name = c.name
+  JOIN (SELECT DISTINCT file, name, label_set FROM dta_columns) d ON d.file = 'wide_core.dta' AND d.name = c.name
   LEFT JOIN (SELECT DISTINCT file, label_set, code, label FROM value_labels) v
     ON v.file = 'wide_core.dta' AND v.label_set = d.label_set AND v.code = c.code
 )
@@ -470,7 +470,7 @@ SELECT {PADDED_ID} AS hhidpn, CAST(c.w AS DOUBLE) AS wave,
        CASE WHEN c.age > 32740 THEN NULL ELSE c.age END AS ragey_b,
        CASE WHEN c.inc >= {DOUBLE_MISSING} THEN NULL ELSE c.inc END AS hitot
 FROM cells c
-JOIN dta_columns d ON d.file = 'wide_core.dta' AND d.name = c.name
+JOIN (SELECT DISTINCT file, name, label_set FROM dta_columns) d ON d.file = 'wide_core.dta' AND d.name = c.name
 LEFT JOIN (SELECT DISTINCT file, label_set, code, label FROM value_labels) v
   ON v.file = 'wide_core.dta' AND v.label_set = d.label_set AND v.code = c.code
 """
@@ -497,3 +497,93 @@ MELT_WIDE_CELLS_SQL = " UNION ALL ".join(
     for w in CORE_WAVES
     for col in [f"{prefix}{w}{suffix}"]
 )
+
+
+def _label_sql(column: str) -> str:
+    """SQL decoding a labelled byte column of the wide core file: null for missing codes, the
+    label of its code, or the code's digits when it has no label."""
+    lookup = (
+        "(SELECT v.label FROM (SELECT DISTINCT file, label_set, code, label FROM value_labels) v "
+        "JOIN (SELECT DISTINCT file, name, label_set FROM dta_columns) d "
+        "ON v.file = d.file AND v.label_set = d.label_set "
+        f"WHERE d.file = 'wide_core.dta' AND d.name = '{column}' AND v.code = {column})"
+    )
+    return f"CASE WHEN {column} > 100 THEN NULL ELSE coalesce({lookup}, CAST({column} AS VARCHAR)) END"
+
+
+def _value_sql(column: str, test: str) -> str:
+    return f"CASE WHEN {column} {test} THEN NULL ELSE {column} END"
+
+
+WIDE_CORE_RACE_PANEL_SQL = (
+    _per_wave(
+        f"SELECT {PADDED_ID} AS hhidpn, CAST({{w}} AS DOUBLE) AS wave, "
+        + _label_sql("s{w}racem").replace("{", "{{").replace("}", "}}").replace("{{w}}", "{w}")
+        + " AS sracem, CAST(NULL AS VARCHAR) AS raracem FROM wide_core"
+    )
+    + f" UNION ALL SELECT {PADDED_ID} AS hhidpn, CAST(NULL AS DOUBLE) AS wave, CAST(NULL AS VARCHAR) AS sracem, "
+    + _label_sql("raracem")
+    + " AS raracem FROM wide_core"
+)
+
+WIDE_CORE_LONG_ALL_SQL = " UNION ALL ".join(
+    f"SELECT {PADDED_ID} AS hhidpn, CAST({w} AS DOUBLE) AS wave, "
+    f"{_label_sql(f'r{w}iwstat')} AS riwstat, "
+    f"{_label_sql(f'r{w}mstat')} AS rmstat, "
+    f"{_value_sql(f'r{w}agey_b', '> 32740')} AS ragey_b, "
+    f"{_label_sql(f'r{w}shlt')} AS rshlt, "
+    f"{_value_sql(f'r{w}wtresp', '>= ' + DOUBLE_MISSING)} AS rwtresp, "
+    f"CAST(DATE '1960-01-01' + CAST(floor({_value_sql(f'r{w}iwend', '>= ' + DOUBLE_MISSING)}) AS INTEGER) AS TIMESTAMP) AS riwend, "
+    f"{_value_sql(f'h{w}itot', '>= ' + DOUBLE_MISSING)} AS hitot, "
+    f"{_label_sql(f's{w}racem')} AS sracem "
+    "FROM wide_core"
+    for w in CORE_WAVES
+)
+
+# Numeric columns of the two wide files with their storage types, by the files' naming rule.
+WIDE_CORE_NUMERIC = (
+    [("hhidpn", "long"), ("ragender", "byte"), ("raracem", "byte"), ("rahispan", "byte"), ("rabyear", "int")]
+    + [
+        (f"{p}{w}{s}", t)
+        for w in CORE_WAVES
+        for p, s, t in (
+            ("r", "iwstat", "byte"), ("r", "mstat", "byte"), ("r", "agey_b", "int"), ("r", "shlt", "byte"),
+            ("r", "wtresp", "double"), ("r", "iwend", "double"), ("h", "itot", "double"), ("s", "racem", "byte"),
+        )
+    ]
+)
+WIDE_SUPPLEMENT_NUMERIC = [("hhidpn", "long")] + [(f"h{w}{f}", "double") for w in SUPPLEMENT_WAVES for f in SPENDING]
+_FIRST_MISSING = {"byte": "101", "int": "32741", "long": "2147483621", "double": DOUBLE_MISSING}
+_MISSING_STEP = {"byte": "1", "int": "1", "long": "1", "double": "pow(2.0, 1011)"}
+
+
+def _missing_code_sql(column: str, typ: str, table: str, file: str) -> str:
+    k = f"CAST(floor(({column} - {_FIRST_MISSING[typ]}) / {_MISSING_STEP[typ]}) AS INTEGER)"
+    code = f"CASE WHEN {k} = 0 THEN '.' ELSE '.' || chr(96 + {k}) END"
+    return (
+        f"SELECT '{file}' AS file, '{column}' AS name, {code} AS code FROM {table} "
+        f"WHERE {column} >= {_FIRST_MISSING[typ]}"
+    )
+
+
+STATA_MISSING_CODE_PROFILE_SQL = (
+    "SELECT file, name, code, count(*) AS rows FROM ("
+    + " UNION ALL ".join(
+        [_missing_code_sql(c, t, "wide_core", "wide_core.dta") for c, t in WIDE_CORE_NUMERIC]
+        + [_missing_code_sql(c, t, "wide_supplement", "wide_supplement.dta") for c, t in WIDE_SUPPLEMENT_NUMERIC]
+    )
+    + ") GROUP BY file, name, code"
+)
+
+UNLABELLED_CODE_REPORT_SQL = (
+    "SELECT c.name, d.label_set, c.code, count(*) AS rows FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS name, CAST({c} AS INTEGER) AS code FROM wide_core WHERE {c} <= 100"
+        for c, t in WIDE_CORE_NUMERIC
+        if t == "byte"
+    )
+    + ") c JOIN (SELECT DISTINCT file, name, label_set FROM dta_columns) d "
+    "ON d.file = 'wide_core.dta' AND d.name = c.name AND d.label_set IS NOT NULL "
+    "WHERE NOT EXISTS (SELECT 1 FROM value_labels v WHERE v.file = d.file AND v.label_set = d.label_set "
+    "AND v.code = c.code) GROUP BY c.name, d.label_set, c.code"
+)

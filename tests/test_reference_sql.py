@@ -28,6 +28,10 @@ CASES = [
     (wide.wide_supplement_panel, wide.WIDE_SUPPLEMENT_PANEL_SQL),
     (wide.select_wide_columns, wide.SELECT_WIDE_COLUMNS_SQL),
     (wide.melt_wide_cells, wide.MELT_WIDE_CELLS_SQL),
+    (wide.wide_core_race_panel, wide.WIDE_CORE_RACE_PANEL_SQL),
+    (wide.wide_core_long_all, wide.WIDE_CORE_LONG_ALL_SQL),
+    (wide.stata_missing_code_profile, wide.STATA_MISSING_CODE_PROFILE_SQL),
+    (wide.unlabelled_code_report, wide.UNLABELLED_CODE_REPORT_SQL),
 ]
 
 
