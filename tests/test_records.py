@@ -166,3 +166,44 @@ def test_attach_household_records_keeps_everyone(spark, sf01):
     assert persons == exp_persons
     # every person row appears once, memberless households once with a null person
     assert len(rows) == len({(r["hhid"], r["pn"]) for r in rows})
+
+
+def test_merge_respondent_sections_multiset(spark, sf01):
+    from longpanel.config import LEGACY_REQUEST
+    from longpanel.plans import panel
+
+    df = panel.merge_respondent_sections(spark, sf01)
+    rows = brute.core_year_frame(sf01, 2016, panel.MERGE_REQUEST, LEGACY_REQUEST, tables=brute.load_tables(sf01))
+    assert Counter(tuple(r) for r in df.collect()) == Counter(tuple(r.get(c) for c in df.columns) for r in rows)
+
+
+def test_disagreement_exact(spark, sf01):
+    tables = brute.load_tables(sf01)
+    layouts, listing, lines_by_path = tables
+    exp = {}
+    for year in range(2002, 2019, 2):
+        letter = brute.LETTERS[year]
+        for f in brute.core_files(listing, year):
+            if f["level"] != "H" or f["data"] is None:
+                continue
+            fields = {n: (k, s, e) for n, k, s, e in brute.layout_fields(layouts[f["layout"]])}
+            names = [letter + c.upper() for c in ("pn_fin", "pn_fam", "pn_cs")]
+            if not all(n in fields for n in names):
+                continue
+            per = defaultdict(list)
+            for line_no, line in lines_by_path[f["data"]]:
+                hhid = brute.field_text(line, *fields["HHID"][1:])
+                if hhid is None:
+                    continue
+                vals = dict(zip(("pn_fin", "pn_fam", "pn_cs"),
+                                (brute.tie_text(brute.field_text(line, *fields[n][1:]), fields[n][0]) for n in names)))
+                per[hhid].append((line_no, line.rstrip("\r") if line.endswith("\r") else line, vals))
+            for hhid, rs in per.items():
+                def best(order):
+                    return min(rs, key=lambda r: tuple(x for c in order for x in brute.tie_key(r[2][c])) + (r[0],))
+                a, b = best(("pn_cs", "pn_fin", "pn_fam")), best(("pn_fin", "pn_fam", "pn_cs"))
+                if a[1] != b[1]:
+                    exp[(year, f["stem"], hhid)] = (a[0], b[0])
+    got = {(r["year"], r["stem"], r["hhid"]): (r["line_no_code_order"], r["line_no_documented_order"])
+           for r in households.household_pick_disagreement(spark, sf01).collect()}
+    assert got == exp
