@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from longpanel.functions.waves import survey_year_of_wave
 from longpanel.operators.combine import distinct_rows
 from longpanel.operators.combine import wave_coverage as coverage
+from longpanel.plans.building import build_all
 from longpanel.plans.panel import core_panel, supplement_panel
 
 
@@ -54,8 +55,9 @@ def supplement_response_rate(spark: SparkSession, base_dir: str, first_wave: flo
     """Per aligned wave: core respondents, supplement respondents, and how many of the latter
     are core respondents of that wave."""
     waves = F.col("wave").between(first_wave, last_wave)
-    core = _persons(core_panel(spark, base_dir)).where(waves).withColumn("in_core", F.lit(True))
-    supp = _persons(supplement_panel(spark, base_dir)).where(waves).withColumn("in_supp", F.lit(True))
+    core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
+    core = _persons(core).where(waves).withColumn("in_core", F.lit(True))
+    supp = _persons(supp).where(waves).withColumn("in_supp", F.lit(True))
     both = core.join(supp, ["hhidpn", "wave"], "full")
     return both.groupBy("wave").agg(
         F.count("in_core").alias("core_persons"),
@@ -66,6 +68,7 @@ def supplement_response_rate(spark: SparkSession, base_dir: str, first_wave: flo
 
 def supplement_persons_not_in_core(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplement person-waves without a core interview in the wave they are aligned to."""
-    supp = supplement_panel(spark, base_dir).where(F.col("hhidpn").isNotNull()).select("hhidpn", "wave").distinct()
-    core = core_panel(spark, base_dir).select("hhidpn", "wave")
+    core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
+    supp = supp.where(F.col("hhidpn").isNotNull()).select("hhidpn", "wave").distinct()
+    core = core.select("hhidpn", "wave")
     return supp.join(core, ["hhidpn", "wave"], "left_anti")

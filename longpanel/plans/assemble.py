@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from longpanel.config import CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST, RACE_PATTERNS
 from longpanel.operators.combine import join_sources
+from longpanel.plans.building import build_all
 from longpanel.plans.panel import PANEL_COLUMNS, core_panel, supplement_panel
 from longpanel.plans.wide import (
     long_panel,
@@ -36,9 +37,10 @@ def _values(df: DataFrame, keep) -> DataFrame:
 
 def core_and_wide_core(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core panel full-outer-joined with the wide core race panel."""
-    core = core_panel(spark, base_dir)
-    race = _values(wide_core_race_panel(spark, base_dir), RACE_COLUMNS)
-    return join_sources([core, race], KEYS).select(*PANEL_COLUMNS, *RACE_COLUMNS)
+    core, race = build_all(
+        lambda: core_panel(spark, base_dir), lambda: wide_core_race_panel(spark, base_dir)
+    )
+    return join_sources([core, _values(race, RACE_COLUMNS)], KEYS).select(*PANEL_COLUMNS, *RACE_COLUMNS)
 
 
 def assemble_core_and_wide_core(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,8 +53,8 @@ def assemble_core_and_wide_core(spark: SparkSession, base_dir: str) -> DataFrame
 
 def assemble_core_and_supplement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core panel full-outer-joined with the supplement panel, written as CSV."""
-    core = core_panel(spark, base_dir)
-    supp = supplement_panel(spark, base_dir).select(*KEYS, "hhid", "pn", *SUPPLEMENT_COLUMNS)
+    core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
+    supp = supp.select(*KEYS, "hhid", "pn", *SUPPLEMENT_COLUMNS)
     df = join_sources([core, supp], KEYS).select(*PANEL_COLUMNS, *SUPPLEMENT_COLUMNS)
     write_csv(df, table_dir(spark, "core_and_supplement.csv", base_dir))
     return df
@@ -61,11 +63,17 @@ def assemble_core_and_supplement(spark: SparkSession, base_dir: str) -> DataFram
 def four_sources(spark: SparkSession, base_dir: str, flags: bool = False) -> DataFrame:
     """Core, wide core, wide supplement and supplement joined on person and wave.  With
     ``flags``, boolean columns ``from_<source>`` mark the sources a row came from."""
+    core, race, spend, supp = build_all(
+        lambda: core_panel(spark, base_dir),
+        lambda: wide_core_race_panel(spark, base_dir),
+        lambda: wide_supplement_panel(spark, base_dir),
+        lambda: supplement_panel(spark, base_dir),
+    )
     parts = [
-        ("core", core_panel(spark, base_dir), []),
-        ("wide_core", _values(wide_core_race_panel(spark, base_dir), RACE_COLUMNS), RACE_COLUMNS),
-        ("wide_supplement", _values(wide_supplement_panel(spark, base_dir), SPENDING_COLUMNS), SPENDING_COLUMNS),
-        ("supplement", supplement_panel(spark, base_dir).select(*KEYS, "hhid", "pn", *SUPPLEMENT_COLUMNS), SUPPLEMENT_COLUMNS),
+        ("core", core, []),
+        ("wide_core", _values(race, RACE_COLUMNS), RACE_COLUMNS),
+        ("wide_supplement", _values(spend, SPENDING_COLUMNS), SPENDING_COLUMNS),
+        ("supplement", supp.select(*KEYS, "hhid", "pn", *SUPPLEMENT_COLUMNS), SUPPLEMENT_COLUMNS),
     ]
     frames = [df.withColumn(f"from_{name}", F.lit(True)) if flags else df for name, df, _ in parts]
     joined = join_sources(frames, KEYS)
@@ -130,9 +138,10 @@ def coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def core_wide_key_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wave: core persons, how many find a wide-core person-wave, and how many do not."""
-    core = core_panel(spark, base_dir).where(F.col("hhidpn").isNotNull() & F.col("wave").isNotNull())
+    core, wide = build_all(lambda: core_panel(spark, base_dir), lambda: wide_core_panel(spark, base_dir))
+    core = core.where(F.col("hhidpn").isNotNull() & F.col("wave").isNotNull())
     persons = core.select(*KEYS).distinct()
-    wide = wide_core_panel(spark, base_dir).select(*KEYS).withColumn("matched", F.lit(True))
+    wide = wide.select(*KEYS).withColumn("matched", F.lit(True))
     joined = persons.join(wide, KEYS, "left")
     agg = joined.groupBy("wave").agg(
         F.count("*").alias("core_persons"), F.count("matched").alias("matched")
@@ -142,13 +151,11 @@ def core_wide_key_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def core_rows_without_wide_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core panel rows with no wide-core person-wave (rows with a null key are listed)."""
-    wide = wide_core_panel(spark, base_dir).select(*KEYS)
-    return core_panel(spark, base_dir).join(wide, KEYS, "left_anti").select(*PANEL_COLUMNS)
+    core, wide = build_all(lambda: core_panel(spark, base_dir), lambda: wide_core_panel(spark, base_dir))
+    return core.join(wide.select(*KEYS), KEYS, "left_anti").select(*PANEL_COLUMNS)
 
 
 def core_wide_inner_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core panel rows with their wide-core marital status, age and income."""
-    wide = wide_core_panel(spark, base_dir)
-    return core_panel(spark, base_dir).join(wide, KEYS, "inner").select(
-        *PANEL_COLUMNS, "rmstat", "ragey_b", "hitot"
-    )
+    core, wide = build_all(lambda: core_panel(spark, base_dir), lambda: wide_core_panel(spark, base_dir))
+    return core.join(wide, KEYS, "inner").select(*PANEL_COLUMNS, "rmstat", "ragey_b", "hitot")
