@@ -134,13 +134,16 @@ def read_waves(
     hh_sources = {}
     if hh_specs:
         hh = parsed(HOUSEHOLD, None, hh_aliases).where(F.col("hhid").isNotNull())
-        picked = pick_household_record(
-            hh, keys=("year", "slot", "hhid"), order_by=order_by, payload=hh_aliases
-        )
         hslots, hh_sources = _slot_frames(specs, HOUSEHOLD, hh_aliases)
         if len(hslots) == 1:
+            # One household file per year: choosing per (year, hhid) leaves the result
+            # partitioned on the key of the join with persons.
+            picked = pick_household_record(hh, keys=("year", "hhid"), order_by=order_by, payload=hh_aliases)
             merged = picked.select("year", "hhid", *[F.col(a).alias(f"{a}@0") for a in hslots[0][1]])
         else:
+            picked = pick_household_record(
+                hh, keys=("year", "slot", "hhid"), order_by=order_by, payload=hh_aliases
+            )
             merged = picked.groupBy("year", "hhid").agg(
                 *[
                     F.max(F.when(F.col("slot") == k, F.struct(*[F.col(a) for a in present]))).alias(f"_h{k}")
