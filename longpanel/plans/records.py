@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from longpanel.config import CORE, CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST
 from longpanel.functions.text import (
-    FIELD_BLANKS,
     RAW_NUMERIC_OK,
     clean_field,
     is_sentinel,
@@ -247,16 +246,6 @@ def sentinel_code_profile(spark: SparkSession, base_dir: str, years=CORE_YEARS,
     )
 
 
-__all__ = [
-    "FIELD_BLANKS",
-    "conflicting_person_records",
-    "duplicate_record_report",
-    "household_file_skew",
-    "malformed_field_quarantine",
-    "parse_section_file",
-    "read_section",
-    "sentinel_code_profile",
-]
 
 
 # Reference SQL (DuckDB, tables registered as views by name) stating what the report returns.
