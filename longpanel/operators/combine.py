@@ -61,9 +61,34 @@ def join_sources(frames: list[DataFrame], keys=("hhidpn", "wave"), shared=("hhid
     return unsalt_key(out, salt) if salt else out
 
 
+NUMERIC_WIDTH = ["tinyint", "smallint", "int", "bigint", "float", "double"]
+
+
+def common_types(frames: list[DataFrame]) -> dict[str, str]:
+    """One type per column over all frames: text when any frame holds text (or types cannot
+    be ordered), otherwise the widest numeric type."""
+    out: dict[str, str] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            t = f.dataType.simpleString()
+            seen = out.get(f.name)
+            if seen is None or seen == t:
+                out[f.name] = t
+            elif seen in NUMERIC_WIDTH and t in NUMERIC_WIDTH:
+                out[f.name] = max(seen, t, key=NUMERIC_WIDTH.index)
+            else:
+                out[f.name] = "string"
+    return out
+
+
 def stack_waves(frames: list[DataFrame]) -> DataFrame:
-    """Stacks frames by column name; a column absent from a frame is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    """Stacks frames by column name, columns in first-seen order; a column absent from a frame
+    is null there, and a column whose type differs between frames takes one common type."""
+    types = common_types(frames)
+    cast = [
+        df.select(*[F.col(c).cast(types[c]).alias(c) for c in df.columns]) for df in frames
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast)
 
 
 def distinct_rows(df: DataFrame, columns=None) -> DataFrame:

@@ -188,3 +188,16 @@ def test_reshape_rejects_collisions(spark):
 def test_wave_coverage_counts_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, "a", float("nan")), (1.0, None, 2.0), (None, "b", 3.0)], "wave double, hhid string, x double")
     assert rows_of(wave_coverage(df)) == [(1.0, 1, 1)]
+
+
+def test_stack_waves_harmonises_types(spark):
+    from longpanel.operators.combine import distinct_rows, stack_waves
+
+    # Respondent numbers stored as numbers one year and as text the next.
+    a = spark.createDataFrame([("000001", 10.0, 1.0), ("000001", 10.0, 1.0)], "hhid string, pn_fin double, wave double")
+    b = spark.createDataFrame([("000002", "020", 7.0, 2.0)], "hhid string, pn_fin string, extra double, wave double")
+    stacked = stack_waves([a, b])
+    assert stacked.columns == ["hhid", "pn_fin", "wave", "extra"]
+    assert dict(stacked.dtypes)["pn_fin"] == "string"
+    assert rows_of(distinct_rows(stacked)) == [("000001", "10.0", 1.0, None), ("000002", "020", 2.0, 7.0)]
+    assert rows_of(distinct_rows(stacked, ["hhid"])) == [("000001",), ("000002",)]
