@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from longpanel.functions.text import clean_field, raw_field, record_bytes
 from longpanel.plans.records import BLANK_LINE, _id_positions, file_key, without_cr
@@ -117,8 +118,11 @@ def file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-file counts from the partial results of every committed batch."""
 
     def part(name, cols):
-        path = os.path.join(root, name)
-        return spark.read.schema(cols).parquet(path) if os.path.exists(path) else spark.createDataFrame([], cols)
+        # Before the first committed batch the folder does not exist yet.
+        try:
+            return spark.read.schema(cols).parquet(os.path.join(root, name))
+        except AnalysisException:
+            return spark.createDataFrame([], cols)
 
     counts = part("counts", "path string, lines long, blank_lines long, short_lines long, batch_id long")
     hh = part("households", "path string, hhid string, batch_id long")
