@@ -350,7 +350,8 @@ def read_files(
         if types.get(a, "double") == "string":
             v = tiebreak_text(text, kind, 3)
         else:
-            v = F.when(kind == "numeric", parse_number(text))
+            # A double column only comes from files that declare the field numeric.
+            v = parse_number(text)
         values.append(v.alias(a))
     extra = [F.regexp_replace("line", "\r$", "").alias("line")] if keep_line else []
     out = joined.select(
