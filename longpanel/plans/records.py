@@ -173,14 +173,17 @@ def conflicting_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
     per-person summary is returned."""
     layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
     data_lines = tb.read_table(spark, base_dir, tb.DATA_LINES)
-    summary = conflicting_records(layout_files, data_lines)
+    root = table_dir(spark, "conflicting_person_records", base_dir)
+    # The summary is written once and read back, so the quarantine and the result share it.
+    conflicting_records(layout_files, data_lines).write.mode("overwrite").parquet(f"{root}/persons")
+    summary = spark.read.parquet(f"{root}/persons")
     ids = _id_positions(layout_files).where(F.col("pn_s").isNotNull())
     records = (
         lines_with_layout(data_lines, ids)
         .select("path", "line_no", "line", *_ids())
         .join(summary.select("path", "hhid", "pn"), ["path", "hhid", "pn"], "left_semi")
     )
-    records.write.mode("overwrite").parquet(table_dir(spark, "conflicting_person_records", base_dir))
+    records.write.mode("overwrite").parquet(f"{root}/records")
     return summary
 
 
