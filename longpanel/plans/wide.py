@@ -10,6 +10,7 @@ into column expressions, so decoding and reshaping run as narrow, shuffle-free p
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,8 +149,7 @@ def missing_code_counts(w: WideFile) -> DataFrame:
     cells = F.array(
         *[F.struct(F.lit(c).alias("name"), stata_missing_code(F.col(c), w.stata_type(c)).alias("code")) for c in numeric]
     )
-    present = F.filter(cells, lambda x: x["code"].isNotNull())
-    codes = w.df.select(F.inline(present))
+    codes = w.df.select(F.inline(cells)).where(F.col("code").isNotNull())
     return codes.groupBy("name", "code").agg(F.count("*").alias("rows")).select(
         F.lit(w.file).alias("file"), "name", "code", "rows"
     )
@@ -176,7 +176,7 @@ def unlabelled_code_report(spark: SparkSession, base_dir: str) -> DataFrame:
             for c in labelled
         ]
     )
-    codes = w.df.select(F.inline(F.filter(cells, lambda x: x["code"].isNotNull())))
+    codes = w.df.select(F.inline(cells)).where(F.col("code").isNotNull())
     counts = codes.groupBy("name", "label_set", "code").agg(F.count("*").alias("rows"))
     known = (
         tb.read_table(spark, base_dir, tb.VALUE_LABELS)
@@ -282,10 +282,10 @@ def marital_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
         for a, b in zip(waves, waves[1:])
         if b == a + 1
     ]
-    both = F.filter(F.array(*pairs), lambda p: p["from_status"].isNotNull() & p["to_status"].isNotNull())
-    return w.df.select(F.inline(both)).groupBy("from_status", "to_status").agg(
-        F.count("*").alias("transitions")
+    transitions = w.df.select(F.inline(F.array(*pairs))).where(
+        F.col("from_status").isNotNull() & F.col("to_status").isNotNull()
     )
+    return transitions.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
 
 
 def panel_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,17 +293,20 @@ def panel_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
     between them, and whether the person died during the study."""
     w = wide_core(spark, base_dir)
     waves = _waves(w, "riwstat")
-    status = F.array(*[F.struct(F.lit(k).alias("w"), F.col(f"r{k}iwstat").cast("int").alias("s")) for k in waves])
-    interviewed = F.transform(F.filter(status, lambda x: x["s"] == 1), lambda x: x["w"])
-    df = w.df.select("hhidpn", interviewed.alias("iw"), F.exists(status, lambda x: x["s"] == 5).alias("died"))
-    first, last, n = F.array_min("iw"), F.array_max("iw"), F.size("iw")
-    return df.where(n > 0).select(
+    status = {k: F.col(f"r{k}iwstat").cast("int") for k in waves}
+    seen = [F.when(status[k] == 1, F.lit(k)) for k in waves]
+    first, last = F.least(*seen), F.greatest(*seen)
+    n = sum((F.when(status[k] == 1, 1).otherwise(0) for k in waves), F.lit(0))
+    died = F.coalesce(
+        reduce(lambda a, b: a | b, [F.coalesce(status[k] == 5, F.lit(False)) for k in waves]), F.lit(False)
+    )
+    return w.df.where(n > 0).select(
         "hhidpn",
         first.cast("int").alias("first_wave"),
         last.cast("int").alias("last_wave"),
         n.cast("int").alias("waves"),
         (last - first + 1 - n).cast("int").alias("gaps"),
-        "died",
+        died.alias("died"),
     )
 
 
