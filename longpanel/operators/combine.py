@@ -28,11 +28,43 @@ def unsalt_key(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, F.when(~F.col(key).startswith(NULL_KEY_PREFIX), F.col(key)))
 
 
-def merge_sections(frames: list[DataFrame], keys=("hhid", "pn")) -> DataFrame:
+def merge_sections(frames: list[DataFrame], keys=("hhid", "pn"), null_safe: bool = False,
+                   assume_unique: bool = False) -> DataFrame:
     """Full outer joins of section frames on ``keys``: a person found in any frame is kept,
-    with nulls for frames that lack them.  Null keys never match, and a key on k rows of one
-    frame and m of another gives k x m rows.  Non-key columns must be distinct."""
-    return reduce(lambda a, b: a.join(b, list(keys), "full"), frames)
+    with nulls for frames that lack them.  Null keys never match unless ``null_safe``, and a
+    key on k rows of one frame and m of another gives k x m rows.  Non-key columns must be
+    distinct.
+
+    With ``assume_unique`` (every key unique and non-null in each frame) the frames are
+    stacked and grouped once instead of joined one after another: one shuffle in all.
+    """
+    keys = list(keys)
+    if assume_unique:
+        return union_by_key(frames, keys)
+    if null_safe:
+        return reduce(lambda a, b: null_safe_full_join(a, b, keys), frames)
+    return reduce(lambda a, b: a.join(b, keys, "full"), frames)
+
+
+def union_by_key(frames: list[DataFrame], keys) -> DataFrame:
+    """The full outer join of frames whose keys are unique and non-null, as one stack and one
+    grouping: each column takes the value of the one frame that has the key."""
+    keys = list(keys)
+    stacked = stack_waves(frames)
+    others = [c for c in stacked.columns if c not in keys]
+    return stacked.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in others])
+
+
+def null_safe_full_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Full outer join in which null keys match each other."""
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"{k}__r")
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"{k}__r"]) for k in keys])
+    joined = left.join(r, cond, "full")
+    for k in keys:
+        joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"{k}__r"))).drop(f"{k}__r")
+    return joined.select(*keys, *[c for c in joined.columns if c not in keys])
 
 
 def attach_household(persons: DataFrame, households: DataFrame, keys=("hhid",)) -> DataFrame:
@@ -42,11 +74,15 @@ def attach_household(persons: DataFrame, households: DataFrame, keys=("hhid",))
 
 
 def join_sources(frames: list[DataFrame], keys=("hhidpn", "wave"), shared=("hhid", "pn"),
-                 salt: str | None = "hhidpn") -> DataFrame:
+                 salt: str | None = "hhidpn", assume_unique: bool = False) -> DataFrame:
     """Full outer joins of sources on ``keys``, in order; null keys never match.  Columns named
     in ``shared`` that several sources carry are taken from the first source that has a value.
     Null values of the string key ``salt`` are spread over all tasks (see
-    :func:`salt_null_key`)."""
+    :func:`salt_null_key`).  With ``assume_unique`` (keys unique and non-null in every source)
+    the sources are stacked and grouped in one shuffle; shared columns then take the first
+    non-null value."""
+    if assume_unique:
+        return union_by_key(frames, keys)
     if salt:
         frames = [salt_null_key(f, salt, str(i)) for i, f in enumerate(frames)]
     out = frames[0]

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from longpanel.functions.waves import feature_from_name, wave_from_name
 
 
-def split_name(name: str) -> tuple[str, float | None]:
-    """(feature, wave) of a wide column name, by the same rule as the column functions."""
+def split_name(name: str, strip: str = "all") -> tuple[str, float | None]:
+    """(feature, wave) of a wide column name: the wave is the first run of one or two digits;
+    the feature is the name without every digit (``strip="all"``, the files' rule) or without
+    only the wave's digits (``strip="wave"``, which keeps ``r1adl5a`` and ``r1adl6a`` apart)."""
     m = re.search(r"[0-9]{1,2}", name)
-    return re.sub(r"[0-9]+", "", name), (float(m.group(0)) if m else None)
+    wave = float(m.group(0)) if m else None
+    if strip == "wave":
+        return (name[: m.start()] + name[m.end():] if m else name), wave
+    return re.sub(r"[0-9]+", "", name), wave
 
 
 def match_columns(columns, patterns) -> list[str]:
@@ -41,11 +46,11 @@ def select_by_pattern(df: DataFrame, patterns, ids=("hhidpn",)) -> DataFrame:
     return df.select(*ids, *cols)
 
 
-def check_collisions(columns) -> None:
+def check_collisions(columns, strip: str = "all") -> None:
     """Raises when two columns map to the same (feature, wave)."""
     seen: dict[tuple, str] = {}
     for c in columns:
-        key = split_name(c)
+        key = split_name(c, strip)
         if key in seen:
             raise ValueError(f"columns {seen[key]} and {c} both map to feature {key[0]}, wave {key[1]}")
         seen[key] = c
@@ -78,18 +83,20 @@ def pivot_features(long: DataFrame, features, keys=("hhidpn", "wave")) -> DataFr
     )
 
 
-def wide_to_long(df: DataFrame, columns, ids=("hhidpn",), value=None, types=None) -> DataFrame:
+def wide_to_long(df: DataFrame, columns, ids=("hhidpn",), value=None, types=None,
+                 strip: str = "all") -> DataFrame:
     """Every row turned into one row per wave found among ``columns``, with one column per
     feature (in first-seen order).  A feature absent from a wave is null there; rows are
     produced even when every value is null.  Columns without a wave give one extra row with a
     null wave.  ``value`` maps a column name to its decoded Column; ``types`` gives each
-    feature's output type (default: the first column's type)."""
-    check_collisions(columns)
+    feature's output type (default: the first column's type).  ``strip`` chooses how feature
+    names are formed (see :func:`split_name`)."""
+    check_collisions(columns, strip)
     value = value or (lambda c: F.col(c))
     features: list[str] = []
     by_wave: dict[float | None, dict[str, str]] = {}
     for c in columns:
-        feat, wave = split_name(c)
+        feat, wave = split_name(c, strip)
         if feat not in features:
             features.append(feat)
         by_wave.setdefault(wave, {})[feat] = c
@@ -97,7 +104,7 @@ def wide_to_long(df: DataFrame, columns, ids=("hhidpn",), value=None, types=None
     schema = {f.name: f.dataType for f in df.schema.fields}
     for feat in features:
         if feat not in types:
-            first = next(c for c in columns if split_name(c)[0] == feat)
+            first = next(c for c in columns if split_name(c, strip)[0] == feat)
             types[feat] = schema[first]
     waves = sorted(by_wave, key=lambda w: (w is None, w))
     rows = []

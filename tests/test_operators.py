@@ -201,3 +201,27 @@ def test_stack_waves_harmonises_types(spark):
     assert dict(stacked.dtypes)["pn_fin"] == "string"
     assert rows_of(distinct_rows(stacked)) == [("000001", "10.0", 1.0, None), ("000002", "020", 2.0, 7.0)]
     assert rows_of(distinct_rows(stacked, ["hhid"])) == [("000001",), ("000002",)]
+
+
+def test_join_options(spark):
+    from longpanel.operators.combine import join_sources, merge_sections
+
+    a = spark.createDataFrame([("1", "010", 1.0), ("2", "010", 2.0), (None, "030", 3.0)], "hhid string, pn string, a double")
+    b = spark.createDataFrame([("1", "010", 5.0), ("3", "010", 6.0), (None, "030", 7.0)], "hhid string, pn string, b double")
+    plain = rows_of(merge_sections([a, b]))
+    assert len(plain) == 5
+    matched_nulls = rows_of(merge_sections([a, b], null_safe=True))
+    assert (None, "030", 3.0, 7.0) in matched_nulls and len(matched_nulls) == 4
+    ua = a.where("hhid is not null")
+    ub = b.where("hhid is not null")
+    assert rows_of(merge_sections([ua, ub], assume_unique=True)) == rows_of(merge_sections([ua, ub]))
+    ka = ua.withColumnRenamed("hhid", "hhidpn").withColumnRenamed("pn", "wave")
+    kb = ub.withColumnRenamed("hhid", "hhidpn").withColumnRenamed("pn", "wave")
+    assert rows_of(join_sources([ka, kb], shared=())) == rows_of(join_sources([ka, kb], shared=(), assume_unique=True))
+
+
+def test_strip_only_wave_digits(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0)], "hhidpn long, r1adl5a double, r1adl6a double")
+    long = wide_to_long(df, ["r1adl5a", "r1adl6a"], strip="wave")
+    assert long.columns == ["hhidpn", "wave", "radl5a", "radl6a"]
+    assert rows_of(long) == [(1, 1.0, 1.0, 2.0)]
