@@ -111,6 +111,8 @@ def test_stata_missing_codes(spark):
     assert tuple(got[1]) == (None, ".z", None, ".z", None, ".z", None, None)
 
 
+# Household records made up for the test: two reporters who disagree, a household with
+# missing tiebreakers, and an exact repeat distinguished only by its line.
 HOUSEHOLDS = [
     ("000001", "010", "010", "020", 1.0, 1),
     ("000001", "020", "020", "010", 2.0, 2),
@@ -149,6 +151,7 @@ def test_attach_households_keeps_memberless(spark):
 
 
 def test_merge_sections_multiplies_and_never_matches_nulls(spark):
+    # Rows made up for the test: a repeated key on both sides and null household ids.
     a = spark.createDataFrame([("1", "010", 1.0), ("1", "010", 2.0), (None, "020", 3.0)], "hhid string, pn string, a double")
     b = spark.createDataFrame([("1", "010", 5.0), ("1", "010", 6.0), (None, "020", 7.0)], "hhid string, pn string, b double")
     rows = merge_sections([a, b]).collect()
@@ -206,6 +209,7 @@ def test_stack_waves_harmonises_types(spark):
 def test_join_options(spark):
     from longpanel.operators.combine import join_sources, merge_sections
 
+    # Rows made up for the test, including a null household id on both sides.
     a = spark.createDataFrame([("1", "010", 1.0), ("2", "010", 2.0), (None, "030", 3.0)], "hhid string, pn string, a double")
     b = spark.createDataFrame([("1", "010", 5.0), ("3", "010", 6.0), (None, "030", 7.0)], "hhid string, pn string, b double")
     plain = rows_of(merge_sections([a, b]))
