@@ -61,3 +61,21 @@ def test_supplement_panel_aligned_waves(spark, sf01):
     assert df.columns == ["hhid", "pn", *SUPPLEMENT_REQUEST.values(), "wave", "hhidpn"]
     for r in rows:
         assert r["hhidpn"] == (r["hhid"] + r["pn"] if r["hhid"] and r["pn"] else None)
+
+
+def test_incomplete_download_fails_the_assembly(spark, sf001):
+    from longpanel.config import CORE
+
+    # Section X of 2010 has a layout but no data file in the listing.
+    with pytest.raises(ValueError, match="2010.*X"):
+        panel.read_waves(spark, sf001, CORE, [2010], {"x001": "something"}, LEGACY_REQUEST)
+    # Section J of 2012 has an empty data file.
+    with pytest.raises(ValueError, match="2012.*J"):
+        panel.read_waves(spark, sf001, CORE, [2012], {"j001": "something"}, LEGACY_REQUEST)
+
+
+def test_year_without_files_fails(spark, sf001):
+    from longpanel.config import CORE
+
+    with pytest.raises(ValueError, match="2002"):
+        panel.read_waves(spark, sf001, CORE, [2002], {"z999": "nothing"}, LEGACY_REQUEST)
