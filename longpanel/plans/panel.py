@@ -119,9 +119,11 @@ def read_waves(
         f = parsed(RESPONDENT, k, present).select(
             "year", "hhid", "pn", *[F.col(a).alias(f"{a}@{k}") for a in present]
         )
-        frames.append(salt_null_key(f.distinct() if distinct else f, "pn", str(k)))
+        f = f.distinct() if distinct else f
+        # Rows with a blank household or person id never match; spread them over all tasks.
+        frames.append(salt_null_key(salt_null_key(f, "hhid", str(k)), "pn", str(k)))
     persons = reduce(lambda a, b: a.join(b, ["year", "hhid", "pn"], "full"), frames)
-    persons = unsalt_key(persons, "pn").select(
+    persons = unsalt_key(unsalt_key(persons, "hhid"), "pn").select(
         "year", "hhid", "pn",
         *[F.coalesce(*[F.col(c) for c in cols]).alias(a) if len(cols) > 1 else F.col(cols[0]).alias(a)
           for a, cols in resp_sources.items()],
