@@ -12,6 +12,8 @@ from longpanel.functions.text import (
     is_sentinel,
     parse_number,
     parse_text,
+    raw_field,
+    record_bytes,
     tiebreak_text,
 )
 from longpanel.functions.waves import (
@@ -33,6 +35,8 @@ __all__ = [
     "parse_number",
     "parse_text",
     "person_key",
+    "raw_field",
+    "record_bytes",
     "stata_missing_code",
     "survey_year_of_wave",
     "tiebreak_text",
