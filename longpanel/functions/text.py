@@ -66,7 +66,8 @@ def tiebreak_text(value, kind, width: int = 3) -> Column:
     num = parse_number(v)
     digits = num.cast("long").cast("string")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
-    as_number = F.when(num.isNotNull() & (num == F.floor(num)), padded).otherwise(v)
+    # A numeric field that is not a number is missing, as for any other numeric field.
+    as_number = F.when(num == F.floor(num), padded).otherwise(num.cast("string"))
     return F.when(k == "numeric", as_number).otherwise(parse_text(v))
 
 

@@ -70,8 +70,8 @@ def tie_text(t, kind):
     if kind == "numeric":
         v = as_number(t)
         if v is None:
-            return t
-        return str(int(v)).zfill(3) if v == int(v) else t
+            return None
+        return str(int(v)).zfill(3) if v == int(v) else str(v)
     return as_text(t)
 
 

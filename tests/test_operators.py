@@ -229,3 +229,13 @@ def test_strip_only_wave_digits(spark):
     long = wide_to_long(df, ["r1adl5a", "r1adl6a"], strip="wave")
     assert long.columns == ["hhidpn", "wave", "radl5a", "radl6a"]
     assert rows_of(long) == [(1, 1.0, 1.0, 2.0)]
+
+
+def test_tiebreak_text(spark):
+    from longpanel.functions import tiebreak_text
+
+    # Respondent numbers made up for the test, stored as numbers and as text.
+    df = spark.createDataFrame([("10", "numeric"), ("010", "string"), ("abc", "numeric"), (None, "numeric"), ("NA", "string")],
+                               "v string, k string")
+    got = [r[0] for r in df.select(tiebreak_text(F.col("v"), F.col("k"))).collect()]
+    assert got == ["010", "010", None, None, None]
