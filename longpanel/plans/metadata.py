@@ -221,3 +221,29 @@ SELECT DISTINCT study, year, CAST((year - 1990) / 2 AS DOUBLE) AS wave,
        CAST(CASE WHEN study = 'core' THEN (year - 1990) / 2 ELSE (year - 1990) / 2 - 0.5 END AS DOUBLE) AS aligned_wave
 FROM ({FILE_CATALOG_SQL})
 """
+
+SELECT_SECTION_FILES_SQL = f"""
+SELECT year, stem, section, level, layout_path, data_path
+FROM ({FILE_CATALOG_SQL})
+WHERE study = 'core' AND year > 2000
+  AND ((level = 'R' AND section IN ('A', 'B', 'P', 'H')) OR (level = 'H' AND section IN ('H')))
+"""
+
+INCOMPLETE_DOWNLOADS_SQL = f"""
+WITH catalog AS ({FILE_CATALOG_SQL}),
+data_dirs AS (
+  SELECT study, year, stem,
+         CASE WHEN study = 'core' THEN printf('core/h%02dda', year % 100)
+              WHEN year = 2009 THEN 'mail/mail2009/data'
+              WHEN year = 2001 THEN 'mail/mail01'
+              ELSE 'mail/mail' || CAST(year AS VARCHAR) END AS data_dir
+  FROM catalog WHERE data_path IS NULL
+)
+SELECT d.study, d.year, d.stem,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM file_listing f
+         WHERE regexp_extract(f.path, '^(.*)/[^/]*$', 1) = d.data_dir
+           AND lower(regexp_extract(f.path, '([^/]*)$', 1)) = lower(d.stem) || '.da'
+       ) THEN 'empty' ELSE 'missing' END AS problem
+FROM data_dirs d
+"""

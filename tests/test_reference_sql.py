@@ -18,6 +18,8 @@ CASES = [
     (metadata.wide_name_collisions, metadata.WIDE_NAME_COLLISIONS_SQL),
     (metadata.file_catalog, metadata.FILE_CATALOG_SQL),
     (metadata.wave_calendar, metadata.WAVE_CALENDAR_SQL),
+    (metadata.select_section_files, metadata.SELECT_SECTION_FILES_SQL),
+    (metadata.incomplete_downloads, metadata.INCOMPLETE_DOWNLOADS_SQL),
     (records.duplicate_record_report, records.DUPLICATE_RECORD_REPORT_SQL),
     (wide.decode_wide_supplement, wide.DECODE_WIDE_SUPPLEMENT_SQL),
     (wide.weight_totals_by_wave, wide.WEIGHT_TOTALS_BY_WAVE_SQL),
