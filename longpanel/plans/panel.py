@@ -122,6 +122,9 @@ def read_waves(
         f = f.distinct() if distinct else f
         # Rows with a blank household or person id never match; spread them over all tasks.
         frames.append(salt_null_key(salt_null_key(f, "hhid", str(k)), "pn", str(k)))
+    if not frames:
+        # Only household files were selected: households come through with no person.
+        frames = [spark.createDataFrame([], "year int, hhid string, pn string")]
     persons = reduce(lambda a, b: a.join(b, ["year", "hhid", "pn"], "full"), frames)
     persons = unsalt_key(unsalt_key(persons, "hhid"), "pn").select(
         "year", "hhid", "pn",

@@ -79,3 +79,13 @@ def test_year_without_files_fails(spark, sf001):
 
     with pytest.raises(ValueError, match="2002"):
         panel.read_waves(spark, sf001, CORE, [2002], {"z999": "nothing"}, LEGACY_REQUEST)
+
+
+def test_household_only_request(spark, sf001):
+    from longpanel.config import CORE
+
+    df = panel.read_waves(spark, sf001, CORE, [2016], {"h004": "own_or_rent_home"}, LEGACY_REQUEST,
+                          stems=["H16H_H"], prune=False)
+    rows = df.collect()
+    assert rows and all(r["pn"] is None for r in rows)
+    assert len(rows) == len({r["hhid"] for r in rows})
