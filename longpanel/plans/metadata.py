@@ -158,7 +158,7 @@ def wide_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views by name) stating what the jobs return.
+# SQL stating what the jobs return (DuckDB, tables registered as views by name).
 # ------------------------------------------------------------------------------------------
 
 WIDE_COLUMN_MAP_SQL = """

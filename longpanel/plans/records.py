@@ -251,7 +251,7 @@ def sentinel_code_profile(spark: SparkSession, base_dir: str, years=CORE_YEARS,
 
 
 
-# Reference SQL (DuckDB, tables registered as views by name) stating what the report returns.
+# SQL stating what the report returns (DuckDB, tables registered as views by name).
 DUPLICATE_RECORD_REPORT_SQL = """
 SELECT path, count(*) AS repeated_texts, CAST(sum(n - 1) AS BIGINT) AS extra_lines
 FROM (

@@ -386,7 +386,7 @@ def weighted_respondent_sample(spark: SparkSession, base_dir: str, fraction: flo
 
 
 # ------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views by name) stating what the jobs return.
+# SQL stating what the jobs return (DuckDB, tables registered as views by name).
 # ------------------------------------------------------------------------------------------
 
 CORE_WAVES = range(1, 14)

@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL kept beside them, run by DuckDB on the same tables."""
+"""Jobs compared with the SQL kept beside them, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def _duck(base, sql):
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_job_equals_reference_sql(spark, request, which, fn, sql):
+def test_job_equals_stated_sql(spark, request, which, fn, sql):
     base = request.getfixturevalue(which)
     df = fn(spark, base)
     cols, expected = _duck(base, sql)
