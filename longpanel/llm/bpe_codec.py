@@ -100,9 +100,12 @@ def _encoder(rank_file: str):
 def encode_texts(texts: list[str], rank_file: str) -> list[np.ndarray]:
     """Token ids of each text."""
     runs_of, memo = _encoder(rank_file)
-    split = [runs_of(text) for text in texts]
-    known = memo.learn(chain.from_iterable(split))
-    return [np.frombuffer(b"".join(map(known.__getitem__, runs)), "<i4") for runs in split]
+    found = []
+    for start in range(0, len(texts), 500):
+        split = [runs_of(text) for text in texts[start : start + 500]]
+        known = memo.learn(chain.from_iterable(split))
+        found += [np.frombuffer(b"".join(map(known.__getitem__, runs)), "<i4") for runs in split]
+    return found
 
 
 @lru_cache(maxsize=2)

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -44,29 +46,48 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_file: str) -> Memo:
     """Token ids, as packed unsigned 32-bit integers, of text without blanks."""
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
+    # Composed letters need no splitting or composing, which takes half of the time.
+    for_letters = Tokenizer.from_file(tokenizer_file)
+    for_letters.normalizer = normalizers.Lowercase()
+    for_letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def encode(words: list[str]):
-        for i in range(0, len(words), 20_000):
-            for found in tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+    def plain(word: str) -> bool:
+        return word.isalpha() and (word.isascii() or word.lower().isalpha() and is_normalized("NFC", word))
 
-    return Memo(encode)
+    def ids(words: list[str], by: Tokenizer) -> dict[str, bytes]:
+        found = by.encode_batch_fast(words, add_special_tokens=False)
+        return {word: array("I", one.ids).tobytes() for word, one in zip(words, found, strict=True)}
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        # A full stop or comma behind a letter is a token of its own.
+        bare = [word[:-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else word for word in words]
+        new = set(bare).difference(memo.known)
+        letters = {word for word in new if plain(word)}
+        found = ids(list(letters), for_letters) | ids([".", ",", *new.difference(letters)], tokenizer)
+        for word, stem in zip(words, bare, strict=True):
+            whole = found.get(stem) or memo.known.get(stem, b"")
+            yield whole if word is stem else whole + found[word[-1]]
+
+    memo = Memo(encode)
+    return memo
 
 
 def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
-    """Each text's token ids as little-endian unsigned 32-bit integers.
+    """Each text's token ids as packed unsigned 32-bit integers.
 
-    For tokenizers whose tokens never span white space, so that each blank-separated word can
-    be encoded once and remembered.
+    For lower-casing tokenizers whose tokens never span white space, nor a letter and the stop
+    behind it, so that each blank-separated word can be encoded once and remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    known = _word_ids(tokenizer_file).learn(chain.from_iterable(split))
-    return (b"".join(map(known.__getitem__, words)) for words in split)
+    memo = _word_ids(tokenizer_file)
+    for start in range(0, len(texts), 500):
+        split = [text.replace("\n", " ").split(" ") for text in texts[start : start + 500]]
+        known = memo.learn(chain.from_iterable(split))
+        yield from (b"".join(map(known.__getitem__, words)) for words in split)
 
 
 def tokenised_pieces(

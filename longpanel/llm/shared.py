@@ -31,7 +31,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-class Memo(dict):
+class Memo:
     """Remembers results per distinct key inside one Python worker.
 
     ``compute`` gets a list of new keys and returns their values in order.  When more than
@@ -39,16 +39,16 @@ class Memo(dict):
     result.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 600_000):
-        super().__init__()
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_500_000):
+        self.known: dict = {}
         self.compute = compute
         self.limit = limit
 
-    def learn(self, keys: Iterable) -> Memo:
-        """Makes sure that every one of ``keys`` is known, and returns the memo."""
-        if len(self) > self.limit:
-            self.clear()
-        new = list(set(keys).difference(self))
+    def learn(self, keys: Iterable) -> dict:
+        """The values of all known keys, which include every one of ``keys``."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = list(set(keys).difference(self.known))
         if new:
-            self.update(zip(new, self.compute(new), strict=True))
-        return self
+            self.known.update(zip(new, self.compute(new), strict=True))
+        return self.known
