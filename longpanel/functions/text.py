@@ -11,9 +11,10 @@ from longpanel.functions.keys import _col
 # Characters stripped from both ends of a field.
 FIELD_BLANKS = " \t\r\n"
 
-DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+# \z is the end itself; $ would also match before a final line terminator such as 0x85.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A raw numeric field that is blank or a decimal number, surrounding blanks allowed.
-RAW_NUMERIC_OK = r"^[ \t\r\n]*([+-]?[0-9]+([.][0-9]+)?)?[ \t\r\n]*$"
+RAW_NUMERIC_OK = r"^[ \t\r\n]*([+-]?[0-9]+([.][0-9]+)?)?[ \t\r\n]*\z"
 
 # Records hold one character per byte, so their single-byte encoding slices in constant time.
 RECORD_CHARSET = "ISO-8859-1"
@@ -47,7 +48,7 @@ def is_decimal(text) -> Column:
 def parse_number(text) -> Column:
     """Cleaned text to a double; null when blank or not a decimal number."""
     t = _col(text)
-    return F.when(is_decimal(t), t.cast("double"))
+    return F.when(is_decimal(t), t.try_cast("double"))
 
 
 def parse_text(text, na_tokens=NA_TOKENS) -> Column:

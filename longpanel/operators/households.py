@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longpanel.config import CODE_ORDER
+from longpanel.functions.text import parse_number
 
 
 def nulls_last_key(col: Column) -> list[Column]:
-    """Sort key parts that order a column ascending as a number with nulls last."""
-    num = col.cast("double") if not isinstance(col, str) else F.col(col).cast("double")
+    """Sort key parts that order text ascending as a number, with all other text last."""
+    num = parse_number(col)
     return [num.isNull(), num]
 
 

@@ -23,7 +23,7 @@ from longpanel.plans.wide import (
     wide_supplement_panel,
 )
 from longpanel.sources.csv_sink import write_csv
-from longpanel.sources.storage import table_dir
+from longpanel.sources.storage import run_dir, table_dir
 
 KEYS = ["hhidpn", "wave"]
 RACE_COLUMNS = ["sracem", "raracem"]
@@ -35,6 +35,16 @@ def _values(df: DataFrame, keep) -> DataFrame:
     return df.select(*KEYS, *keep)
 
 
+def saved_with_csv(df: DataFrame, csv_path: str) -> DataFrame:
+    """Computes ``df`` once into a table of its own, writes that as CSV, and returns the table."""
+    spark = df.sparkSession
+    path = run_dir(spark, "assembled")
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    write_csv(table, csv_path)
+    return table
+
+
 def core_and_wide_core(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core panel full-outer-joined with the wide core race panel."""
     core, race = build_all(
@@ -47,8 +57,7 @@ def assemble_core_and_wide_core(spark: SparkSession, base_dir: str) -> DataFrame
     """The standard run: core panel with the wide core race panel, written as
     ``all_data.csv`` under the session's shared folder."""
     df = core_and_wide_core(spark, base_dir)
-    write_csv(df, table_dir(spark, "all_data.csv", base_dir))
-    return df
+    return saved_with_csv(df, table_dir(spark, "all_data.csv", base_dir))
 
 
 def assemble_core_and_supplement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,8 +65,7 @@ def assemble_core_and_supplement(spark: SparkSession, base_dir: str) -> DataFram
     core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
     supp = supp.select(*KEYS, "hhid", "pn", *SUPPLEMENT_COLUMNS)
     df = join_sources([core, supp], KEYS).select(*PANEL_COLUMNS, *SUPPLEMENT_COLUMNS)
-    write_csv(df, table_dir(spark, "core_and_supplement.csv", base_dir))
-    return df
+    return saved_with_csv(df, table_dir(spark, "core_and_supplement.csv", base_dir))
 
 
 def four_sources(spark: SparkSession, base_dir: str, flags: bool = False) -> DataFrame:
@@ -120,8 +128,7 @@ def assemble(
 def assemble_four_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four sources in one person-wave table, written as CSV."""
     df = four_sources(spark, base_dir)
-    write_csv(df, table_dir(spark, "four_sources.csv", base_dir))
-    return df
+    return saved_with_csv(df, table_dir(spark, "four_sources.csv", base_dir))
 
 
 def coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -236,6 +236,13 @@ def wave_frame(spark: SparkSession, base_dir: str, year: int = 2016,
     return df.select("hhid", "pn", *dict.fromkeys(request.values()), "wave")
 
 
+def wave_frames(spark: SparkSession, base_dir: str, years=CORE_YEARS) -> DataFrame:
+    """The wave frames of the given survey years together, told apart by ``wave``.  Repeated
+    records are kept; a year without a matching file raises an error that names it."""
+    df = read_waves(spark, base_dir, CORE, years, CORE_REQUEST, LEGACY_REQUEST, distinct=False)
+    return df.select("hhid", "pn", *dict.fromkeys(CORE_REQUEST.values()), "wave")
+
+
 def legacy_year_frame(spark: SparkSession, base_dir: str, year: int = 2000) -> DataFrame:
     """A wave frame of a year before 2002, read under the legacy naming map: every eligible
     file is read, household files without tiebreakers are skipped."""

@@ -13,17 +13,27 @@ from longpanel.config import CORE, CORE_REQUEST, LEGACY_REQUEST
 from longpanel.plans.assemble import core_and_wide_core
 from longpanel.plans.panel import PANEL_COLUMNS, core_panel, read_waves
 from longpanel.sources.csv_sink import read_csv_text, write_csv
-from longpanel.sources.storage import table_dir
+from longpanel.sources.storage import run_dir, table_dir
 
 
 def export_panel_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Writes the core and wide core panel as CSV and returns the files read back as text."""
     df = core_and_wide_core(spark, base_dir)
-    path = path or table_dir(spark, "panel_csv", base_dir)
+    path = path or run_dir(spark, "panel_csv")
     write_csv(df, path)
     return read_csv_text(spark, path, df.columns)
 
 
+def export_core_panel_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the core panel alone as ``all_data.csv`` and returns the file read back with the
+    panel's types.  A rerun replaces the file."""
+    panel = core_panel(spark, base_dir)
+    path = path or table_dir(spark, "core_panel/all_data.csv", base_dir)
+    write_csv(panel, path)
+    text = read_csv_text(spark, path, panel.columns)
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in panel.schema.fields])
+
+
 def write_partitioned(df: DataFrame, path: str, by: str = "wave") -> None:
     """Writes ``df`` as a parquet table with one folder per value of ``by`` (and one for
     null), replacing the whole table."""
@@ -39,7 +49,7 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 def write_panel_by_wave(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Persists the core panel partitioned by wave and returns the table read back."""
     panel = core_panel(spark, base_dir)
-    path = path or table_dir(spark, "core_panel_by_wave", base_dir)
+    path = path or run_dir(spark, "core_panel_by_wave")
     write_partitioned(panel, path)
     return read_partitioned(spark, path, panel)
 
@@ -64,12 +74,10 @@ def release_rows(spark: SparkSession, base_dir: str, years) -> DataFrame:
 def upsert_wave_release(spark: SparkSession, base_dir: str, path: str | None = None,
                         existing_years=range(1992, 2017, 2), release_year: int = 2018) -> DataFrame:
     """Creates the panel table for the existing years, merges the newly released year into it
-    (replacing that wave), merges it again to show the merge is harmless, and returns the
-    table read back."""
-    path = path or table_dir(spark, "core_panel_release", base_dir)
+    (replacing that wave), and returns the table read back."""
+    path = path or run_dir(spark, "core_panel_release")
     existing = release_rows(spark, base_dir, list(existing_years))
     write_partitioned(existing, path)
     release = release_rows(spark, base_dir, [release_year])
     merge_release(release, path)
-    merge_release(release, path)
     return read_partitioned(spark, path, existing)

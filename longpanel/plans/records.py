@@ -17,6 +17,7 @@ from longpanel.functions.text import (
     clean_field,
     is_sentinel,
     parse_number,
+    parse_text,
     raw_field,
     record_bytes,
 )
@@ -25,15 +26,15 @@ from longpanel.sources import layouts
 from longpanel.sources import tables as tb
 from longpanel.sources.catalog import file_catalog
 from longpanel.sources.fixed_width import Field, parse_fields, plan_files
-from longpanel.sources.local import bounded_broadcast, literal_frame
-from longpanel.sources.storage import table_dir
+from longpanel.sources.local import literal_frame
+from longpanel.sources.storage import run_dir
 
-BLANK_LINE = r"^[ \t\r]*$"
+BLANK_LINE = r"^[ \t\r]*\z"
 
 
 def without_cr(line) -> F.Column:
     """The record text without a trailing carriage return."""
-    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
+    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
 
 
 def file_key(path) -> list[F.Column]:
@@ -58,7 +59,7 @@ def lines_with_layout(data_lines: DataFrame, per_file: DataFrame) -> DataFrame:
     with the data, so it is broadcast.
     """
     keyed = data_lines.select("*", record_bytes("line").alias("_record"), *file_key("path"))
-    return keyed.join(bounded_broadcast(per_file), ["study", "year", "stem"])
+    return keyed.join(per_file, ["study", "year", "stem"])
 
 
 def read_section(spark: SparkSession, base_dir: str, layout_path: str, data_path: str,
@@ -109,8 +110,8 @@ def malformed_field_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     bad = malformed_fields(
         tb.read_table(spark, base_dir, tb.LAYOUT_FILES), tb.read_table(spark, base_dir, tb.DATA_LINES)
     )
-    out = table_dir(spark, "malformed_field_quarantine", base_dir)
-    bad.write.mode("overwrite").parquet(out)
+    out = run_dir(spark, "malformed_field_quarantine")
+    bad.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -173,9 +174,9 @@ def conflicting_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
     per-person summary is returned."""
     layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
     data_lines = tb.read_table(spark, base_dir, tb.DATA_LINES)
-    root = table_dir(spark, "conflicting_person_records", base_dir)
+    root = run_dir(spark, "conflicting_person_records")
     # The summary is written once and read back, so the quarantine and the result share it.
-    conflicting_records(layout_files, data_lines).write.mode("overwrite").parquet(f"{root}/persons")
+    conflicting_records(layout_files, data_lines).write.parquet(f"{root}/persons")
     summary = spark.read.parquet(f"{root}/persons")
     ids = _id_positions(layout_files).where(F.col("pn_s").isNotNull())
     records = (
@@ -183,7 +184,7 @@ def conflicting_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("path", "line_no", "line", *_ids())
         .join(summary.select("path", "hhid", "pn"), ["path", "hhid", "pn"], "left_semi")
     )
-    records.write.mode("overwrite").parquet(f"{root}/records")
+    records.write.parquet(f"{root}/records")
     return summary
 
 
@@ -196,7 +197,7 @@ def household_file_skew(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.col("data_path").alias("path"))
     )
     ids = _id_positions(tb.read_table(spark, base_dir, tb.LAYOUT_FILES))
-    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).join(bounded_broadcast(hh_files), "path", "left_semi")
+    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).join(hh_files, "path", "left_semi")
     rows = lines_with_layout(lines, ids).select("path", _ids()[0]).where(F.col("hhid").isNotNull())
     per_hh = rows.groupBy("path", "hhid").count()
     top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("hhid").alias("hhid")))
@@ -234,8 +235,8 @@ def sentinel_code_profile(spark: SparkSession, base_dir: str, years=CORE_YEARS,
     )
     text = clean_field(raw_field(record_bytes("line"), F.col("start"), F.col("len")))
     value = parse_number(text)
-    parsed = F.when(F.col("kind") == "numeric", value.cast("string")).otherwise(text)
-    cells = lines.join(bounded_broadcast(fields), "path").select(
+    parsed = F.when(F.col("kind") == "numeric", value.cast("string")).otherwise(parse_text(text))
+    cells = lines.join(fields, "path").select(
         "year", "name", parsed.alias("parsed"), value.alias("value")
     )
     agg = cells.groupBy("year", "name").agg(

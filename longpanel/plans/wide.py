@@ -30,13 +30,10 @@ from longpanel.functions.stata import (
 )
 from longpanel.operators.reshape import match_columns, melt, pivot_features, split_name, wide_to_long
 from longpanel.sources import tables as tb
-from longpanel.sources.local import bounded_broadcast
 
 WIDE_CORE_FILE = "wide_core.dta"
 WIDE_SUPPLEMENT_FILE = "wide_supplement.dta"
 STATA_EPOCH = "1960-01-01"
-# Largest number of value labels turned into a lookup expression.
-MAX_LABELS = 100_000
 
 
 @dataclass
@@ -103,9 +100,7 @@ def load_wide(spark: SparkSession, base_dir: str, table: str, file: str) -> Wide
         vl = tb.read_table(spark, base_dir, tb.VALUE_LABELS).where(
             (F.col("file") == file) & F.col("label_set").isin(wanted)
         )
-        rows = vl.select("label_set", "code", "label").distinct().limit(MAX_LABELS + 1).collect()
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"{file}: more than {MAX_LABELS} value labels; too many to inline")
+        rows = vl.select("label_set", "code", "label").distinct().collect()
         for r in rows:
             labels.setdefault(r["label_set"], {})[r["code"]] = r["label"]
     return WideFile(df, file, label_sets, formats, labels)
@@ -184,7 +179,7 @@ def unlabelled_code_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("label_set", "code")
         .distinct()
     )
-    return counts.join(bounded_broadcast(known), ["label_set", "code"], "left_anti").select(
+    return counts.join(known, ["label_set", "code"], "left_anti").select(
         "name", "label_set", "code", "rows"
     )
 

@@ -37,8 +37,6 @@ from longpanel.sources.catalog import file_catalog
 from longpanel.sources.layouts import layout_catalog
 from longpanel.sources.local import literal_frame
 
-# Largest number of files whose positions are broadcast; beyond it the spec is shuffled.
-MAX_BROADCAST_FILES = 200_000
 
 RESPONDENT = "R"
 HOUSEHOLD = "H"
@@ -83,7 +81,7 @@ class FileSpec:
 
 def any_present(columns) -> F.Column:
     """True when at least one of ``columns`` is not null (columns may differ in type)."""
-    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
+    return reduce(lambda a, b: a | b, [column.isNotNull() for column in columns])
 
 
 def field_text(record, start, length):
@@ -100,16 +98,17 @@ def parse_fields(lines: DataFrame, fields: list[Field], drop_blank: bool = True,
     one column per field: doubles for numeric fields, text otherwise.  With ``drop_blank``,
     records whose fields are all blank are left out.
     """
-    cols = []
+    cols, texts = [], []
     for f in fields:
         text = field_text(F.col("_record"), F.lit(f.start), F.lit(f.length))
         value = parse_number(text) if f.kind == "numeric" else parse_text(text)
         cols.append(value.alias(f.alias))
+        texts.append(text)
     kept = [c for c in keep if c in lines.columns]
-    out = lines.select(*kept, record_bytes("line").alias("_record")).select(*kept, *cols)
+    out = lines.select(*kept, record_bytes("line").alias("_record"))
     if drop_blank and fields:
-        out = out.where(any_present([f.alias for f in fields]))
-    return out
+        out = out.where(any_present(texts))
+    return out.select(*kept, *cols)
 
 
 # ------------------------------------------------------------------------------------------
@@ -333,17 +332,15 @@ def read_files(
     types = types or output_types(specs)
     aliases = list(aliases) if aliases is not None else list(types)
     spec_df = _spec_frame(spark, specs, aliases)
-    if len(specs) <= MAX_BROADCAST_FILES:
-        spec_df = F.broadcast(spec_df)
     paths = [s.data_path for s in specs]
     lines = data_lines.where(F.col("path").isin(paths)).select(
         "path", "line_no", "line", record_bytes("line").alias("_record")
     )
     joined = lines.join(spec_df, "path")
     line = F.col("_record")
-    hhid = parse_text(field_text(line, F.col("hhid__s"), F.col("hhid__l")))
-    pn = parse_text(field_text(line, F.col("pn__s"), F.col("pn__l")))
-    values = []
+    ids = [field_text(line, F.col(f"{name}__s"), F.col(f"{name}__l")) for name in ("hhid", "pn")]
+    hhid, pn = map(parse_text, ids)
+    values, texts = [], ids
     for i, a in enumerate(aliases):
         text = field_text(line, F.col(f"f{i}__s"), F.col(f"f{i}__l"))
         kind = F.col(f"f{i}__k")
@@ -353,11 +350,11 @@ def read_files(
             # A double column only comes from files that declare the field numeric.
             v = parse_number(text)
         values.append(v.alias(a))
-    extra = [F.regexp_replace("line", "\r$", "").alias("line")] if keep_line else []
-    out = joined.select(
+        texts.append(text)
+    extra = [F.regexp_replace("line", r"\r\z", "").alias("line")] if keep_line else []
+    if drop_blank:
+        joined = joined.where(any_present(texts))
+    return joined.select(
         "path", "study", "year", "stem", "role", "slot", "line_no",
         hhid.alias("hhid"), pn.alias("pn"), *values, *extra,
     )
-    if drop_blank:
-        out = out.where(any_present(["hhid", "pn", *aliases]))
-    return out

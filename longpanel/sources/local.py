@@ -36,17 +36,3 @@ def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
         f"CAST({n} AS {f.dataType.simpleString()}) AS `{f.name}`" for n, f in zip(names, fields)
     )
     return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
-
-
-# Largest number of rows a metadata-derived table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows, otherwise unchanged
-    (joined by shuffling both sides).  The check reads at most ``limit + 1`` rows."""
-    from pyspark.sql import functions as F
-
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,5 +32,12 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
 
     Stable, so that rerunning a job replaces its earlier output instead of adding a copy.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "longpanel", name, tag)
+    # A path with a scheme is complete as it is.
+    source = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "longpanel", tag, name)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for a table that a job returns, so that a rerun leaves earlier results alone."""
+    return os.path.join(shared_dir(spark), "longpanel", "runs", f"{name}-{uuid.uuid4().hex}")

@@ -17,24 +17,44 @@ from pyspark.errors import AnalysisException
 from longpanel.functions.text import clean_field, raw_field, record_bytes
 from longpanel.plans.records import BLANK_LINE, _id_positions, file_key, without_cr
 from longpanel.sources import tables as tb
-from longpanel.sources.local import bounded_broadcast
 from longpanel.sources.storage import table_dir
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
 
-def stream_source(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, source: str) -> DataFrame:
     """A stream of record lines from the parquet files at ``source`` (a folder, a glob, or a
-    single file), at most ``files_per_batch`` new files per micro-batch."""
+    single file)."""
     if os.path.isfile(source):
         # A single file is watched through a glob that matches exactly it.
         folder, name = os.path.split(source)
         source = os.path.join(folder, name[:-1] + "[" + name[-1] + "]")
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return spark.readStream.schema(LINE_SCHEMA).parquet(source)
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder with the state of stream ``name`` over ``source``.
+
+    A stream skips files that it has seen, even when their content was replaced.  So the size
+    and time of each file is kept, and once a seen file has changed the stream starts afresh in
+    a new folder.
+    """
+    root = table_dir(spark, name, source)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    found = found.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("time"))
+    try:
+        seen = spark.read.schema("run int, path string, size long, time timestamp").parquet(f"{root}/files")
+        run = seen.agg(F.max("run")).first()[0] or 0
+    except AnalysisException:  # the first run
+        seen, run = None, 0
+    if seen is not None:
+        known = seen.where(F.col("run") == run).select("path", F.struct("size", "time").alias("was"))
+        changed = known.join(found, "path").groupBy("path").agg(
+            F.max(F.col("was") == F.struct("size", "time")).alias("same")
+        )
+        run += int(not changed.where("not same").isEmpty())
+    found.select(F.lit(run).alias("run"), "path", "size", "time").write.mode("append").parquet(f"{root}/files")
+    return f"{root}/run-{run}"
 
 
 def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
@@ -42,7 +62,7 @@ def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
     ids = _id_positions(layout_files)
     keyed = lines.select("path", "line_no", "line", record_bytes("line").alias("_record"), *file_key("path"))
     # One row per layout program; the static side of a stream-static join is broadcast.
-    joined = keyed.join(bounded_broadcast(ids), ["study", "year", "stem"], "left")
+    joined = keyed.join(ids, ["study", "year", "stem"], "left")
     return joined.select(
         "path",
         "line_no",
@@ -57,10 +77,10 @@ def index_lines(lines: DataFrame, layout_files: DataFrame) -> DataFrame:
 
 
 def run_record_index(spark: SparkSession, source: str, layout_files: DataFrame, table: str,
-                     checkpoint: str, files_per_batch: int = 1) -> None:
+                     checkpoint: str) -> None:
     """Appends indexed lines from ``source`` to the parquet table ``table`` until the stream
     has caught up.  The file sink's log and the checkpoint make each batch land once."""
-    indexed = index_lines(stream_source(spark, source, files_per_batch), layout_files).drop("short_line")
+    indexed = index_lines(stream_source(spark, source), layout_files).drop("short_line")
     query = (
         indexed.writeStream.format("parquet")
         .option("path", table)
@@ -74,7 +94,7 @@ def run_record_index(spark: SparkSession, source: str, layout_files: DataFrame,
 
 def stream_record_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indexes the record lines as a stream into a record table and returns the table."""
-    root = table_dir(spark, "stream_record_index", base_dir)
+    root = state_dir(spark, "stream_record_index", tb.table_path(base_dir, tb.DATA_LINES))
     table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     run_record_index(
         spark, tb.table_path(base_dir, tb.DATA_LINES), tb.read_table(spark, base_dir, tb.LAYOUT_FILES),
@@ -101,10 +121,9 @@ def _partials(batch: DataFrame, batch_id: int, root: str) -> None:
     batch.unpersist()
 
 
-def run_file_counts(spark: SparkSession, source: str, layout_files: DataFrame, root: str,
-                    files_per_batch: int = 1) -> None:
+def run_file_counts(spark: SparkSession, source: str, layout_files: DataFrame, root: str) -> None:
     """Keeps per-file partial counts up to date with the stream until it has caught up."""
-    indexed = index_lines(stream_source(spark, source, files_per_batch), layout_files)
+    indexed = index_lines(stream_source(spark, source), layout_files)
     query = (
         indexed.writeStream.foreachBatch(lambda df, bid: _partials(df, bid, root))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
@@ -145,7 +164,7 @@ def file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-file line, blank, short, household and person counts over the stream."""
-    root = table_dir(spark, "stream_file_counts", base_dir)
+    root = state_dir(spark, "stream_file_counts", tb.table_path(base_dir, tb.DATA_LINES))
     run_file_counts(
         spark, tb.table_path(base_dir, tb.DATA_LINES), tb.read_table(spark, base_dir, tb.LAYOUT_FILES), root
     )

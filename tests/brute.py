@@ -171,10 +171,12 @@ def core_year_frame(base, year, request, legacy, order=("pn_cs", "pn_fin", "pn_f
             r = {"hhid": as_text(field_text(line, *names["HHID"][1:])),
                  "pn": as_text(field_text(line, *names["PN"][1:])) if "PN" in names else None,
                  "_line_no": line_no}
+            spans = [names[n][1:] for n in ("HHID", "PN") if n in names] + [c[1:] for c in chosen.values()]
+            texts = [field_text(line, *span) for span in spans]
             for alias, (k, s, e) in chosen.items():
                 t = field_text(line, s, e)
                 r[alias] = tie_text(t, k) if alias in TIES else (as_number(t) if k == "numeric" else as_text(t))
-            if all(v is None for c, v in r.items() if c != "_line_no"):
+            if not any(texts):
                 continue
             rows.append(r)
         if "PN" in names:
@@ -247,12 +249,14 @@ def supplement_panel(base, request, columns, years=range(2001, 2018, 2)):
             for _, line in lines_by_path.get(data[0], []):
                 r = {"hhid": as_text(field_text(line, *names["HHID"][1:])),
                      "pn": as_text(field_text(line, *names["PN"][1:]))}
+                texts = [field_text(line, *names[n][1:]) for n in ("HHID", "PN", *phys) if n in names]
                 for n, alias in phys.items():
                     if n in names:
                         k, s, e = names[n]
                         t = field_text(line, s, e)
                         r[alias] = as_number(t) if k == "numeric" else as_text(t)
-                if any(v is not None for v in r.values()):
+                # A record is blank by its text: a number that can't be read still counts.
+                if any(texts):
                     rows.append(r)
             frame = rows if frame is None else full_join(frame, rows, ["hhid", "pn"])
         for r in frame or []:

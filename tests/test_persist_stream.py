@@ -116,3 +116,41 @@ def test_stream_index_and_counts_survive_restart(spark, sf001, tmp_path):
             if r["pn"] is not None:
                 e[4].add((r["hhid"], r["pn"]))
     assert streamed == {p: (a, b, c, len(d), len(e)) for p, (a, b, c, d, e) in exp.items()}
+
+
+def test_stream_starts_afresh_after_a_seen_file_changed(spark, tmp_path):
+    """Made-up lines: one file is replaced by a longer one under the same name."""
+    source = str(tmp_path / "lines.parquet")
+    rows = [("core/h16da/H16A_R.da", i, "000001010") for i in range(5)]
+
+    def deliver(some):
+        spark.createDataFrame(some, streaming.LINE_SCHEMA).coalesce(1).toPandas().to_parquet(source)
+
+    deliver(rows[:2])
+    first = streaming.state_dir(spark, "replaced", source)
+    assert streaming.state_dir(spark, "replaced", source) == first
+    deliver(rows)
+    assert streaming.state_dir(spark, "replaced", source) != first
+
+
+def test_exported_core_panel_reads_back_under_its_name(spark, sf001):
+    from collections import Counter
+
+    from longpanel.plans.panel import core_panel
+    from longpanel.sources.storage import table_dir
+
+    back = persist.export_core_panel_csv(spark, sf001)
+    panel = core_panel(spark, sf001)
+    assert back.dtypes == panel.dtypes
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, panel.collect()))
+    path = table_dir(spark, "core_panel/all_data.csv", sf001)
+    assert path.endswith("all_data.csv")
+    assert spark.read.option("header", True).csv(path).columns == panel.columns
+
+
+def test_frames_of_all_years_hold_each_year(spark, sf001):
+    from longpanel.plans.panel import wave_frames
+
+    one = wave_frames(spark, sf001, [2010])
+    both = wave_frames(spark, sf001, [2012, 2010])
+    assert sorted(map(str, one.collect())) == sorted(map(str, both.where("wave = 10").collect()))

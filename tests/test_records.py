@@ -207,3 +207,25 @@ def test_disagreement_exact(spark, sf01):
     got = {(r["year"], r["stem"], r["hhid"]): (r["line_no_code_order"], r["line_no_documented_order"])
            for r in households.household_pick_disagreement(spark, sf01).collect()}
     assert got == exp
+
+
+def test_text_that_is_no_number_becomes_null(spark):
+    """Made-up field texts; the second ends in the character 0x85, a line terminator to some."""
+    from pyspark.sql import functions as F
+
+    from longpanel.functions.text import RAW_NUMERIC_OK, parse_number
+    from longpanel.operators.households import pick_household_record
+
+    rows = spark.createDataFrame([("12",), ("12\x85",), ("0X0",), ("NaN",)], "t string")
+    found = rows.select(parse_number("t"), F.col("t").rlike(RAW_NUMERIC_OK)).collect()
+    assert [tuple(r) for r in found] == [(12.0, True), (None, False), (None, False), (None, False)]
+    records = spark.createDataFrame([("h", "0X0", 1), ("h", "010", 2)], "hhid string, pn_cs string, line_no int")
+    assert pick_household_record(records, order_by=["pn_cs"]).first().line_no == 2
+
+
+def test_records_with_unreadable_numbers_are_not_blank(spark):
+    from longpanel.sources.fixed_width import Field, parse_fields
+
+    lines = spark.createDataFrame([("p", 1, "      xx"), ("p", 2, "        ")], "path string, line_no int, line string")
+    fields = [Field("hhid", "string", 1, 6), Field("a", "numeric", 7, 8)]
+    assert [tuple(r) for r in parse_fields(lines, fields).collect()] == [("p", 1, None, None)]
