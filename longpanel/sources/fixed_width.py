@@ -7,7 +7,7 @@ when the text is not a decimal number; text fields turn the usual NA tokens into
 * :func:`parse_fields` reads one file with a fixed list of fields, as literal positions.
 * :func:`read_files` reads many files at once, each with its own layout.  The positions of
   every file travel in a small broadcast table keyed by path, so all selected files are parsed
-  by a single scan of the record lines and a map-side join, whatever the number of files.
+  by a scan of the record lines per section and a join with their positions, whatever the number of files.
 
 :func:`plan_files` builds that small table: it runs the file and layout catalogs as Spark
 jobs and brings only the requested fields of the selected files to the driver.
