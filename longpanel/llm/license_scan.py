@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longpanel.llm.shared import lower_ascii
+from longpanel.sources.local import literal_frame
 from longpanel.sources.tables import read_table
 
 #: Words of a text are separated by runs of these characters.
@@ -59,7 +60,8 @@ def template_table(spark: SparkSession, phrases=None, notices=None) -> DataFrame
     """Templates with the columns ``label``, ``text`` and ``exact``."""
     rows = [(*row, True) for row in (PHRASES if phrases is None else phrases)]
     rows += [(*row, False) for row in (NOTICES if notices is None else notices)]
-    return spark.createDataFrame(rows, "label string, text string, exact boolean")
+    # A local table has a known size, so its join needs no shuffle of the texts' word pairs.
+    return literal_frame(spark, rows, "label string, text string, exact boolean")
 
 
 def _words(text):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longpanel.llm.shared import lower_ascii
+from longpanel.sources.local import literal_frame
 from longpanel.sources.tables import read_table
 
 #: Rules of the page query: action, host, path.
@@ -112,6 +113,6 @@ def judge_urls(
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judges the URL of every page by ``PAGE_RULES``."""
-    rules = spark.createDataFrame(PAGE_RULES, "action string, host string, path string")
+    rules = literal_frame(spark, PAGE_RULES, "action string, host string, path string")
     pages = read_table(spark, sf_dir, "pages").select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     return judge_urls(pages, rules)
