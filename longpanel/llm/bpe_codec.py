@@ -32,6 +32,12 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: split and encoded one at a time and remembered.
 _RUNS = r" ?\S+|\s+(?!\S)|\s+"
 
+#: Distinct runs whose tokens a worker remembers, at about 200 bytes each.
+REMEMBERED_RUNS = 300_000
+
+#: Texts that a worker encodes at a time.
+TEXTS_AT_A_TIME = 250
+
 #: Bytes are written as the characters from here on, which sentencepiece leaves alone.
 _FIRST_CHARACTER = 0x4E00
 
@@ -94,18 +100,15 @@ def _encoder(rank_file: str):
             flat = chain.from_iterable([ranks[w]] if w in ranks else ids[w] for w in run)
             yield np.fromiter(flat, "<i4").tobytes()
 
-    return regex.compile(_RUNS).findall, Memo(encode)
+    return regex.compile(_RUNS).findall, Memo(encode, limit=REMEMBERED_RUNS)
 
 
 def encode_texts(texts: list[str], rank_file: str) -> list[np.ndarray]:
     """Token ids of each text."""
     runs_of, memo = _encoder(rank_file)
-    found = []
-    for start in range(0, len(texts), 500):
-        split = [runs_of(text) for text in texts[start : start + 500]]
-        known = memo.learn(chain.from_iterable(split))
-        found += [np.frombuffer(b"".join(map(known.__getitem__, runs)), "<i4") for runs in split]
-    return found
+    split = [runs_of(text) for text in texts]
+    known = memo.learn(chain.from_iterable(split))
+    return [np.frombuffer(b"".join(map(known.__getitem__, runs)), "<i4") for runs in split]
 
 
 @lru_cache(maxsize=2)
@@ -119,22 +122,34 @@ def decode_ids(ids, rank_file: str) -> bytes:
 
 
 def encode(
-    documents: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    rank_file: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
     """Returns ``id_column`` and ``ids``, the token ids of the whole text.
 
-    A null or empty text has no tokens.  Rows without an id and repeated rows are kept.
+    With ``decode``, the column ``decoded`` holds the bytes that those ids stand for.  A null or
+    empty text has no tokens.  Rows without an id and repeated rows are kept.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "ids": encode_texts(batch["text"].tolist(), rank_file)})
+            for start in range(0, len(batch), TEXTS_AT_A_TIME):
+                some = batch.iloc[start : start + TEXTS_AT_A_TIME]
+                ids = encode_texts(some["text"].tolist(), rank_file)
+                table = pd.DataFrame({"key": some["key"].array, "ids": ids})
+                if decode:
+                    table["decoded"] = [decode_ids(found, rank_file) for found in ids]
+                yield table
 
     kind = documents.schema[id_column].dataType.simpleString()
     source = documents.select(
         F.col(id_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    return source.mapInPandas(run, f"key {kind}, ids array<int>").withColumnRenamed("key", id_column)
+    schema = f"key {kind}, ids array<int>" + (", decoded binary" if decode else "")
+    return source.mapInPandas(run, schema).withColumnRenamed("key", id_column)
 
 
 def decoded(ids: F.Column, rank_file: str) -> F.Column:
@@ -150,10 +165,10 @@ def decoded(ids: F.Column, rank_file: str) -> F.Column:
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes and decodes every document and returns the digests of both results."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = encode(read_table(spark, sf_dir, "documents"), rank_file)
+    encoded = encode(read_table(spark, sf_dir, "documents"), rank_file, decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
