@@ -68,6 +68,24 @@ LEGACY_REQUEST = {
     "g774": "ryear_survey",
 }
 
+# A request on job loss, financial risk and hospital costs, and the codes of its first
+# variable before 2002.
+RISK_REQUEST = {
+    "a500": "rmonth_survey",
+    "a501": "ryear_survey",
+    "p014": "rpr_lose_job",
+    "lb032_2": "rrisk_financial",
+    "n106": "rhosp_cost_oop",
+}
+RISK_LEGACY_REQUEST = {
+    **LEGACY_REQUEST,
+    "g4996": "rpr_lose_job",
+    "f4583": "rpr_lose_job",
+    "e3788": "rpr_lose_job",
+    "w5801": "rpr_lose_job",
+    "v3205": "rpr_lose_job",
+}
+
 # The standard mail-supplement request (physical name: code + "_" + two-digit year).
 SUPPLEMENT_REQUEST = {
     "b1": "rauto_pur_f",

@@ -11,6 +11,7 @@ from longpanel.operators.combine import distinct_rows
 from longpanel.operators.combine import wave_coverage as coverage
 from longpanel.plans.building import build_all
 from longpanel.plans.panel import core_panel, supplement_panel
+from longpanel.plans.wide import long_panel, wide_core
 
 
 def wave_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,6 +47,38 @@ def approx_distinct_persons_by_wave(spark: SparkSession, base_dir: str, rsd: flo
     )
 
 
+def weighted_answers(panel: DataFrame, weights: DataFrame, weight: str) -> DataFrame:
+    """Per wave, variable and value: persons who gave the answer, their total weight, and its
+    share of the variable's weight in that wave.
+
+    Variables are the panel's double columns but ``wave``.  ``weights`` has one row per
+    ``(hhidpn, wave)``; persons without a positive weight are left out, and an answer that a
+    person's rows repeat counts once.
+    """
+    variables = [name for name, kind in panel.dtypes if kind == "double" and name != "wave"]
+    weights = weights.where(F.col(weight) > 0).select("hhidpn", "wave", F.col(weight).alias("weight"))
+    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in variables])
+    answers = (
+        panel.join(weights, ["hhidpn", "wave"])
+        .select("hhidpn", "wave", "weight", F.inline(cells))
+        .where("value is not null")
+        .distinct()
+    )
+    counts = answers.groupBy("wave", "variable", "value").agg(
+        F.count("*").alias("persons"), F.sum("weight").alias("weight_total")
+    )
+    totals = counts.groupBy("wave", "variable").agg(F.sum("weight_total").alias("all_weight"))
+    return counts.join(totals, ["wave", "variable"]).select(
+        "wave", "variable", "value", "persons", "weight_total", (F.col("weight_total") / F.col("all_weight")).alias("share")
+    )
+
+
+def weighted_answers_by_wave(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The core panel's answers per wave, each person counted with their survey weight."""
+    weights = long_panel(wide_core(spark, base_dir), ["r*wtresp"])
+    return weighted_answers(core_panel(spark, base_dir), weights, "rwtresp")
+
+
 def _persons(df: DataFrame) -> DataFrame:
     return df.where(F.col("hhidpn").isNotNull() & F.col("wave").isNotNull()).select("hhidpn", "wave").distinct()
 

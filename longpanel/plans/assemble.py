@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longpanel.config import CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST, RACE_PATTERNS
-from longpanel.operators.combine import join_sources
+from longpanel.config import (
+    CORE_REQUEST,
+    CORE_YEARS,
+    LEGACY_REQUEST,
+    RACE_PATTERNS,
+    RISK_LEGACY_REQUEST,
+    RISK_REQUEST,
+)
+from longpanel.operators.combine import join_sources, wave_coverage
 from longpanel.plans.building import build_all
 from longpanel.plans.panel import PANEL_COLUMNS, core_panel, supplement_panel
 from longpanel.plans.wide import (
@@ -131,6 +138,33 @@ def assemble_four_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved_with_csv(df, table_dir(spark, "four_sources.csv", base_dir))
 
 
+def assemble_risk_request(spark: SparkSession, base_dir: str, last_year: int = 2016) -> DataFrame:
+    """Job loss, financial risk and hospital costs from the core study, joined with the other
+    three sources.  Every source and every join is stored once, and the number of answers per
+    wave in each is written beside it under ``coverage``."""
+    root = run_dir(spark, "risk_request")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        table = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+        wave_coverage(table).write.parquet(f"{root}/coverage/{name}")
+        return table
+
+    years = [year for year in CORE_YEARS if year <= last_year]
+    core = core_panel(spark, base_dir, years=years, request=RISK_REQUEST, legacy=RISK_LEGACY_REQUEST)
+    joined = saved(core, "core")
+    columns = list(joined.columns)
+    for name, panel in [
+        ("wide_core", wide_core_panel),
+        ("wide_supplement", wide_supplement_panel),
+        ("supplement", supplement_panel),
+    ]:
+        source = saved(panel(spark, base_dir), name)
+        columns += [c for c in source.columns if c not in columns]
+        joined = saved(join_sources([joined, source], KEYS), f"joined_{name}")
+    return joined.select(*columns)
+
+
 def coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wave of the four-source table: rows, rows from each source, rows from all four."""
     df = four_sources(spark, base_dir, flags=True).where(F.col("wave").isNotNull())

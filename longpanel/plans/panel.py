@@ -83,13 +83,16 @@ def read_waves(
     stems=None,
     extra_household_codes=(),
     prune: bool = True,
+    clean_codes: bool = False,
 ) -> DataFrame:
     """Wave frames of ``years`` stacked into one frame.
 
     Returns ``year, hhid, pn``, the request's columns (in request order) and ``wave``.  With
     ``distinct``, exact duplicate records are dropped within each file before joining and
     exact duplicate rows after, which leaves the same rows as de-duplicating the joined
-    result but keeps repeated records from multiplying in the joins.
+    result but keeps repeated records from multiplying in the joins.  With ``clean_codes``,
+    don't-know and refused codes become null in the end; until then they are NaN, so that no
+    other file's value takes their place.
     """
     years = [int(y) for y in years]
     layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
@@ -109,7 +112,7 @@ def read_waves(
 
     def parsed(role, slot=None, aliases=None):
         chosen = [s for s in specs if s.role == role and (slot is None or s.slot == slot)]
-        return read_files(spark, data_lines, chosen, aliases, types)
+        return read_files(spark, data_lines, chosen, aliases, types, mark_unanswered=clean_codes)
 
     # Respondent sections side by side on (year, hhid, pn).  Each slot reads only its files.
     resp_aliases = [a for a in read_aliases if any(s.role == RESPONDENT and a in s.fields for s in specs)]
@@ -126,7 +129,8 @@ def read_waves(
         # Only household files were selected: households come through with no person.
         frames = [spark.createDataFrame([], "year int, hhid string, pn string")]
     persons = reduce(lambda a, b: a.join(b, ["year", "hhid", "pn"], "full"), frames)
-    persons = unsalt_key(unsalt_key(persons, "hhid"), "pn").select(
+    # Blank household ids stay spread until the households are joined, too.
+    persons = unsalt_key(persons, "pn").select(
         "year", "hhid", "pn",
         *[F.coalesce(*[F.col(c) for c in cols]).alias(a) if len(cols) > 1 else F.col(cols[0]).alias(a)
           for a, cols in resp_sources.items()],
@@ -166,6 +170,7 @@ def read_waves(
         )
         frame = persons.join(merged, ["year", "hhid"], "full")
 
+    frame = unsalt_key(frame, "hhid")
     wave = wave_from_year(F.col("year"))
     if study.kind == "supplement":
         wave = align_wave(wave)
@@ -183,6 +188,8 @@ def read_waves(
             value = parts[0]
         else:
             value = F.coalesce(*parts)
+        if clean_codes and typ == "double":
+            value = F.when(~F.isnan(value), value)
         cols.append(value.cast(typ).alias(a))
     out = frame.select(F.col("year").cast("int").alias("year"), "hhid", "pn", *cols, wave.alias("wave"))
     if distinct:
@@ -195,10 +202,11 @@ def _with_person_key(df: DataFrame) -> DataFrame:
 
 
 def core_panel(spark: SparkSession, base_dir: str, order_by=CODE_ORDER, years=CORE_YEARS,
-               request=CORE_REQUEST, legacy=LEGACY_REQUEST) -> DataFrame:
+               request=CORE_REQUEST, legacy=LEGACY_REQUEST, clean_codes: bool = False) -> DataFrame:
     """The core long panel for the standard request, 1992-2018: one row per distinct
     person-wave record, with ``hhidpn`` = ``hhid`` followed by ``pn``."""
-    df = read_waves(spark, base_dir, CORE, years, request, legacy, order_by=order_by)
+    df = read_waves(spark, base_dir, CORE, years, request, legacy, order_by=order_by,
+                    clean_codes=clean_codes)
     aliases = list(dict.fromkeys(request.values()))
     return _with_person_key(df).select("hhid", "pn", *aliases, "wave", "hhidpn")
 
@@ -209,6 +217,12 @@ def core_panel_documented_order(spark: SparkSession, base_dir: str) -> DataFrame
     return core_panel(spark, base_dir, order_by=DOCUMENTED_ORDER)
 
 
+def core_panel_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The core panel with don't-know and refused codes, such as 998 in a field of three
+    characters, turned into missing answers."""
+    return core_panel(spark, base_dir, clean_codes=True)
+
+
 def core_panel_with_assets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The core panel with the household asset questions, which adds each year's asset
     section household file (reduced like the housing section) to the read."""

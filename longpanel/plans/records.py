@@ -121,7 +121,7 @@ def duplicate_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     text = without_cr("line")
     counts = (
         lines.where(~F.col("line").rlike(BLANK_LINE))
-        .groupBy("path", text.alias("text"))
+        .groupBy("path", F.sha2(text, 256).alias("text"))
         .count()
         .where(F.col("count") > 1)
     )
@@ -156,7 +156,7 @@ def conflicting_records(layout_files: DataFrame, data_lines: DataFrame) -> DataF
         F.col("pn_s").isNotNull() & ~F.col("stem").endswith("_MC")
     )
     joined = lines_with_layout(data_lines, ids)
-    rows = joined.select("path", *_ids(), without_cr("line").alias("text")).where(
+    rows = joined.select("path", *_ids(), F.sha2(without_cr("line"), 256).alias("text")).where(
         F.col("hhid").isNotNull() & F.col("pn").isNotNull()
     )
     per_text = rows.groupBy("path", "hhid", "pn", "text").count()
@@ -194,10 +194,13 @@ def household_file_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     hh_files = (
         file_catalog(listing, [CORE])
         .where((F.col("level") == "H") & F.col("data_path").isNotNull())
-        .select(F.col("data_path").alias("path"))
+        .select("data_path")
+        .collect()
     )
     ids = _id_positions(tb.read_table(spark, base_dir, tb.LAYOUT_FILES))
-    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).join(hh_files, "path", "left_semi")
+    lines = tb.read_table(spark, base_dir, tb.DATA_LINES).where(
+        F.col("path").isin([row.data_path for row in hh_files])
+    )
     rows = lines_with_layout(lines, ids).select("path", _ids()[0]).where(F.col("hhid").isNotNull())
     per_hh = rows.groupBy("path", "hhid").count()
     top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("hhid").alias("hhid")))

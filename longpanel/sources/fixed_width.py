@@ -90,6 +90,13 @@ def field_text(record, start, length):
     return clean_field(raw_field(record, start, length))
 
 
+def fills_field_with_code(value, length):
+    """Whether a number is the don't-know (99..98) or refused (99..99) code of a field of
+    ``length`` characters.  Fields of one character have no such code."""
+    full = F.pow(F.lit(10.0), length)
+    return (length >= 2) & value.isin(full - 1, full - 2)
+
+
 def parse_fields(lines: DataFrame, fields: list[Field], drop_blank: bool = True,
                  keep=("path", "line_no")) -> DataFrame:
     """Reads one file's records with literal positions.
@@ -320,12 +327,14 @@ def read_files(
     types: dict[str, str] | None = None,
     drop_blank: bool = True,
     keep_line: bool = False,
+    mark_unanswered: bool = False,
 ) -> DataFrame:
     """Parses the records of every file in ``specs`` in one pass.
 
     Returns ``path, study, year, stem, role, slot, line_no, hhid, pn`` and one column per alias
     (null where a file lacks the field).  With ``drop_blank``, records whose ids and fields are
-    all blank are left out.
+    all blank are left out.  With ``mark_unanswered``, numbers that fill their field with a
+    don't-know or refused code become NaN.
     """
     if not specs:
         raise ValueError("no files to read")
@@ -349,6 +358,8 @@ def read_files(
         else:
             # A double column only comes from files that declare the field numeric.
             v = parse_number(text)
+            if mark_unanswered:
+                v = F.when(fills_field_with_code(v, F.col(f"f{i}__l")), F.lit(float("nan"))).otherwise(v)
         values.append(v.alias(a))
         texts.append(text)
     extra = [F.regexp_replace("line", r"\r\z", "").alias("line")] if keep_line else []
