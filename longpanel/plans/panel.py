@@ -5,8 +5,8 @@ files in years whose variables have unrelated codes), respondent sections are pu
 on ``(hhid, pn)``, one record per household is attached on ``hhid``, and the year is tagged with
 its wave.  Years are then stacked and exact duplicate rows removed.
 
-All years are built together rather than year by year: every selected file is parsed in one
-scan (see :func:`longpanel.sources.fixed_width.read_files`), each file gets a slot number
+All years are built together rather than year by year: the selected files are
+parsed by one scan per section (see :func:`longpanel.sources.fixed_width.read_files`), each file gets a slot number
 within its year, and the section joins run once on ``(year, hhid, pn)`` for all years.  The
 number of shuffles therefore depends on the largest number of sections in a year, not on the
 number of years or files.
