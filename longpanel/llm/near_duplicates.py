@@ -7,6 +7,11 @@ its smallest shingle under the tree's next hash function; nodes with many member
 by the next function, and nodes with few are compared exhaustively by sketch.  The candidates
 form clusters, and within those the full sets decide.
 
+A crowded node has a leader, its member with the smallest id.  Members close to the leader branch
+no further, so a large group of near copies leaves a tree early.  No link gets lost: one minus the
+similarity is a distance, so whatever is similar to such a member is still fairly near the leader,
+and all members fairly near the leader join its cluster.
+
 A cluster too large for one task is cut into blocks, and every pair of blocks is a task of its
 own, so no link is lost and no task grows with the data.
 """
@@ -35,6 +40,9 @@ NODE_MEMBERS = 100
 #: How far below the wanted similarity the estimate from a sketch may lie.
 SKETCH_MARGIN = 0.2
 
+#: How similar a member of a crowded node must be to the node's leader to branch no further.
+LEADER_LIKENESS = 0.7
+
 #: Shingles that one block of a cluster may hold.
 BLOCK_SHINGLES = 100_000
 
@@ -98,9 +106,10 @@ def sketched(documents: DataFrame, id_column: str, text_column: str, width: int)
     return source.mapInPandas(run, "id long, n_shingles long, digest binary, path binary, sketch binary")
 
 
-def _node(tree: int, depth: int):
-    """Names a tree's node at a depth by the smallest hashes on the way to it."""
-    return F.xxhash64(F.lit(tree), F.lit(depth), F.substring("path", 4 * DEPTH * tree + 1, 4 * depth))
+def _likeness(sketch: pd.Series, other: pd.Series) -> pd.Series:
+    """The similarity of two sets as their sketches tell it."""
+    one, two = (np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1) for column in (sketch, other))
+    return pd.Series((one == two).mean(axis=1))
 
 
 def similar_in_node(sketches: list[bytes], least: float) -> list[tuple[int, int]]:
@@ -123,8 +132,8 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
 
     ``classes`` is a stored table with the columns ``id``, ``path`` and ``sketch``.
     """
-    spark = classes.sparkSession
     least = similarity - SKETCH_MARGIN
+    likeness = F.pandas_udf(_likeness, "double")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,33 +144,36 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
             ]
             yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    links = spark.createDataFrame([], "a long, b long")
-    large = None
+    trees = F.array(
+        *[
+            F.struct(F.lit(tree).alias("tree"), F.substring("path", 4 * DEPTH * tree + 1, 4 * DEPTH).alias("path"))
+            for tree in range(TREES)
+        ]
+    )
+    members = classes.select("id", "sketch", F.explode(trees).alias("at")).select("id", "sketch", "at.*")
+    links = classes.sparkSession.createDataFrame([], "a long, b long")
     for depth in range(1, DEPTH + 1):
-        nodes = F.array(
-            *[
-                F.struct(_node(tree, depth - 1).alias("parent"), _node(tree, depth).alias("node"))
-                for tree in range(TREES)
-            ]
-        )
-        members = classes.select("id", "sketch", F.explode(nodes).alias("at")).select("id", "sketch", "at.*")
-        if large is not None:
-            members = members.join(large.select(F.col("node").alias("parent")), "parent", "left_semi")
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        below = stored(sizes.where(F.col("n") > NODE_MEMBERS), "nodes")
+        # A node is named by the smallest hashes on the way to it.
+        members = members.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 4 * depth)))
+        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("id", "sketch")).alias("leader"))
+        crowded = stored(sizes.where(F.col("n") > NODE_MEMBERS).select("node", "leader"), "nodes")
         small = (
-            members.join(below, "node", "left_anti")
+            members.join(crowded, "node", "left_anti")
             .groupBy("node")
             .agg(F.collect_list("id").alias("ids"), F.collect_list("sketch").alias("sketches"))
             .where(F.size("ids") > 1)
             .select("ids", "sketches")
         )
         links = links.union(small.mapInPandas(compare, "a long, b long"))
-        large = below
-        if large.isEmpty():
+        if crowded.isEmpty():
             return links
-    # Members that still share a node after the last branching go to one cluster unseen.
-    return links.union(members.join(large, "node").select(F.col("id").alias("a"), F.col("first").alias("b")))
+        led = members.join(crowded, "node").withColumn("likeness", likeness("sketch", "leader.sketch"))
+        led = stored(led.select("id", "sketch", "tree", "path", "likeness", F.col("leader.id").alias("first")), "led")
+        # Members that still share a node after the last branching go to one cluster unseen.
+        loose = LEADER_LIKENESS - (1 - similarity) - SKETCH_MARGIN if depth < DEPTH else 0
+        links = links.union(led.where(F.col("likeness") >= loose).select("id", "first"))
+        members = led.where(F.col("likeness") < LEADER_LIKENESS).drop("likeness", "first")
+    return links
 
 
 def linked_sets(sets: list[np.ndarray], blocks: np.ndarray, similarity_pct: int) -> list[tuple[int, int]]:
