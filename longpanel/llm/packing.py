@@ -37,6 +37,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+#: Words whose token ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 250_000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -59,8 +62,13 @@ def _word_ids(tokenizer_file: str) -> Memo:
         return word.isalpha() and (word.isascii() or word.lower().isalpha() and is_normalized("NFC", word))
 
     def ids(words: list[str], by: Tokenizer) -> dict[str, bytes]:
-        found = by.encode_batch_fast(words, add_special_tokens=False)
-        return {word: array("I", one.ids).tobytes() for word, one in zip(words, found, strict=True)}
+        found = {}
+        # The library's results take far more memory than the ids, so few are held at a time.
+        for start in range(0, len(words), 2000):
+            part = words[start : start + 2000]
+            for word, one in zip(part, by.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                found[word] = array("I", one.ids).tobytes()
+        return found
 
     def encode(words: list[str]) -> Iterator[bytes]:
         # A full stop or comma behind a letter is a token of its own.
@@ -72,7 +80,7 @@ def _word_ids(tokenizer_file: str) -> Memo:
             whole = found.get(stem) or memo.known.get(stem, b"")
             yield whole if word is stem else whole + found[word[-1]]
 
-    memo = Memo(encode)
+    memo = Memo(encode, limit=REMEMBERED_WORDS)
     return memo
 
 
