@@ -37,9 +37,6 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Words whose token ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
-
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -80,7 +77,7 @@ def _word_ids(tokenizer_file: str) -> Memo:
             whole = found.get(stem) or memo.known.get(stem, b"")
             yield whole if word is stem else whole + found[word[-1]]
 
-    memo = Memo(encode, limit=REMEMBERED_WORDS)
+    memo = Memo(encode)
     return memo
 
 
