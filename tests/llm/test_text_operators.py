@@ -195,6 +195,9 @@ def test_near_duplicates_match_brute_force(spark, odd_rows, no_rows, monkeypatch
     # Small blocks spread one cluster over many tasks.
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()} == want
+    # Crowded nodes branch again, and those close to a leader leave the tree.
+    monkeypatch.setattr(near_duplicates, "NODE_MEMBERS", 5)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()} == want
     assert near_duplicates.near_duplicates(odd_rows).where("kept").count() == len(ODD)
     assert near_duplicates.near_duplicates(no_rows).count() == 0
 
