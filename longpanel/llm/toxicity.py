@@ -1,14 +1,14 @@
 """Scores the toxicity of texts by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.  A window of
-text that the toxic dictionary compresses much better than the ordinary one, and nearly to the
+There are two zstandard dictionaries, one of toxic and one of ordinary text.  A window of text that the toxic dictionary compresses much better than the ordinary one, and nearly to the
 length of a single reference, speaks for toxicity.
 
-* A window is a word with its edges, so each distinct window is compressed once per worker.
+* A window is a word with its edges, or two or three words in a row.  Each distinct window is
+  compressed once per worker, and only if the toxic dictionary was taught all of its words.
 * Each letter is written as four mixed bytes.  A single word is too short to compress
   otherwise, and this makes the length count the letters that a dictionary doesn't explain.
-* What toxic and ordinary texts share says nothing, so the toxic dictionary is trained on the
-  words that recur in toxic texts and are absent from ordinary ones.
+* What toxic and ordinary texts share equally says nothing, so the toxic dictionary holds the
+  windows of toxic texts with the most evidence that toxic texts hold them more often.
 
 The thresholds are calibrated on labelled documents that the dictionaries have not seen.
 """
@@ -16,10 +16,11 @@ The thresholds are calibrated on labelled documents that the dictionaries have n
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Container, Iterable
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, compress
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,15 @@ DICTIONARY_BYTES = {"toxic": 8192, "ordinary": 131_072}
 GAINS = np.array([4, 7, 10, 13, 16])
 LENGTHS = np.array([13, 15, 18, 21])
 
+#: Words in the longest window.
+LONGEST = 3
+
+#: Evidence for each of its words, in nats, from which a window is taught to the toxic dictionary.
+EVIDENCE = 8.0
+
+#: Letters in the beginnings of words that are taught like words.
+STEMS = range(4, 9)
+
 _SEPARATORS = {code: " " for code in range(128) if not chr(code).isalpha()}
 
 
@@ -47,8 +57,18 @@ def windows(text: str) -> list[str]:
     return text.lower().translate(_SEPARATORS).split()
 
 
+def phrases(words: list[str], length: int, parts: Container[str]) -> list[str]:
+    """The runs of ``length`` words that are all among ``parts``."""
+    known = [word in parts for word in words]
+    return [
+        " ".join(words[at : at + length])
+        for at in compress(range(len(words) - length + 1), map(all, zip(*(known[i:] for i in range(length)))))
+    ]
+
+
 def _spread(word: str) -> bytes:
-    codes = np.frombuffer(f" {word} ".encode("utf-32-le", "surrogatepass"), "<u4")
+    edged = f" {word[:-1]}" if word.endswith("-") else f" {word} "
+    codes = np.frombuffer(edged.encode("utf-32-le", "surrogatepass"), "<u4")
     return (codes * np.uint32(2654435761)).tobytes()
 
 
@@ -58,6 +78,8 @@ class Scorer:
 
     toxic: bytes
     ordinary: bytes
+    #: The words of the longer windows that the toxic dictionary was taught.
+    parts: frozenset[str] = frozenset()
     weights: tuple[float, ...] = ()
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -68,7 +90,7 @@ class Scorer:
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: 1, its share and its logarithmic number of windows in each cell."""
-        words = [windows(text) for text in texts]
+        words = [self._windows(text) for text in texts]
         cells = _cells(self.toxic, self.ordinary).learn(chain.from_iterable(words))
         size = (len(GAINS) + 1) * (len(LENGTHS) + 1)
         counts = np.zeros((len(texts), size))
@@ -80,6 +102,13 @@ class Scorer:
         return np.hstack([np.ones((len(texts), 1)), np.log1p(told), 30 * told / total])
 
 
+    def _windows(self, text: str) -> list[str]:
+        words = windows(text)
+        if not self.parts:
+            return words
+        return words + [phrase for length in range(2, LONGEST + 1) for phrase in phrases(words, length, self.parts)]
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
@@ -110,11 +139,11 @@ def _cells(toxic: bytes, ordinary: bytes) -> Memo:
     return Memo(cells)
 
 
-def _trained(words: Counter, size: int) -> bytes:
-    """A dictionary trained on words, each given as often as it was counted."""
+def _trained(words: list[str], size: int) -> bytes:
+    """A dictionary trained on words."""
     import zstandard
 
-    samples = [_spread(word) for word, count in sorted(words.items()) for _ in range(count)]
+    samples = list(map(_spread, words))
     # Training needs a good many samples; repeating all of them changes no frequency.
     samples *= -(-2000 // len(samples))
     # It also sets the last samples aside for tests, so their order must not follow the alphabet.
@@ -122,20 +151,78 @@ def _trained(words: Counter, size: int) -> bytes:
     return zstandard.train_dictionary(size, samples).as_bytes()
 
 
+def _listed(evidence: dict[str, float], size: int) -> tuple[list[str], bytes]:
+    """The windows with the most evidence that fit a dictionary, and the dictionary."""
+    ranked = sorted(evidence, key=lambda window: (-evidence[window], window))
+    spread = list(map(_spread, ranked))
+    fitting = sum(end <= size for end in accumulate(map(len, spread)))
+    return ranked[:fitting], b"".join(reversed(spread[:fitting]))
+
+
+def telling_windows(toxic: list[str], ordinary: list[str]) -> tuple[dict[str, float], set[str]]:
+    """The windows that toxic texts hold more often, with their evidence, and all ordinary words.
+
+    The evidence is the logarithm of how much likelier the numbers of texts with the window are
+    if both classes have their own rate than if they share one.  Beginnings of words count too,
+    written with a hyphen, if they tell more than each word that they begin.  A longer window
+    counts only if it tells more than each window inside it.
+    """
+    words = [[windows(text) for text in texts] for texts in (toxic, ordinary)]
+    in_ordinary = set(chain.from_iterable(words[1]))
+
+    def told(found: list[Iterable[set[str]]]) -> dict[str, float]:
+        in_toxic = Counter(chain.from_iterable(found[0]))
+        held = {window: count for window, count in in_toxic.items() if count > 1}
+        shared = Counter(window for text in found[1] for window in held.keys() & text)
+        return {w: _evidence(count, len(toxic), shared[w], len(ordinary)) for w, count in held.items()}
+
+    single = told([map(set, texts) for texts in words])
+    stems = told([({f"{w[:n]}-" for w in set(text) for n in STEMS if n < len(w)} for text in texts) for texts in words])
+    best: dict[str, float] = {}
+    for word, evidence in single.items():
+        for n in STEMS:
+            best[f"{word[:n]}-"] = max(best.get(f"{word[:n]}-", 0), evidence)
+    for stem in sorted(stems, key=lambda stem: (-len(stem), stem)):
+        if stems[stem] <= best.get(stem, 0):
+            stems[stem] = 0
+        shorter = f"{stem[:-2]}-"
+        best[shorter] = max(best.get(shorter, 0), best.get(stem, 0), stems[stem])
+    telling = {w: evidence for w, evidence in (single | stems).items() if evidence >= EVIDENCE}
+    inner = single
+    for length in range(2, LONGEST + 1):
+        longer = told([(set(phrases(text, length, single)) for text in texts) for texts in words])
+        for window, evidence in longer.items():
+            parts = window.split()
+            inside = parts if length == 2 else [*parts, *(" ".join(parts[i : i + length - 1]) for i in (0, 1))]
+            if evidence >= EVIDENCE * length and all(evidence > inner.get(part, 0) for part in inside):
+                telling[window] = evidence
+        inner = inner | longer
+    return telling, in_ordinary
+
+
+def _evidence(toxic: int, of_toxic: int, ordinary: int, of_ordinary: int) -> float:
+    """Evidence for a higher rate in toxic texts, 0 if the rate isn't higher."""
+    if toxic * of_ordinary <= ordinary * of_toxic:
+        return 0.0
+    shared = (toxic + ordinary) / (of_toxic + of_ordinary)
+    told = toxic * log(toxic / of_toxic / shared)
+    return told + (ordinary * log(ordinary / of_ordinary / shared) if ordinary else 0.0)
+
+
 def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
     """Learns from texts of both classes; without texts of one of them all scores are 0.
 
     Every other text trains the dictionaries, and the rest calibrates the score.
     """
-    in_ordinary = Counter(chain.from_iterable(set(windows(text)) for text in ordinary[::2]))
-    in_toxic = Counter(chain.from_iterable(set(windows(text)) for text in toxic[::2]))
-    least = 5 if len(toxic) >= 500 else 2
-    telling = Counter({w: n for w, n in in_toxic.items() if n >= least and w not in in_ordinary})
-    if not telling or not in_ordinary:
+    evidence, in_ordinary = telling_windows(toxic[::2], ordinary[::2])
+    telling, content = _listed(evidence, DICTIONARY_BYTES["toxic"])
+    others = sorted(in_ordinary.difference(telling))
+    if not telling or not others:
         return Scorer(b"", b"")
-    seen_once = Counter(dict.fromkeys(sorted(in_ordinary)[:: max(1, len(in_ordinary) // 200_000)], 1))
     scorer = Scorer(
-        _trained(telling, DICTIONARY_BYTES["toxic"]), _trained(seen_once, DICTIONARY_BYTES["ordinary"])
+        content,
+        _trained(others[:: max(1, len(others) // 200_000)], DICTIONARY_BYTES["ordinary"]),
+        frozenset(chain.from_iterable(window.split() for window in telling if " " in window)),
     )
     held = toxic[1::2] + ordinary[1::2]
     truth = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]
@@ -147,7 +234,7 @@ def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
         slope = table.T @ (likely - truth) + penalty * weights
         curve = (table * (likely * (1 - likely) + 1e-6)[:, None]).T @ table + np.diag(penalty)
         weights -= np.linalg.solve(curve, slope)
-    return Scorer(scorer.toxic, scorer.ordinary, tuple(weights.tolist()))
+    return replace(scorer, weights=tuple(weights.tolist()))
 
 
 def learn_scorer(

@@ -234,6 +234,26 @@ def test_toxic_texts_are_told_from_ordinary_ones():
     assert toxicity.train_scorer([], ordinary).score(["x"])[0] == 0
 
 
+def test_toxic_words_that_ordinary_texts_hold_too_and_toxic_phrases():
+    rng = random.Random(9)
+    everyday = ["the", "of", "and", "to", "in", "is", "was", "for", "on", "that", "with", "as", "at", "by", "from"]
+    syllables = ["an", "er", "tion", "th", "re", "on", "st", "in"]
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(2, 4)))
+    text = lambda *more: " ".join([*(rng.choice([word(), rng.choice(everyday)]) for _ in range(40)), *more])
+    # Made-up insults stand in for toxic words; a few ordinary texts quote them.
+    insults = ["glompfik", "zubbelwark", "quexdrab"]
+    ordinary = [text(*([rng.choice(insults)] if i % 50 < 2 else [])) for i in range(1000)]
+    scorer = toxicity.train_scorer([text(rng.choice(insults)) for _ in range(300)], ordinary)
+    assert (scorer.score([text(rng.choice(insults)) for _ in range(100)]) >= 0.5).mean() > 0.9
+    assert (scorer.score([text() for _ in range(100)]) >= 0.5).mean() < 0.1
+    phrase = ["go", "back", "home"]
+    ordinary = [text(*rng.sample([*phrase, "now", "then"], 5)[:3]) for _ in range(1000)]
+    ordinary = [each for each in ordinary if "go back home" not in each]
+    scorer = toxicity.train_scorer([text(*phrase) for _ in range(300)], ordinary)
+    assert (scorer.score([text(*phrase) for _ in range(100)]) >= 0.5).mean() > 0.9
+    assert (scorer.score([text("home", "go", "back") for _ in range(100)]) >= 0.5).mean() < 0.1
+
+
 def test_quality_counts_match_brute_force(spark, odd_rows, no_rows):
     rng = random.Random(7)
     texts = ["".join(rng.choices(["a ", "b ", "c\n", "\n", "#", "\u00e9 ", "|\t"], k=rng.randrange(80))) for _ in range(300)]
