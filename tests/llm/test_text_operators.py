@@ -254,6 +254,16 @@ def test_toxic_words_that_ordinary_texts_hold_too_and_toxic_phrases():
     assert (scorer.score([text("home", "go", "back") for _ in range(100)]) >= 0.5).mean() < 0.1
 
 
+@pytest.mark.parametrize("number", [480, 520])
+def test_rare_toxic_words_are_learned_from_few_and_many_texts(number):
+    rng = random.Random(10)
+    text = lambda *more: " ".join([*rng.choices(["the", "of", "and", "to", "in", "is", "was", "for"], k=12), *more])
+    # Made-up insults stand in for toxic words; each is in eight texts.
+    insults = ["".join(rng.choices("bcdfgklmpvxz", k=7)) for _ in range(number // 8)]
+    scorer = toxicity.train_scorer([text(insults[i // 8]) for i in range(number)], [text() for _ in range(5000)])
+    assert (scorer.score([text(insult) for insult in insults]) >= 0.5).mean() > 0.9
+
+
 def test_quality_counts_match_brute_force(spark, odd_rows, no_rows):
     rng = random.Random(7)
     texts = ["".join(rng.choices(["a ", "b ", "c\n", "\n", "#", "\u00e9 ", "|\t"], k=rng.randrange(80))) for _ in range(300)]
