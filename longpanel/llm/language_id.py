@@ -128,6 +128,26 @@ def predicted(text: Column, profiles: Profiles) -> Column:
     return run(text)
 
 
+def least_score(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> float:
+    """The score that texts in a learned language exceed, judged on texts held out of the learning.
+
+    It lies below the median three times as far as the lowest twentieth of the scores begins,
+    so a few wrong labels don't move it.  Without held-out texts it is 0.
+    """
+    labelled = documents.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
+    labelled = labelled.where("lang is not null and text is not null")
+    held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 1
+    profiles = learn_profiles(labelled.where(~held_out))
+    held = labelled.where(held_out & F.col("lang").isin(profiles.languages))
+    share = min(1.0, DOCUMENTS_PER_LANGUAGE / max(1, held.count()))
+    rows = held.sample(share, seed=5).select(predicted(F.col("text"), profiles).alias("found")).collect()
+    scores = [row.found.score for row in rows if row.found.lang_pred != UNKNOWN]
+    if not scores:
+        return 0.0
+    low, middle = np.quantile(scores, [0.05, 0.5])
+    return max(0.0, float(middle - 3 * (middle - low)))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document; a third of the documents is held out of the learning."""
     documents = read_table(spark, sf_dir, "documents")

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from longpanel.llm import (
     bpe_codec,
     language_id,
@@ -132,6 +133,17 @@ def test_languages_of_held_out_texts(spark, odd_rows, no_rows):
     assert unlearned.judge("with that") == ("und", 0.0)
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    rng = random.Random(8)
+    words = {"en": ["the", "house", "and", "with", "water", "this"], "de": ["der", "und", "nicht", "wasser", "ein", "haus"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    # Made-up texts in scripts that no label teaches.
+    rows += [(200, "\u044d\u0442\u043e \u0440\u0443\u0441\u0441\u043a\u0438\u0439 \u0442\u0435\u043a\u0441\u0442", None), (201, "\u4eca\u5929\u5929\u6c14", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == set(range(120))
+
+
 def test_url_rules_by_precedence(spark):
     rules = spark.createDataFrame(url_filter.PAGE_RULES, "action string, host string, path string")
     cases = {
