@@ -22,15 +22,17 @@ def nulls_last_key(col: Column) -> list[Column]:
     return [num.isNull(), num]
 
 
-def pick_column(order_by=CODE_ORDER, payload=(), tie_breaker: str = "line_no"):
+def pick_column(order_by=CODE_ORDER, payload=(), tie_breaker: str = "line_no", where: Column | None = None):
     """Aggregate expression picking the payload of the first row by ``order_by`` (ascending
-    as numbers, nulls last) then ``tie_breaker``; read fields with ``result["_v"][name]``."""
+    as numbers, nulls last) then ``tie_breaker``, among the rows for which ``where`` holds; read
+    fields with ``result["_v"][name]``."""
     sort_parts = []
     for c in order_by:
         sort_parts += nulls_last_key(F.col(c).cast("string"))
     sort_parts.append(F.col(tie_breaker))
     fields = [p.alias(f"_k{i}") for i, p in enumerate(sort_parts)]
-    return F.min(F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("_v")))
+    row = F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("_v"))
+    return F.min(row if where is None else F.when(where, row))
 
 
 def pick_household_record(

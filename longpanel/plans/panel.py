@@ -5,18 +5,14 @@ files in years whose variables have unrelated codes), respondent sections are pu
 on ``(hhid, pn)``, one record per household is attached on ``hhid``, and the year is tagged with
 its wave.  Years are then stacked and exact duplicate rows removed.
 
-All years are built together rather than year by year: the selected files are
-parsed by one scan per section (see :func:`longpanel.sources.fixed_width.read_files`), each file gets a slot number
-within its year, and the section joins run once on ``(year, hhid, pn)`` for all years.  The
-number of shuffles therefore depends on the largest number of sections in a year, not on the
-number of years or files.
+All years are built together rather than year by year: one scan parses the selected files, one
+grouping puts each person's records side by side, and another attaches the households.  The number
+of shuffles depends neither on the years nor on the files.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longpanel.config import (
@@ -35,8 +31,8 @@ from longpanel.config import (
 )
 from longpanel.functions.keys import person_key
 from longpanel.functions.waves import align_wave, wave_from_year
-from longpanel.operators.combine import salt_null_key, unsalt_key
-from longpanel.operators.households import pick_household_record
+from longpanel.operators.combine import NULL_KEY_PREFIX, unsalt_key
+from longpanel.operators.households import pick_column
 from longpanel.sources import tables as tb
 from longpanel.sources.fixed_width import (
     HOUSEHOLD,
@@ -50,24 +46,62 @@ from longpanel.sources.fixed_width import (
 PANEL_COLUMNS = ["hhid", "pn", *dict.fromkeys(CORE_REQUEST.values()), "wave", "hhidpn"]
 
 
-def _ordered_aliases(study: Study, years, request: dict, legacy: dict | None) -> list[str]:
-    out: dict[str, None] = {}
-    for y in years:
-        for alias in study.request_for_year(y, request, legacy).values():
-            out.setdefault(alias, None)
-    return list(out)
+def in_file_order(specs: list[FileSpec], aliases) -> list[tuple[str, int, str]]:
+    """(role, slot, alias) of every file place that supplies one of ``aliases``: by file name
+    within a year, then by the order of ``aliases``."""
+    held = {(s.slot, aliases.index(a), s.role) for s in specs for a in s.fields if a in aliases}
+    return [(role, slot, aliases[k]) for slot, k, role in sorted(held)]
+
+
+def merge_records(records: DataFrame, specs: list[FileSpec], order_by=CODE_ORDER, distinct: bool = True) -> DataFrame:
+    """Puts the records of each person side by side and attaches their household's record.
+
+    ``records`` are all files of ``specs`` read together (see
+    :func:`longpanel.sources.fixed_width.read_files`).  Returns ``year, hhid, pn`` and a struct
+    for each place of a file, ``R0``, ``H1`` ..., with the fields that such files supply.
+
+    One grouping by person holds an array of records for each respondent file, so a person with k
+    records in one file and m in another gets k x m rows.  One record is chosen for each household
+    file in the same grouping and copied to the members within the household.  Households without
+    a member keep a row with a null person.  Blank ids never match, and each such record gets a
+    group of its own, so that they spread over all tasks.
+    """
+    places = sorted({(s.slot, s.role) for s in specs})
 
+    def fields(role, slot):
+        found = dict.fromkeys(a for s in specs if (s.role, s.slot) == (role, slot) for a in s.fields)
+        return [a for a in records.columns if a in found]
 
-def _slot_frames(specs: list[FileSpec], role: str, aliases: list[str]):
-    """One frame per slot with the slot's columns renamed ``alias@slot``."""
-    frames, sources = [], {}
-    n = 1 + max((s.slot for s in specs if s.role == role), default=-1)
-    for k in range(n):
-        present = [a for a in aliases if any(s.role == role and s.slot == k and a in s.fields for s in specs)]
-        for a in present:
-            sources.setdefault(a, []).append(f"{a}@{k}")
-        frames.append((k, present))
-    return frames, sources
+    own = F.concat(F.lit(NULL_KEY_PREFIX), "path", F.lit(":"), "line_no")
+    person = F.col("role") == RESPONDENT
+    keyed = records.where(person | F.col("hhid").isNotNull()).withColumns(
+        {"hhid": F.coalesce("hhid", own), "pn": F.when(person, F.coalesce("pn", own))}
+    )
+    collect = F.collect_set if distinct else F.collect_list
+    chosen = []
+    for slot, role in places:
+        here = (F.col("role") == role) & (F.col("slot") == slot)
+        names = fields(role, slot)
+        if role == RESPONDENT:
+            record = F.struct(F.lit(True).alias("_here"), *names)
+            chosen.append(collect(F.when(here, record)).alias(f"{role}{slot}"))
+        else:
+            chosen.append(pick_column(order_by, names, where=here).alias(f"{role}{slot}"))
+    found = keyed.groupBy("year", "hhid", "pn").agg(*chosen)
+
+    households = [f"{role}{slot}" for slot, role in places if role == HOUSEHOLD]
+    if households:
+        household = Window.partitionBy("year", "hhid")
+        found = found.withColumns(
+            {
+                "_member": F.max(F.col("pn").isNotNull()).over(household),
+                **{name: F.max(f"{name}._v").over(household) for name in households},
+            }
+        ).where(F.col("pn").isNotNull() | ~F.col("_member"))
+    for slot, role in places:
+        if role == RESPONDENT:
+            found = found.withColumn(f"{role}{slot}", F.explode_outer(f"{role}{slot}"))
+    return unsalt_key(unsalt_key(found, "hhid"), "pn").drop("_member")
 
 
 def read_waves(
@@ -81,120 +115,45 @@ def read_waves(
     distinct: bool = True,
     households: bool = True,
     stems=None,
-    extra_household_codes=(),
     prune: bool = True,
     clean_codes: bool = False,
 ) -> DataFrame:
     """Wave frames of ``years`` stacked into one frame.
 
-    Returns ``year, hhid, pn``, the request's columns (in request order) and ``wave``.  With
-    ``distinct``, exact duplicate records are dropped within each file before joining and
-    exact duplicate rows after, which leaves the same rows as de-duplicating the joined
-    result but keeps repeated records from multiplying in the joins.  With ``clean_codes``,
-    don't-know and refused codes become null in the end; until then they are NaN, so that no
-    other file's value takes their place.
+    Returns ``year, hhid, pn``, the columns of both requests (null in years that lack them) and
+    ``wave``.  With ``distinct``, exact duplicate records are dropped within each file before they
+    are merged and exact duplicate rows after, which leaves the same rows as de-duplicating the
+    merged result but keeps repeated records from multiplying.  With ``clean_codes``, don't-know
+    and refused codes become null in the end; until then they are NaN, so that no other file's
+    value takes their place.
     """
     years = [int(y) for y in years]
-    layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
-    file_listing = tb.read_table(spark, base_dir, tb.FILE_LISTING)
-    data_lines = tb.read_table(spark, base_dir, tb.DATA_LINES)
-    specs = plan_files(spark, layout_files, file_listing, study, years, request, legacy,
-                       stems=stems, prune=prune)
+    specs = plan_files(
+        spark,
+        tb.read_table(spark, base_dir, tb.LAYOUT_FILES),
+        tb.read_table(spark, base_dir, tb.FILE_LISTING),
+        study, years, request, legacy, stems=stems, prune=prune,
+    )
     if not households:
         specs = [s for s in specs if s.role == RESPONDENT]
     types = output_types(specs)
-    out_aliases = _ordered_aliases(study, years, request, legacy)
-    for code in extra_household_codes:
-        if code not in out_aliases:
-            out_aliases.append(code)
-    read_aliases = list(dict.fromkeys([*out_aliases, *types]))
-    read_aliases = [a for a in read_aliases if a in types]
-
-    def parsed(role, slot=None, aliases=None):
-        chosen = [s for s in specs if s.role == role and (slot is None or s.slot == slot)]
-        return read_files(spark, data_lines, chosen, aliases, types, mark_unanswered=clean_codes)
-
-    # Respondent sections side by side on (year, hhid, pn).  Each slot reads only its files.
-    resp_aliases = [a for a in read_aliases if any(s.role == RESPONDENT and a in s.fields for s in specs)]
-    slots, resp_sources = _slot_frames(specs, RESPONDENT, resp_aliases)
-    frames = []
-    for k, present in slots:
-        f = parsed(RESPONDENT, k, present).select(
-            "year", "hhid", "pn", *[F.col(a).alias(f"{a}@{k}") for a in present]
-        )
-        f = f.distinct() if distinct else f
-        # Rows with a blank household or person id never match; spread them over all tasks.
-        frames.append(salt_null_key(salt_null_key(f, "hhid", str(k)), "pn", str(k)))
-    if not frames:
-        # Only household files were selected: households come through with no person.
-        frames = [spark.createDataFrame([], "year int, hhid string, pn string")]
-    persons = reduce(lambda a, b: a.join(b, ["year", "hhid", "pn"], "full"), frames)
-    # Blank household ids stay spread until the households are joined, too.
-    persons = unsalt_key(persons, "pn").select(
-        "year", "hhid", "pn",
-        *[F.coalesce(*[F.col(c) for c in cols]).alias(a) if len(cols) > 1 else F.col(cols[0]).alias(a)
-          for a, cols in resp_sources.items()],
+    records = read_files(
+        spark, tb.read_table(spark, base_dir, tb.DATA_LINES), specs, None, types, mark_unanswered=clean_codes
     )
-
-    # One record per household and file, then the household files of a year merged on hhid.
-    hh_specs = [s for s in specs if s.role == HOUSEHOLD]
-    hh_aliases = [a for a in read_aliases if any(a in s.fields for s in hh_specs)]
-    frame = persons
-    hh_sources = {}
-    if hh_specs:
-        hh = parsed(HOUSEHOLD, None, hh_aliases).where(F.col("hhid").isNotNull())
-        hslots, hh_sources = _slot_frames(specs, HOUSEHOLD, hh_aliases)
-        if len(hslots) == 1:
-            # One household file per year: choosing per (year, hhid) leaves the result
-            # partitioned on the key of the join with persons.
-            picked = pick_household_record(hh, keys=("year", "hhid"), order_by=order_by, payload=hh_aliases)
-            merged = picked.select("year", "hhid", *[F.col(a).alias(f"{a}@0") for a in hslots[0][1]])
-        else:
-            picked = pick_household_record(
-                hh, keys=("year", "slot", "hhid"), order_by=order_by, payload=hh_aliases
-            )
-            merged = picked.groupBy("year", "hhid").agg(
-                *[
-                    F.max(F.when(F.col("slot") == k, F.struct(*[F.col(a) for a in present]))).alias(f"_h{k}")
-                    for k, present in hslots
-                ]
-            )
-            merged = merged.select(
-                "year", "hhid",
-                *[F.col(f"_h{k}")[a].alias(f"{a}@{k}") for k, present in hslots for a in present],
-            )
-        merged = merged.select(
-            "year", "hhid",
-            *[F.coalesce(*[F.col(c) for c in cols]).alias(f"{a}#h") if len(cols) > 1 else F.col(cols[0]).alias(f"{a}#h")
-              for a, cols in hh_sources.items()],
-        )
-        frame = persons.join(merged, ["year", "hhid"], "full")
-
-    frame = unsalt_key(frame, "hhid")
+    merged = merge_records(records, specs, order_by, distinct)
     wave = wave_from_year(F.col("year"))
     if study.kind == "supplement":
         wave = align_wave(wave)
-    cols = []
-    for a in out_aliases:
-        parts = []
-        if a in resp_sources:
-            parts.append(F.col(a))
-        if a in hh_sources:
-            parts.append(F.col(f"{a}#h"))
-        typ = types.get(a, "string" if a in TIEBREAKERS else "double")
-        if not parts:
-            value = F.lit(None).cast(typ)
-        elif len(parts) == 1:
-            value = parts[0]
-        else:
-            value = F.coalesce(*parts)
-        if clean_codes and typ == "double":
+    columns = []
+    for name in dict.fromkeys([*request.values(), *(legacy or {}).values()]):
+        kind = types.get(name, "string" if name in TIEBREAKERS else "double")
+        parts = [F.col(f"{role}{slot}.{name}") for role, slot, _ in in_file_order(specs, [name])]
+        value = F.coalesce(*parts) if parts else F.lit(None).cast(kind)
+        if clean_codes and kind == "double":
             value = F.when(~F.isnan(value), value)
-        cols.append(value.cast(typ).alias(a))
-    out = frame.select(F.col("year").cast("int").alias("year"), "hhid", "pn", *cols, wave.alias("wave"))
-    if distinct:
-        out = out.distinct()
-    return out
+        columns.append(value.alias(name))
+    out = merged.select(F.col("year").cast("int").alias("year"), "hhid", "pn", *columns, wave.alias("wave"))
+    return out.distinct() if distinct else out
 
 
 def _with_person_key(df: DataFrame) -> DataFrame:

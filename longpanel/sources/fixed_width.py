@@ -7,7 +7,7 @@ when the text is not a decimal number; text fields turn the usual NA tokens into
 * :func:`parse_fields` reads one file with a fixed list of fields, as literal positions.
 * :func:`read_files` reads many files at once, each with its own layout.  The positions of
   every file travel in a small broadcast table keyed by path, so all selected files are parsed
-  by a scan of the record lines per section and a join with their positions, whatever the number of files.
+  by one scan of the record lines and a join with their positions, whatever the number of files.
 
 :func:`plan_files` builds that small table: it runs the file and layout catalogs as Spark
 jobs and brings only the requested fields of the selected files to the driver.
@@ -175,7 +175,7 @@ def plan_files(
     declares (matched ignoring case).  From 2002 the household tiebreakers are read from
     household files even when not requested.  Files are given a role: respondent when the
     layout has ``PN``; household when it has every code of ``skip_households_without``;
-    otherwise the file is skipped with a warning.
+    otherwise the file is skipped with a warning.  Its slot is its place among the year's files.
 
     Raises ``ValueError`` naming the year when a year has no selected file, and naming the
     year and sections when a selected layout has no data file (an incomplete download).
@@ -189,15 +189,15 @@ def plan_files(
     xwalk = crosswalk_rows(study, years, request, legacy)
     for year in years:
         if study.kind == "core" and year >= 2002:
-            have = {code for (y, code, _, _, _) in xwalk if y == year}
+            have = {alias for (y, _, _, alias, _) in xwalk if y == year}
             base = len(xwalk)
             for k, code in enumerate(household_codes):
                 if code not in have:
                     xwalk.append((year, code, study.physical_name(year, code), code, base + k))
-    # physical name -> (alias, request order), per year
-    wanted: dict[int, dict[str, tuple[str, int]]] = {}
+    # physical name -> the columns that it fills, with their request order, per year
+    wanted: dict[int, dict[str, dict[str, int]]] = {}
     for year, _code, physical, alias, order in xwalk:
-        wanted.setdefault(year, {}).setdefault(physical.upper(), (alias, order))
+        wanted.setdefault(year, {}).setdefault(physical.upper(), {}).setdefault(alias, order)
     names = sorted({"HHID", "PN", *[n for w in wanted.values() for n in w]})
 
     # Two small, independent reads of metadata run side by side: the selected files, and the
@@ -229,8 +229,7 @@ def plan_files(
                 spec.hhid = spec.hhid or Field("hhid", f["kind"], f["start_pos"], f["end_pos"], "HHID")
             elif f["name"] == "PN":
                 spec.pn = spec.pn or Field("pn", f["kind"], f["start_pos"], f["end_pos"], "PN")
-            elif f["name"] in wanted.get(r["year"], {}):
-                alias, order = wanted[r["year"]][f["name"]]
+            for alias, order in wanted.get(r["year"], {}).get(f["name"], {}).items():
                 matches.append((order, Field(alias, f["kind"], f["start_pos"], f["end_pos"], f["name"])))
         for _, fld in sorted(matches, key=lambda m: m[0]):
             spec.requested.append(fld)
@@ -249,16 +248,14 @@ def plan_files(
                 f"survey year {year}: selected layouts have no data file (sections {secs}); "
                 "the download looks incomplete"
             )
-        slot = hslot = 0
+        slot = 0
         for s in year_specs:
             if s.data_path is None or s.hhid is None:
                 continue
             if s.pn is not None:
-                s.role, s.slot = RESPONDENT, slot
-                slot += 1
+                s.role = RESPONDENT
             elif s.has_all(skip_households_without):
-                s.role, s.slot = HOUSEHOLD, hslot
-                hslot += 1
+                s.role = HOUSEHOLD
             else:
                 warnings.warn(
                     f"survey year {year}: household file {s.stem} has no "
@@ -266,6 +263,8 @@ def plan_files(
                     stacklevel=2,
                 )
                 continue
+            s.slot = slot
+            slot += 1
             out.append(s)
     return out
 
@@ -316,7 +315,11 @@ def _spec_frame(spark: SparkSession, specs: list[FileSpec], aliases: list[str])
             f = s.fields.get(a)
             row += [f.start, f.length, f.kind] if f else [None, None, None]
         rows.append(tuple(row))
-    return literal_frame(spark, rows, T.StructType(cols))
+    frame = literal_frame(spark, rows, T.StructType(cols))
+    # All fields of a file in one array, to ask whether a record holds anything at all.
+    names = ["hhid", "pn", *[f"f{i}" for i, _ in enumerate(aliases)]]
+    spans = F.array(*[F.struct(F.col(f"{n}__s").alias("start"), F.col(f"{n}__l").alias("length")) for n in names])
+    return frame.withColumn("spans", F.filter(spans, lambda span: span["start"].isNotNull()))
 
 
 def read_files(
@@ -349,22 +352,23 @@ def read_files(
     line = F.col("_record")
     ids = [field_text(line, F.col(f"{name}__s"), F.col(f"{name}__l")) for name in ("hhid", "pn")]
     hhid, pn = map(parse_text, ids)
-    values, texts = [], ids
+    values = []
     for i, a in enumerate(aliases):
         text = field_text(line, F.col(f"f{i}__s"), F.col(f"f{i}__l"))
         kind = F.col(f"f{i}__k")
         if types.get(a, "double") == "string":
-            v = tiebreak_text(text, kind, 3)
+            # Respondent numbers have three digits; other numbers stay as short as they are.
+            v = tiebreak_text(text, kind, 3 if a in TIEBREAKERS else 1)
         else:
             # A double column only comes from files that declare the field numeric.
             v = parse_number(text)
             if mark_unanswered:
                 v = F.when(fills_field_with_code(v, F.col(f"f{i}__l")), F.lit(float("nan"))).otherwise(v)
         values.append(v.alias(a))
-        texts.append(text)
     extra = [F.regexp_replace("line", r"\r\z", "").alias("line")] if keep_line else []
     if drop_blank:
-        joined = joined.where(any_present(texts))
+        filled = F.exists("spans", lambda span: field_text(line, span["start"], span["length"]).isNotNull())
+        joined = joined.where(ids[0].isNotNull() | filled)
     return joined.select(
         "path", "study", "year", "stem", "role", "slot", "line_no",
         hhid.alias("hhid"), pn.alias("pn"), *values, *extra,
