@@ -1,18 +1,21 @@
-"""Writing panels: CSV export, a wave-partitioned panel table, and merging a new release.
+"""Writing panels: CSV export, a panel table by wave, merging a new wave, and numbered releases.
 
-Every write replaces what its target held (whole table or the affected wave partitions), so
-running a job again, also after it was stopped halfway, leaves the rows of one complete run.
+Every write replaces what its target held (the whole table or the affected parts), so running a
+job again, also after it was stopped halfway, leaves the rows of one complete run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longpanel.config import CORE, CORE_REQUEST, LEGACY_REQUEST
+from longpanel.config import CORE_YEARS
 from longpanel.plans.assemble import core_and_wide_core
-from longpanel.plans.panel import PANEL_COLUMNS, core_panel, read_waves
+from longpanel.plans.panel import core_panel
 from longpanel.sources.csv_sink import read_csv_text, write_csv
+from longpanel.sources.published import publish, published_parts, read_published
 from longpanel.sources.storage import run_dir, table_dir
 
 
@@ -34,50 +37,48 @@ def export_core_panel_csv(spark: SparkSession, base_dir: str, path: str | None =
     return text.select(*[F.col(f.name).cast(f.dataType) for f in panel.schema.fields])
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "wave") -> None:
-    """Writes ``df`` as a parquet table with one folder per value of ``by`` (and one for
-    null), replacing the whole table."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
-
-
-def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Reads a table written by :func:`write_partitioned` with the columns and types of
-    ``like``, in its column order."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-
-
-def write_panel_by_wave(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Persists the core panel partitioned by wave and returns the table read back."""
+def write_panel_by_wave(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Publishes the core panel with one part for each wave and returns the table read back.  A
+    rerun replaces the whole table."""
     panel = core_panel(spark, base_dir)
-    path = path or run_dir(spark, "core_panel_by_wave")
-    write_partitioned(panel, path)
-    return read_partitioned(spark, path, panel)
-
-
-def merge_release(df: DataFrame, path: str, by: str = "wave") -> None:
-    """Replaces the partitions of ``by`` values present in ``df`` and keeps the others:
-    merging the same release twice leaves the table unchanged."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
-
-
-def release_rows(spark: SparkSession, base_dir: str, years) -> DataFrame:
-    """Core panel rows of the given survey years, built as the full panel builds them."""
-    df = read_waves(spark, base_dir, CORE, years, CORE_REQUEST, LEGACY_REQUEST)
-    return df.withColumn("hhidpn", F.concat("hhid", "pn")).select(*PANEL_COLUMNS)
-
-
-def upsert_wave_release(spark: SparkSession, base_dir: str, path: str | None = None,
-                        existing_years=range(1992, 2017, 2), release_year: int = 2018) -> DataFrame:
-    """Creates the panel table for the existing years, merges the newly released year into it
-    (replacing that wave), and returns the table read back."""
-    path = path or run_dir(spark, "core_panel_release")
-    existing = release_rows(spark, base_dir, list(existing_years))
-    write_partitioned(existing, path)
-    release = release_rows(spark, base_dir, [release_year])
-    merge_release(release, path)
-    return read_partitioned(spark, path, existing)
+    table = table or table_dir(spark, "core_panel_by_wave", base_dir)
+    publish(panel, table, F.col("wave"), keep_others=False)
+    return read_published(spark, table, panel)
+
+
+def merge_release(spark: SparkSession, base_dir: str, table: str, year: int) -> None:
+    """Replaces the wave of one survey year in a panel table by wave; other waves stay as they are."""
+    publish(core_panel(spark, base_dir, years=[year]), table, F.col("wave"))
+
+
+def upsert_wave_release(spark: SparkSession, base_dir: str, table: str | None = None,
+                        release_year: int = 2018) -> DataFrame:
+    """Creates the panel table of the years before a release, merges the released year into it,
+    and returns the table read back."""
+    table = table or table_dir(spark, "core_panel_releases_by_wave", base_dir)
+    earlier = core_panel(spark, base_dir, years=[year for year in CORE_YEARS if year < release_year])
+    publish(earlier, table, F.col("wave"), keep_others=False)
+    merge_release(spark, base_dir, table, release_year)
+    return read_published(spark, table, earlier)
+
+
+def publish_panel_releases(spark: SparkSession, base_dir: str, table: str | None = None,
+                           releases=(2016, 2018)) -> DataFrame:
+    """Publishes the core panel up to each release year under one name, and returns all releases
+    read back by their number.  Publishing a release again replaces it alone."""
+    table = table or table_dir(spark, "core_panel_releases", base_dir)
+    for release in releases:
+        panel = core_panel(spark, base_dir, years=[year for year in CORE_YEARS if year <= release])
+        publish(panel, table, F.lit(release))
+    found = [
+        read_release(spark, table, panel, release).select(F.lit(release).alias("release"), *panel.columns)
+        for release in releases
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def read_release(spark: SparkSession, table: str, like: DataFrame, release: int | None = None) -> DataFrame:
+    """One release of a panel, by default the one with the highest number."""
+    if release is None:
+        release = max(map(int, published_parts(spark, table)))
+    return read_published(spark, table, like, release)

@@ -6,9 +6,12 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from longpanel.plans import assemble, panel, persist
 from longpanel.sources import tables as tb
+from longpanel.sources.published import publish, published_parts, read_published
 from longpanel.streaming import records as streaming
 
 
@@ -46,24 +49,85 @@ def test_csv_keeps_text_exactly(spark, tmp_path):
     ]
 
 
-def test_partitioned_panel_reruns_replace(spark, sf001, tmp_path):
-    path = str(tmp_path / "by_wave")
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture
+def stop_before_manifest(monkeypatch):
+    """Makes the next write to a manifest fail, as if the run had been stopped just before it."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    def stop():
+        write = DataFrameWriter.parquet
+
+        def stopping(self, path, *args, **kwargs):
+            if path.endswith("/manifest"):
+                monkeypatch.setattr(DataFrameWriter, "parquet", write)
+                raise Stopped
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+
+    return stop
+
+
+def test_partitioned_panel_reruns_replace(spark, sf001, tmp_path, stop_before_manifest):
+    table = str(tmp_path / "by_wave")
     exp = Counter(tuple(r) for r in panel.core_panel(spark, sf001).collect())
     for _ in range(2):
-        back = persist.write_panel_by_wave(spark, sf001, path=path)
+        stop_before_manifest()
+        with pytest.raises(Stopped):
+            persist.write_panel_by_wave(spark, sf001, table)
+        back = persist.write_panel_by_wave(spark, sf001, table)
         assert Counter(tuple(r) for r in back.collect()) == exp
-    assert any(name.startswith("wave=") for name in os.listdir(path))
+        assert back.dtypes == panel.core_panel(spark, sf001).dtypes
+    assert published_parts(spark, table).keys() == {str(float(w)) for w in range(1, 15)}
 
 
-def test_release_merge_is_idempotent(spark, sf001, tmp_path):
-    path = str(tmp_path / "release")
+def test_release_merge_is_idempotent(spark, sf001, tmp_path, stop_before_manifest):
+    table = str(tmp_path / "release")
     exp = Counter(tuple(r) for r in panel.core_panel(spark, sf001).collect())
-    back = persist.upsert_wave_release(spark, sf001, path=path)
+    back = persist.upsert_wave_release(spark, sf001, table)
     assert Counter(tuple(r) for r in back.collect()) == exp
-    release = persist.release_rows(spark, sf001, [2018])
-    persist.merge_release(release, path)
-    again = persist.read_partitioned(spark, path, release)
+    before = published_parts(spark, table)
+    stop_before_manifest()
+    with pytest.raises(Stopped):
+        persist.merge_release(spark, sf001, table, 2018)
+    assert published_parts(spark, table) == before
+    persist.merge_release(spark, sf001, table, 2018)
+    again = read_published(spark, table, back)
     assert Counter(tuple(r) for r in again.collect()) == exp
+    after = published_parts(spark, table)
+    assert {part for part in after if after[part] != before[part]} == {"14.0"}
+
+
+def test_published_releases_stay_readable(spark, sf001, tmp_path, stop_before_manifest):
+    table = str(tmp_path / "releases")
+    full = Counter(tuple(r) for r in panel.core_panel(spark, sf001).collect())
+    wave = panel.PANEL_COLUMNS.index("wave")
+    exp = Counter({(2018, *row): n for row, n in full.items()})
+    exp.update({(2016, *row): n for row, n in full.items() if row[wave] < 14})
+    back = persist.publish_panel_releases(spark, sf001, table)
+    assert back.columns == ["release", *panel.PANEL_COLUMNS] and back.dtypes[0] == ("release", "int")
+    assert Counter(tuple(r) for r in back.collect()) == exp
+    stop_before_manifest()
+    with pytest.raises(Stopped):
+        persist.publish_panel_releases(spark, sf001, table, releases=[2016])
+    persist.publish_panel_releases(spark, sf001, table, releases=[2016])
+    assert Counter(tuple(r) for r in back.collect()) == exp
+    newest = persist.read_release(spark, table, panel.core_panel(spark, sf001))
+    assert Counter(tuple(r) for r in newest.collect()) == full
+
+
+def test_parts_without_rows_and_null_parts(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, None), (2, "a")], "n int, p string")
+    assert read_published(spark, table, rows).count() == 0
+    publish(rows, table, F.col("p"))
+    publish(rows.where("n = 3"), table, F.col("p"))
+    publish(spark.createDataFrame([(4, None)], rows.schema), table, F.col("p"))
+    assert sorted(map(tuple, read_published(spark, table, rows).collect())) == [(2, "a"), (4, None)]
 
 
 def _split_lines(src, dest, parts):
@@ -148,6 +212,17 @@ def test_exported_core_panel_reads_back_under_its_name(spark, sf001):
     assert spark.read.option("header", True).csv(path).columns == panel.columns
 
 
+@pytest.mark.parametrize("years", [[1998], [1996, 2000]])
+def test_frames_of_early_years_alone(spark, sf001, years):
+    from longpanel.plans.panel import wave_frames
+
+    waves = [(year - 1990) / 2 for year in years]
+    alone = wave_frames(spark, sf001, years)
+    everything = wave_frames(spark, sf001)
+    assert alone.dtypes == everything.dtypes
+    assert sorted(map(str, alone.collect())) == sorted(map(str, everything.where(F.col("wave").isin(waves)).collect()))
+
+
 def test_frames_of_all_years_hold_each_year(spark, sf001):
     from longpanel.plans.panel import wave_frames
 
