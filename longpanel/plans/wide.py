@@ -30,6 +30,7 @@ from longpanel.functions.stata import (
 )
 from longpanel.operators.reshape import match_columns, melt, pivot_features, split_name, wide_to_long
 from longpanel.sources import tables as tb
+from longpanel.sources.stata import describe, read_stata
 
 WIDE_CORE_FILE = "wide_core.dta"
 WIDE_SUPPLEMENT_FILE = "wide_supplement.dta"
@@ -106,17 +107,25 @@ def load_wide(spark: SparkSession, base_dir: str, table: str, file: str) -> Wide
     return WideFile(df, file, label_sets, formats, labels)
 
 
-def load_wide_stata(spark: SparkSession, path: str, file: str | None = None) -> WideFile:
-    """A wide file read straight from its ``.dta`` bytes, with its own header and labels."""
-    from longpanel.sources.stata import read_header, read_stata, read_value_labels
-
-    header = read_header(path)
-    label_sets = {n: (ls or None) for n, ls in zip(header.names, header.label_sets)}
-    formats = dict(zip(header.names, header.formats))
-    labels: dict[str, dict[int, str]] = {}
-    for name, code, label in read_value_labels(path):
-        labels.setdefault(name, {})[code] = label
-    return WideFile(read_stata(spark, path), file or path.rsplit("/", 1)[-1], label_sets, formats, labels)
+def load_wide_stata(files: DataFrame, file: str, patterns=("*",)) -> WideFile:
+    """The observations of all Stata ``files`` named ``file``, with their own headers and labels.
+    ``files`` has a ``path`` and the ``content``; only columns matching ``patterns``, and the
+    person's id, are decoded."""
+    files = files.where(F.element_at(F.split("path", "/"), -1) == file)
+    header, labels = describe(files)
+    columns = list(dict.fromkeys(["hhidpn", *match_columns(header.names, patterns)]))
+    by_set: dict[str, dict[int, str]] = {}
+    for name, code, label in labels:
+        by_set.setdefault(name, {})[code] = label
+    label_sets = {name: labelled or None for name, labelled in zip(header.names, header.label_sets)}
+    return WideFile(read_stata(files, header, columns), file, label_sets, dict(zip(header.names, header.formats)), by_set)
+
+
+def stata_file_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide core file, read from the bytes of all its deliveries: missing codes as nulls,
+    codes as label text and dates as timestamps."""
+    w = load_wide_stata(tb.read_table(spark, base_dir, tb.STATA_FILES), WIDE_CORE_FILE)
+    return w.df.select(*[w.decoded(c).alias(c) for c in w.df.columns])
 
 
 def wide_core(spark, base_dir) -> WideFile:

@@ -1,300 +1,239 @@
-"""Stata ``.dta`` files as a partitioned Spark data source.
+"""Stata ``.dta`` files, read from their bytes.
 
-The wide person-level files are published as Stata files.  Observations have a fixed byte
-length, so after the header is read once on the driver, each task seeks straight to its own
-range of observations and decodes it with a NumPy structured dtype into an Arrow batch.  Values
-come out as stored (codes of labelled columns, Stata missing codes), exactly like the parquet
-copies of the wide files, and the header and value labels are available as small tables for
-decoding.
+A file is one row with its ``path`` and ``content``, from a table or from Spark's ``binaryFile``
+source.  All observations of a file have the same length, so Spark cuts them into ranges, and each
+range is decoded in a task of its own, for the chosen columns only.  Values come out as stored:
+codes of labelled columns, and Stata's missing codes.  The column headers and value labels are
+small tables beside them.
 
-Supported releases: 114 and 115 (binary headers) and 117, 118 and 119 (tagged headers), in
-both byte orders.  Long strings (``strL``) are not supported.
-
-Usage::
-
-    register_stata(spark)
-    df = spark.read.format("stata").option("path", "/data/wide_core.dta").load()
+Releases 114, 115 and 117 to 119 are read, in both byte orders.  Long strings (``strL``) can be
+skipped but not read.
 """
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import functions as F
+
+from longpanel.sources.local import literal_frame
 
-# Rows decoded per Arrow batch and observations per partition by default.
-BATCH_ROWS = 65_536
-PARTITION_ROWS = 1_000_000
+#: Bytes of observations that are decoded at a time.
+RANGE_BYTES = 1 << 20
+
+#: Tagged files tell where their parts lie within so many bytes.
+MAP_BYTES = 2048
 
-NUMERIC_CODES_OLD = {251: "byte", 252: "int", 253: "long", 254: "float", 255: "double"}
-NUMERIC_CODES_NEW = {65530: "byte", 65529: "int", 65528: "long", 65527: "float", 65526: "double"}
 NUMPY_TYPES = {"byte": "i1", "int": "i2", "long": "i4", "float": "f4", "double": "f8"}
 SPARK_TYPES = {"byte": "tinyint", "int": "smallint", "long": "int", "float": "float", "double": "double"}
+LONG_TEXT = "strL"
+LONG_TEXT_CODE = 32768
 
 
 @dataclass
 class StataHeader:
+    """What a file says about its columns, and where its observations and labels lie."""
+
     release: int
-    byteorder: str  # "<" or ">"
-    nobs: int
-    names: list[str]
-    types: list[str]  # byte, int, long, float, double or strN
-    formats: list[str]
-    label_sets: list[str]
-    labels: list[str]
+    order: str
+    observations: int
     data_offset: int
-    record_length: int
-    value_labels_offset: int | None
-    encoding: str
-
-    def dtype(self) -> np.dtype:
-        fields = []
-        for name, typ in zip(self.names, self.types):
-            if typ.startswith("str"):
-                fields.append((name, f"S{int(typ[3:])}"))
-            else:
-                fields.append((name, self.byteorder + NUMPY_TYPES[typ]))
-        return np.dtype(fields)
-
-    def spark_schema(self) -> str:
-        cols = []
-        for name, typ in zip(self.names, self.types):
-            cols.append(f"`{name}` {'string' if typ.startswith('str') else SPARK_TYPES[typ]}")
-        return ", ".join(cols)
-
-
-def _cstr(raw: bytes, encoding: str) -> str:
-    return raw.split(b"\x00", 1)[0].decode(encoding, errors="replace")
-
-
-def _width(typ: str) -> int:
-    return int(typ[3:]) if typ.startswith("str") else np.dtype(NUMPY_TYPES[typ]).itemsize
-
-
-def _read_old(f, release: int) -> StataHeader:
-    head = f.read(4)
-    order = ">" if head[1] == 1 else "<"
-    nvar = struct.unpack(order + "H", f.read(2))[0]
-    nobs = struct.unpack(order + "I", f.read(4))[0]
-    f.read(81 + 18)
-    codes = list(f.read(nvar))
-    types = [NUMERIC_CODES_OLD[c] if c in NUMERIC_CODES_OLD else f"str{c}" for c in codes]
-    enc = "latin-1"
-    names = [_cstr(f.read(33), enc) for _ in range(nvar)]
-    f.read(2 * (nvar + 1))
-    formats = [_cstr(f.read(49), enc) for _ in range(nvar)]
-    label_sets = [_cstr(f.read(33), enc) for _ in range(nvar)]
-    labels = [_cstr(f.read(81), enc) for _ in range(nvar)]
-    while True:  # expansion fields
-        kind = f.read(1)[0]
-        length = struct.unpack(order + "i", f.read(4))[0]
-        if kind == 0 and length == 0:
-            break
-        f.read(length)
-    data_offset = f.tell()
-    record = sum(_width(t) for t in types)
-    return StataHeader(release, order, nobs, names, types, formats, label_sets, labels,
-                       data_offset, record, data_offset + nobs * record, enc)
-
-
-def _read_tagged(f, release: int, order: str) -> StataHeader:
-    def tag(name):
-        expect = f"<{name}>".encode()
-        got = f.read(len(expect))
-        if got != expect:
-            raise ValueError(f"malformed Stata header: expected {expect!r}")
-
-    f.read(len(b"</byteorder>"))
-    tag("K")
-    nvar = struct.unpack(order + ("I" if release == 119 else "H"), f.read(4 if release == 119 else 2))[0]
-    f.read(len(b"</K>"))
-    tag("N")
-    nobs = struct.unpack(order + ("I" if release == 117 else "Q"), f.read(4 if release == 117 else 8))[0]
-    f.read(len(b"</N>"))
-    tag("label")
-    n = f.read(1)[0] if release == 117 else struct.unpack(order + "H", f.read(2))[0]
-    f.read(n)
-    f.read(len(b"</label>"))
-    tag("timestamp")
-    n = f.read(1)[0]
-    f.read(n)
-    f.read(len(b"</timestamp></header>"))
-    tag("map")
-    offsets = struct.unpack(order + "14Q", f.read(14 * 8))
-    enc = "latin-1" if release == 117 else "utf-8"
-    name_len = 33 if release == 117 else 129
-    fmt_len = 49 if release == 117 else 57
-    lab_len = 81 if release == 117 else 321
-
-    f.seek(offsets[2] + len(b"<variable_types>"))
-    codes = struct.unpack(order + f"{nvar}H", f.read(2 * nvar))
-    types = []
-    for c in codes:
-        if c in NUMERIC_CODES_NEW:
-            types.append(NUMERIC_CODES_NEW[c])
-        elif 1 <= c <= 2045:
-            types.append(f"str{c}")
-        else:
-            raise ValueError("long strings (strL) are not supported")
-    f.seek(offsets[3] + len(b"<varnames>"))
-    names = [_cstr(f.read(name_len), enc) for _ in range(nvar)]
-    f.seek(offsets[5] + len(b"<formats>"))
-    formats = [_cstr(f.read(fmt_len), enc) for _ in range(nvar)]
-    f.seek(offsets[6] + len(b"<value_label_names>"))
-    label_sets = [_cstr(f.read(name_len), enc) for _ in range(nvar)]
-    f.seek(offsets[7] + len(b"<variable_labels>"))
-    labels = [_cstr(f.read(lab_len), enc) for _ in range(nvar)]
-    data_offset = offsets[9] + len(b"<data>")
-    record = sum(_width(t) for t in types)
-    return StataHeader(release, order, nobs, names, types, formats, label_sets, labels,
-                       data_offset, record, offsets[11] + len(b"<value_labels>"), enc)
-
-
-def read_header(path: str) -> StataHeader:
-    """Reads the header of a ``.dta`` file (a few kilobytes; no observations are read)."""
-    with open(path, "rb") as f:
-        first = f.read(1)
-        if first == b"<":
-            f.seek(0)
-            start = f.read(len(b"<stata_dta><header><release>"))
-            if start != b"<stata_dta><header><release>":
-                raise ValueError(f"{path}: not a Stata file")
-            release = int(f.read(3))
-            f.read(len(b"</release><byteorder>"))
-            order = "<" if f.read(3) == b"LSF" else ">"
-            if release not in (117, 118, 119):
-                raise ValueError(f"{path}: Stata release {release} is not supported")
-            return _read_tagged(f, release, order)
-        release = first[0]
-        if release not in (114, 115):
-            raise ValueError(f"{path}: Stata release {release} is not supported")
-        f.seek(0)
-        return _read_old(f, release)
-
-
-def read_value_labels(path: str) -> list[tuple[str, int, str]]:
-    """(label set, code, label) of every value label stored after the observations."""
-    h = read_header(path)
-    out = []
-    name_len = 33 if h.release in (114, 115, 117) else 129
-    o = h.byteorder
-    with open(path, "rb") as f:
-        f.seek(h.value_labels_offset)
-        while True:
-            if h.release >= 117:
-                marker = f.read(5)
-                if marker != b"<lbl>":
-                    break
-            length_raw = f.read(4)
-            if len(length_raw) < 4:
-                break
-            length = struct.unpack(o + "i", length_raw)[0]
-            name = _cstr(f.read(name_len), h.encoding)
-            f.read(3)
-            table = f.read(length)
-            n, txtlen = struct.unpack(o + "ii", table[:8])
-            offs = struct.unpack(o + f"{n}i", table[8 : 8 + 4 * n])
-            vals = struct.unpack(o + f"{n}i", table[8 + 4 * n : 8 + 8 * n])
-            txt = table[8 + 8 * n : 8 + 8 * n + txtlen]
-            for off, val in zip(offs, vals):
-                out.append((name, val, _cstr(txt[off:], h.encoding)))
-            if h.release >= 117:
-                f.read(len(b"</lbl>"))
-    return out
-
-
-class _RowRange(InputPartition):
-    def __init__(self, start: int, count: int):
-        super().__init__((start, count))
-        self.start = start
-        self.count = count
-
-
-class StataReader(DataSourceReader):
-    def __init__(self, path: str, rows_per_partition: int, header: StataHeader):
-        self.path = path
-        self.rows_per_partition = rows_per_partition
-        self.header = header
-
-    def partitions(self):
-        n, step = self.header.nobs, self.rows_per_partition
-        return [_RowRange(s, min(step, n - s)) for s in range(0, n, step)] or [_RowRange(0, 0)]
-
-    def read(self, partition):
-        h = self.header
-        dtype = h.dtype()
-        with open(self.path, "rb") as f:
-            done = 0
-            while done < partition.count:
-                rows = min(BATCH_ROWS, partition.count - done)
-                f.seek(h.data_offset + (partition.start + done) * h.record_length)
-                block = np.frombuffer(f.read(rows * h.record_length), dtype=dtype, count=rows)
-                arrays = []
-                for name, typ in zip(h.names, h.types):
-                    col = block[name]
-                    if typ.startswith("str"):
-                        arrays.append(pa.array([_cstr(v, h.encoding) for v in col], type=pa.string()))
-                    else:
-                        arrays.append(pa.array(col.astype(col.dtype.newbyteorder("="))))
-                yield pa.RecordBatch.from_arrays(arrays, names=h.names)
-                done += rows
-
-
-class StataDataSource(DataSource):
-    """``spark.read.format("stata")``: options ``path`` and ``rowsPerPartition``."""
-
-    @classmethod
-    def name(cls):
-        return "stata"
-
-    def __init__(self, options):
-        super().__init__(options)
-        self.path = options["path"]
-        self.rows_per_partition = int(options.get("rowsPerPartition", PARTITION_ROWS))
-        self._header = None
+    labels_offset: int = 0
+    names: tuple[str, ...] = ()
+    types: tuple[str, ...] = ()
+    formats: tuple[str, ...] = ()
+    label_sets: tuple[str, ...] = ()
+    labels: tuple[str, ...] = ()
 
     @property
-    def header(self) -> StataHeader:
-        if self._header is None:
-            self._header = read_header(self.path)
-        return self._header
-
-    def schema(self):
-        return self.header.spark_schema()
-
-    def reader(self, schema):
-        return StataReader(self.path, self.rows_per_partition, self.header)
-
-
-def register_stata(spark: SparkSession) -> None:
-    """Makes ``format("stata")`` available in the session."""
-    spark.dataSource.register(StataDataSource)
+    def record_length(self) -> int:
+        return sum(map(_width, self.types))
+
+    def dtype(self, columns: list[str]) -> np.dtype:
+        """The place of ``columns`` within an observation."""
+        ends = np.cumsum([0, *map(_width, self.types)]).tolist()
+        at = [self.names.index(column) for column in columns]
+        formats = [f"S{_width(t)}" if t.startswith("str") else self.order + NUMPY_TYPES[t] for t in (self.types[i] for i in at)]
+        return np.dtype(
+            {"names": columns, "formats": formats, "offsets": [ends[i] for i in at], "itemsize": self.record_length}
+        )
+
+
+def _width(kind: str) -> int:
+    return 8 if kind == LONG_TEXT else int(kind[3:]) if kind.startswith("str") else np.dtype(NUMPY_TYPES[kind]).itemsize
+
+
+def _kind(code: int, first: int, step: int) -> str:
+    """The type of a column code; the five numeric types have codes in a row from ``first``."""
+    number = (code - first) * step
+    if code == LONG_TEXT_CODE:
+        return LONG_TEXT
+    return list(NUMPY_TYPES)[number] if 0 <= number < len(NUMPY_TYPES) else f"str{code}"
+
+
+def _text(raw: bytes, release: int) -> str:
+    return raw.split(b"\x00", 1)[0].decode("latin-1" if release < 118 else "utf-8", errors="replace")
+
+
+def read_header(content: bytes) -> StataHeader:
+    """Reads a header.  From the first bytes of a tagged file it reads only where its parts lie."""
+    f = BytesIO(content)
+
+    def number(form: str) -> int:
+        return struct.unpack(order + form, f.read(struct.calcsize(order + form)))[0]
+
+    def texts(length: int, times: int) -> tuple[str, ...]:
+        return tuple(_text(f.read(length), release) for _ in range(times))
+
+    if content[:1] in (b"\x72", b"\x73"):
+        release, order = content[0], ">" if content[1] == 1 else "<"
+        f.seek(4)
+        columns, observations = number("H"), number("I")
+        f.seek(109)
+        types = tuple(_kind(code, 251, 1) for code in f.read(columns))
+        names = texts(33, columns)
+        f.seek(2 * (columns + 1), 1)
+        formats, label_sets, labels = texts(49, columns), texts(33, columns), texts(81, columns)
+        more = True
+        while more:  # notes and other characteristics
+            kind, length = number("B"), number("i")
+            f.seek(length, 1)
+            more = bool(kind or length)
+        header = StataHeader(release, order, observations, f.tell(), 0, names, types, formats, label_sets, labels)
+        header.labels_offset = header.data_offset + observations * header.record_length
+        return header
+
+    start = b"<stata_dta><header><release>"
+    if not content.startswith(start) or content[len(start) : len(start) + 3] not in (b"117", b"118", b"119"):
+        raise ValueError("not a Stata file of release 114, 115 or 117 to 119")
+    release = int(content[len(start) : len(start) + 3])
+    order = "<" if content[content.index(b"<byteorder>") + 11 :].startswith(b"LSF") else ">"
+    f.seek(content.index(b"<K>") + 3)
+    columns = number("I" if release == 119 else "H")
+    f.seek(len(b"</K><N>"), 1)
+    observations = number("I" if release == 117 else "Q")
+    # The map follows the label and the time of writing, which tell their lengths.
+    f.seek(len(b"</N><label>"), 1)
+    f.seek(number("B" if release == 117 else "H") + len(b"</label><timestamp>"), 1)
+    f.seek(number("B") + len(b"</timestamp></header><map>"), 1)
+    parts = [number("Q") for _ in range(14)]
+    header = StataHeader(release, order, observations, parts[9] + len(b"<data>"), parts[11] + len(b"<value_labels>"))
+    if len(content) < parts[9]:
+        return header
+    name, form, label = (33, 49, 81) if release == 117 else (129, 57, 321)
+
+    def part(index: int, tag: bytes) -> None:
+        f.seek(parts[index] + len(tag))
+
+    part(2, b"<variable_types>")
+    header.types = tuple(_kind(number("H"), 65530, -1) for _ in range(columns))
+    part(3, b"<varnames>")
+    header.names = texts(name, columns)
+    part(5, b"<formats>")
+    header.formats = texts(form, columns)
+    part(6, b"<value_label_names>")
+    header.label_sets = texts(name, columns)
+    part(7, b"<variable_labels>")
+    header.labels = texts(label, columns)
+    return header
+
+
+def read_value_labels(content: bytes, header: StataHeader) -> list[tuple[str, int, str]]:
+    """(label set, code, label) of every value label; ``content`` starts where the labels do."""
+    out, at = [], 0
+    tag, end = (len(b"<lbl>"), len(b"</lbl>")) if header.release > 115 else (0, 0)
+    name = 129 if header.release > 117 else 33
+    while len(content) > at + tag + 4 and (not tag or content.startswith(b"<lbl>", at)):
+        at += tag
+        length = struct.unpack_from(header.order + "i", content, at)[0]
+        label_set = _text(content[at + 4 : at + 4 + name], header.release)
+        table = at + 4 + name + 3
+        count = struct.unpack_from(header.order + "i", content, table)[0]
+        numbers = struct.unpack_from(f"{header.order}{2 * count}i", content, table + 8)
+        texts = content[table + 8 + 8 * count : table + length]
+        out += [(label_set, code, _text(texts[o:], header.release)) for o, code in zip(numbers, numbers[count:])]
+        at = table + length + end
+    return out
 
 
-def read_stata(spark: SparkSession, path: str, rows_per_partition: int = PARTITION_ROWS) -> DataFrame:
-    """The observations of a ``.dta`` file, values as stored."""
-    register_stata(spark)
-    return (
-        spark.read.format("stata")
-        .option("path", path)
-        .option("rowsPerPartition", str(rows_per_partition))
-        .load()
+def _first_bytes() -> F.Column:
+    """Enough of a file to tell where its parts lie: all of it in the releases without a map."""
+    return F.when(F.substring("content", 1, 1) == F.lit(b"<"), F.substring("content", 1, MAP_BYTES)).otherwise(F.col("content"))
+
+
+def describe(files: DataFrame) -> tuple[StataHeader, list[tuple[str, int, str]]]:
+    """The header and the value labels that files with the same columns share, read from the
+    first of them by path."""
+    first = files.where(F.col("path") == F.lit(files.agg(F.min("path")).first()[0]))
+    start = first.select(_first_bytes()).first()
+    if start is None:
+        raise ValueError("there is no Stata file to read")
+    place = read_header(bytes(start[0]))
+    parts = first.select(
+        F.substring("content", 1, place.data_offset), F.expr(f"substring(content, {place.labels_offset + 1})")
+    ).first()
+    header = read_header(bytes(parts[0]))
+    return header, read_value_labels(bytes(parts[1]), header)
+
+
+def read_stata(files: DataFrame, header: StataHeader, columns: Iterable[str] | None = None,
+               range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The observations of all ``files``, with the values of ``columns`` as stored.
+
+    All files must have the columns of ``header``; one with observations of another length raises
+    an error.
+    """
+    columns = list(header.names if columns is None else columns)
+    if long := [c for c in columns if header.types[header.names.index(c)] == LONG_TEXT]:
+        raise ValueError(f"long strings cannot be read: {long}")
+    length = header.record_length
+    rows = max(1, range_bytes // length)
+
+    @F.pandas_udf("start long, observations long, labels long")
+    def places(starts: pd.Series) -> pd.DataFrame:
+        found = [read_header(bytes(start)) for start in starts]
+        return pd.DataFrame([(h.data_offset, h.observations, h.labels_offset) for h in found], columns=["start", "observations", "labels"])
+
+    place = files.select("path", "content", places(_first_bytes()).alias("at")).where("at.observations > 0")
+    data = F.col("at.observations") * length
+    fits = F.col("at.start") + data <= F.col("at.labels")
+    place = place.withColumn("data", F.when(fits, data).otherwise(F.raise_error(F.concat(F.lit("other columns in "), "path"))))
+    ranges = place.select("path", "content", "at", F.explode(F.expr(f"sequence(0L, data - 1, {rows * length}L)")).alias("from"))
+    size = F.least(F.lit(rows * length), F.col("at.observations") * length - F.col("from"))
+    pieces = ranges.select(
+        "path", "from", F.substring("content", (F.col("at.start") + F.col("from") + 1).cast("int"), size.cast("int")).alias("piece")
     )
+    dtype = header.dtype(columns)
 
+    def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in batch.column(0):
+                block = np.frombuffer(piece.as_buffer(), dtype)
+                arrays = []
+                for column in columns:
+                    values = block[column]
+                    if values.dtype.kind == "S":
+                        arrays.append(pa.array([_text(v, header.release) for v in values.tolist()], pa.string()))
+                    else:
+                        arrays.append(pa.array(values.astype(values.dtype.newbyteorder("="))))
+                yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
-def stata_columns(spark: SparkSession, path: str, file: str) -> DataFrame:
-    """The header of a ``.dta`` file as a ``dta_columns``-shaped table."""
-    h = read_header(path)
-    rows = [
-        (file, i + 1, n, t, fmt, ls or None, lab)
-        for i, (n, t, fmt, ls, lab) in enumerate(zip(h.names, h.types, h.formats, h.label_sets, h.labels))
-    ]
-    from longpanel.sources.local import literal_frame
+    kinds = (header.types[header.names.index(c)] for c in columns)
+    schema = ", ".join(f"`{c}` {SPARK_TYPES.get(kind, 'string')}" for c, kind in zip(columns, kinds))
+    return pieces.repartition("path", "from").select("piece").mapInArrow(decoded, schema)
 
+
+def stata_columns(spark: SparkSession, header: StataHeader, file: str) -> DataFrame:
+    """The column headers as a table: position, name, type, format, label set and description."""
+    columns = zip(header.names, header.types, header.formats, header.label_sets, header.labels)
+    rows = [(file, i, n, t, form, labelled or None, text) for i, (n, t, form, labelled, text) in enumerate(columns, 1)]
     return literal_frame(
         spark, rows,
         "file string, position int, name string, stata_type string, display_format string, "
@@ -302,9 +241,6 @@ def stata_columns(spark: SparkSession, path: str, file: str) -> DataFrame:
     )
 
 
-def stata_value_labels(spark: SparkSession, path: str, file: str) -> DataFrame:
-    """The value labels of a ``.dta`` file as a ``value_labels``-shaped table."""
-    from longpanel.sources.local import literal_frame
-
-    rows = [(file, name, code, label) for name, code, label in read_value_labels(path)]
-    return literal_frame(spark, rows, "file string, label_set string, code int, label string")
+def stata_value_labels(spark: SparkSession, labels: list[tuple[str, int, str]], file: str) -> DataFrame:
+    """Value labels as a table: label set, code and label."""
+    return literal_frame(spark, [(file, *label) for label in labels], "file string, label_set string, code int, label string")

@@ -13,6 +13,7 @@ WIDE_CORE = "wide_core"
 WIDE_SUPPLEMENT = "wide_supplement"
 DTA_COLUMNS = "dta_columns"
 VALUE_LABELS = "value_labels"
+STATA_FILES = "stata_files"
 
 
 def table_path(base_dir: str, name: str) -> str:

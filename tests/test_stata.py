@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from longpanel.functions.stata import without_stata_missing
-from longpanel.sources.stata import read_header, read_stata, read_value_labels, stata_columns
+from longpanel.plans import wide
+from longpanel.sources.stata import describe, read_header, read_stata, stata_columns
 
 
 def _frame(n=2500):
@@ -35,15 +37,15 @@ def test_reads_like_pandas(spark, tmp_path, version, byteorder):
     path = str(tmp_path / f"w{version}.dta")
     labels = {"r1mstat": {1: "1.married", 7: "7.widowed"}}
     df.to_stata(path, write_index=False, version=version, byteorder=byteorder, value_labels=labels)
-    h = read_header(path)
-    assert h.nobs == len(df)
-    assert h.names == list(df.columns)
+    files = spark.read.format("binaryFile").load(path)
+    h, found_labels = describe(files)
+    assert h.observations == len(df)
+    assert list(h.names) == list(df.columns)
 
-    got = read_stata(spark, path, rows_per_partition=600)
-    assert got.rdd.getNumPartitions() == 5
+    got = read_stata(files, h, range_bytes=600 * h.record_length)
     types = dict(zip(h.names, h.types))
     decoded = got.select(*[without_stata_missing(c, types[c]).alias(c) if not types[c].startswith("str") else c
-                           for c in got.columns]).toPandas()
+                           for c in got.columns]).toPandas().sort_values("hhidpn")
     expected = pd.read_stata(path, convert_categoricals=False, convert_dates=False)
     for c in df.columns:
         a, b = decoded[c].to_numpy(), expected[c].to_numpy()
@@ -52,16 +54,62 @@ def test_reads_like_pandas(spark, tmp_path, version, byteorder):
             assert np.allclose(a, b, equal_nan=True), c
         else:
             assert list(a) == list(b), c
-    assert ("r1mstat", 7, "7.widowed") in read_value_labels(path)
-    cols = {r["name"]: r["label_set"] for r in stata_columns(spark, path, "w.dta").collect()}
+    assert ("r1mstat", 7, "7.widowed") in found_labels
+    cols = {r["name"]: r["label_set"] for r in stata_columns(spark, h, "w.dta").collect()}
     assert cols["r1mstat"] == "r1mstat"
+    some = read_stata(files, h, ["hhid", "h1itot"]).toPandas()
+    assert list(some.columns) == ["hhid", "h1itot"] and sorted(some["hhid"]) == list(df["hhid"])
 
 
-def test_rejects_other_files(tmp_path):
-    path = tmp_path / "x.dta"
-    path.write_bytes(b"not a stata file at all")
-    with pytest.raises(ValueError):
-        read_header(str(path))
+def test_ranges_of_a_file_are_decoded_in_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "w.dta")
+    _frame().to_stata(path, write_index=False, version=118)
+    files = spark.read.format("binaryFile").load(path)
+    h, _ = describe(files)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = read_stata(files, h, ["hhidpn"], range_bytes=100 * h.record_length).select(F.spark_partition_id()).distinct()
+        assert tasks.count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_rejects_other_files():
+    for content in (b"not a stata file at all", b"", b"<stata_dta><header><release>113</release>"):
+        with pytest.raises(ValueError):
+            read_header(content)
+
+
+def test_long_strings_are_skipped_but_not_read(spark, tmp_path):
+    df = _frame(20).assign(note="x" * 3000)
+    path = str(tmp_path / "w.dta")
+    df.to_stata(path, write_index=False, version=118, convert_strl=["note"])
+    files = spark.read.format("binaryFile").load(path)
+    h, _ = describe(files)
+    assert read_stata(files, h, ["hhidpn"]).count() == 20
+    with pytest.raises(ValueError, match="note"):
+        read_stata(files, h)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stored_files_hold_the_wide_tables(spark, request, which):
+    base = request.getfixturevalue(which)
+    files = spark.read.parquet(f"{base}/stata_files.parquet")
+    for file in ("wide_core", "wide_supplement"):
+        h, labels = describe(files.where(F.col("path").endswith(f"{file}.dta")))
+        table = spark.read.parquet(f"{base}/{file}.parquet").distinct()
+        got = read_stata(files.where(F.col("path").endswith(f"{file}.dta")), h).select(*table.columns)
+        wanted = table.select(*[F.col(c).cast(t).alias(c) for c, t in got.dtypes])
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+        stored = spark.read.parquet(f"{base}/value_labels.parquet").where(F.col("file") == f"{file}.dta")
+        assert set(labels) == {(r.label_set, r.code, r.label) for r in stored.collect()}
+
+
+def test_decoded_file_equals_decoded_table(spark, sf01):
+    got = wide.stata_file_read(spark, sf01)
+    w = wide.wide_core(spark, sf01)
+    wanted = w.df.select(*[w.decoded(c).cast(t).alias(c) for c, t in got.dtypes])
+    assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty() and got.count() > 0
 
 
 def test_wide_panel_from_stata(spark, tmp_path):
@@ -73,7 +121,7 @@ def test_wide_panel_from_stata(spark, tmp_path):
     path = str(tmp_path / "wide.dta")
     df.to_stata(path, write_index=False, version=118,
                 value_labels={"r1mstat": {1: "1.married", 7: "7.widowed"}, "r2mstat": {1: "1.married", 7: "7.widowed"}})
-    w = load_wide_stata(spark, path)
+    w = load_wide_stata(spark.read.format("binaryFile").load(path), "wide.dta")
     long = long_panel(w, ("r*mstat", "h*itot"))
     assert long.columns == ["hhidpn", "wave", "rmstat", "hitot"]
     rows = {(r["hhidpn"], r["wave"]): r for r in long.collect()}
