@@ -17,6 +17,7 @@ from longpanel.config import (
     RACE_PATTERNS,
     RISK_LEGACY_REQUEST,
     RISK_REQUEST,
+    WIDE_SUPPLEMENT_PATTERNS,
 )
 from longpanel.operators.combine import join_sources, wave_coverage
 from longpanel.plans.building import build_all
@@ -29,8 +30,10 @@ from longpanel.plans.wide import (
     wide_supplement,
     wide_supplement_panel,
 )
+from longpanel.sources import tables as tb
 from longpanel.sources.csv_sink import write_csv
 from longpanel.sources.storage import run_dir, table_dir
+from longpanel.sources.tree import read_tree
 
 KEYS = ["hhidpn", "wave"]
 RACE_COLUMNS = ["sracem", "raracem"]
@@ -138,6 +141,14 @@ def assemble_four_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved_with_csv(df, table_dir(spark, "four_sources.csv", base_dir))
 
 
+def assemble_files(spark: SparkSession, root: str) -> DataFrame:
+    """All four sources assembled from the downloaded files below ``root``, written as
+    ``all_data.csv``."""
+    wanted = {tb.WIDE_CORE: RACE_PATTERNS, tb.WIDE_SUPPLEMENT: WIDE_SUPPLEMENT_PATTERNS}
+    df = four_sources(spark, read_tree(spark, root, wanted))
+    return saved_with_csv(df, f"{run_dir(spark, 'assembled_files')}/all_data.csv")
+
+
 def assemble_risk_request(spark: SparkSession, base_dir: str, last_year: int = 2016) -> DataFrame:
     """Job loss, financial risk and hospital costs from the core study, joined with the other
     three sources.  Every source and every join is stored once, and the number of answers per

@@ -72,7 +72,7 @@ def merge_records(records: DataFrame, specs: list[FileSpec], order_by=CODE_ORDER
         found = dict.fromkeys(a for s in specs if (s.role, s.slot) == (role, slot) for a in s.fields)
         return [a for a in records.columns if a in found]
 
-    own = F.concat(F.lit(NULL_KEY_PREFIX), "path", F.lit(":"), "line_no")
+    own = F.concat(F.lit(NULL_KEY_PREFIX), "path", F.lit(":"), F.col("line_no").cast("string"))
     person = F.col("role") == RESPONDENT
     keyed = records.where(person | F.col("hhid").isNotNull()).withColumns(
         {"hhid": F.coalesce("hhid", own), "pn": F.when(person, F.coalesce("pn", own))}

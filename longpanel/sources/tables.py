@@ -1,8 +1,10 @@
-"""Access to the input tables, one parquet dataset per table under a base folder."""
+"""Access to the input tables: one parquet dataset per table under a base folder, or DataFrames by
+table name, such as those that :func:`longpanel.sources.tree.read_tree` makes from files."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +22,8 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Reads table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+def read_table(spark: SparkSession, base_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Reads table ``name`` stored as ``<base_dir>/<name>.parquet``, or takes it from a mapping."""
+    if isinstance(base_dir, Mapping):
+        return base_dir[name]
     return spark.read.parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """The input tables of one data release, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
