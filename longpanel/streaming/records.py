@@ -36,8 +36,8 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder with the state of stream ``name`` over ``source``.
 
     A stream skips files that it has seen, even when their content was replaced.  So the size
-    and time of each file is kept, and once a seen file has changed the stream starts afresh in
-    a new folder.
+    and time of each file is kept, and once a seen file has changed or is gone the stream starts
+    afresh in a new folder.
     """
     root = table_dir(spark, name, source)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
@@ -49,9 +49,8 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
         seen, run = None, 0
     if seen is not None:
         known = seen.where(F.col("run") == run).select("path", F.struct("size", "time").alias("was"))
-        changed = known.join(found, "path").groupBy("path").agg(
-            F.max(F.col("was") == F.struct("size", "time")).alias("same")
-        )
+        same = F.coalesce(F.col("was") == F.struct("size", "time"), F.lit(False))
+        changed = known.join(found, "path", "left").groupBy("path").agg(F.max(same).alias("same"))
         run += int(not changed.where("not same").isEmpty())
     found.select(F.lit(run).alias("run"), "path", "size", "time").write.mode("append").parquet(f"{root}/files")
     return f"{root}/run-{run}"

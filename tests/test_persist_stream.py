@@ -197,6 +197,21 @@ def test_stream_starts_afresh_after_a_seen_file_changed(spark, tmp_path):
     assert streaming.state_dir(spark, "replaced", source) != first
 
 
+def test_streams_after_spark_rewrote_their_folder(spark, sf001, tmp_path):
+    """Made-up lines: a rewritten folder holds new files, and the old ones are gone."""
+    folder = str(tmp_path)
+    lines = [("core/h16da/H16A_R.da", i, f"{i:06d}010") for i in range(200)]
+    layouts = tb.read_table(spark, sf001, tb.LAYOUT_FILES)
+    layouts.write.parquet(tb.table_path(folder, tb.LAYOUT_FILES))
+    for count in (100, 200):
+        rows = spark.createDataFrame(lines[:count], streaming.LINE_SCHEMA)
+        rows.coalesce(2).write.mode("overwrite").parquet(tb.table_path(folder, tb.DATA_LINES))
+        index = streaming.stream_record_index(spark, folder).collect()
+        assert sorted((r.line_no, r.hhid, r.pn) for r in index) == [(i, f"{i:06d}", "010") for i in range(count)]
+        counts = streaming.stream_file_counts(spark, folder).collect()
+        assert [(r.lines, r.households, r.persons) for r in counts] == [(count, count, count)]
+
+
 def test_exported_core_panel_reads_back_under_its_name(spark, sf001):
     from collections import Counter
 
