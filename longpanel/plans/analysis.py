@@ -3,14 +3,15 @@ timing, distinct persons, and how the supplement lines up with the core."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from longpanel.functions.text import is_sentinel
 from longpanel.functions.waves import survey_year_of_wave
-from longpanel.operators.combine import distinct_rows
 from longpanel.operators.combine import wave_coverage as coverage
 from longpanel.plans.building import build_all
-from longpanel.plans.panel import core_panel, supplement_panel
+from longpanel.plans.households import household_panel
+from longpanel.plans.panel import core_panel, person_waves, supplement_person_waves
 from longpanel.plans.wide import long_panel, wide_core
 
 
@@ -21,7 +22,7 @@ def wave_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_wave_spine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (hhidpn, wave) pairs of the core panel (nulls compare equal)."""
-    return distinct_rows(core_panel(spark, base_dir), ["hhidpn", "wave"])
+    return person_waves(spark, base_dir)
 
 
 def interview_timing_by_wave(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def interview_timing_by_wave(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_persons_by_wave(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct persons per wave from a HyperLogLog++ sketch (relative standard error ``rsd``),
     which merges map-side instead of shuffling every key."""
-    panel = core_panel(spark, base_dir).where(F.col("wave").isNotNull() & F.col("hhidpn").isNotNull())
-    return panel.groupBy("wave").agg(
+    return person_waves(spark, base_dir).where(F.col("hhidpn").isNotNull()).groupBy("wave").agg(
         F.approx_count_distinct("hhidpn", rsd).cast("double").alias("persons_estimate")
     )
 
@@ -79,18 +79,14 @@ def weighted_answers_by_wave(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_answers(core_panel(spark, base_dir), weights, "rwtresp")
 
 
-def _persons(df: DataFrame) -> DataFrame:
-    return df.where(F.col("hhidpn").isNotNull() & F.col("wave").isNotNull()).select("hhidpn", "wave").distinct()
-
-
 def supplement_response_rate(spark: SparkSession, base_dir: str, first_wave: float = 5.0,
                              last_wave: float = 13.0) -> DataFrame:
     """Per aligned wave: core respondents, supplement respondents, and how many of the latter
     are core respondents of that wave."""
-    waves = F.col("wave").between(first_wave, last_wave)
-    core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
-    core = _persons(core).where(waves).withColumn("in_core", F.lit(True))
-    supp = _persons(supp).where(waves).withColumn("in_supp", F.lit(True))
+    known = F.col("hhidpn").isNotNull() & F.col("wave").between(first_wave, last_wave)
+    core, supp = build_all(lambda: person_waves(spark, base_dir), lambda: supplement_person_waves(spark, base_dir))
+    core = core.where(known).withColumn("in_core", F.lit(True))
+    supp = supp.where(known).withColumn("in_supp", F.lit(True))
     both = core.join(supp, ["hhidpn", "wave"], "full")
     return both.groupBy("wave").agg(
         F.count("in_core").alias("core_persons"),
@@ -101,7 +97,30 @@ def supplement_response_rate(spark: SparkSession, base_dir: str, first_wave: flo
 
 def supplement_persons_not_in_core(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplement person-waves without a core interview in the wave they are aligned to."""
-    core, supp = build_all(lambda: core_panel(spark, base_dir), lambda: supplement_panel(spark, base_dir))
-    supp = supp.where(F.col("hhidpn").isNotNull()).select("hhidpn", "wave").distinct()
-    core = core.select("hhidpn", "wave")
-    return supp.join(core, ["hhidpn", "wave"], "left_anti")
+    core, supp = build_all(lambda: person_waves(spark, base_dir), lambda: supplement_person_waves(spark, base_dir))
+    return supp.where(F.col("hhidpn").isNotNull()).join(core, ["hhidpn", "wave"], "left_anti")
+
+
+def home_value_expectations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compares the chances that people gave for a change of their home's value with what it did
+    by the next wave.
+
+    Per wave and chance: answers whose household told the value in both waves, and how many values
+    ``rose`` or ``fell``.  Each member of a household counts on their own.
+    """
+    panel, households = build_all(lambda: core_panel(spark, base_dir), lambda: household_panel(spark, base_dir))
+    chance = F.col("rpr_home_value_x_percent")
+    answers = panel.where(F.col("hhidpn").isNotNull() & chance.between(0, 100)).select(
+        "hhidpn", "hhid", "wave", chance.alias("chance")
+    ).distinct()
+    known = households.where(F.col("home_value").isNotNull() & ~is_sentinel("home_value"))
+    later = Window.partitionBy("hhid").orderBy("wave")
+    changes = known.select(
+        "hhid", "wave", F.lead("wave").over(later).alias("next_wave"),
+        (F.lead("home_value").over(later) - F.col("home_value")).alias("change"),
+    ).where(F.col("next_wave") == F.col("wave") + 1)
+    return answers.join(changes, ["hhid", "wave"]).groupBy("wave", "chance").agg(
+        F.count("*").alias("answers"),
+        F.count(F.when(F.col("change") > 0, 1)).alias("rose"),
+        F.count(F.when(F.col("change") < 0, 1)).alias("fell"),
+    )

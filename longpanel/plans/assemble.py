@@ -21,7 +21,7 @@ from longpanel.config import (
 )
 from longpanel.operators.combine import join_sources, wave_coverage
 from longpanel.plans.building import build_all
-from longpanel.plans.panel import PANEL_COLUMNS, core_panel, supplement_panel
+from longpanel.plans.panel import PANEL_COLUMNS, core_panel, person_waves, supplement_panel
 from longpanel.plans.wide import (
     long_panel,
     wide_core,
@@ -190,9 +190,8 @@ def coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def core_wide_key_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wave: core persons, how many find a wide-core person-wave, and how many do not."""
-    core, wide = build_all(lambda: core_panel(spark, base_dir), lambda: wide_core_panel(spark, base_dir))
-    core = core.where(F.col("hhidpn").isNotNull() & F.col("wave").isNotNull())
-    persons = core.select(*KEYS).distinct()
+    persons, wide = build_all(lambda: person_waves(spark, base_dir), lambda: wide_core_panel(spark, base_dir))
+    persons = persons.where(F.col("hhidpn").isNotNull())
     wide = wide.select(*KEYS).withColumn("matched", F.lit(True))
     joined = persons.join(wide, KEYS, "left")
     agg = joined.groupBy("wave").agg(

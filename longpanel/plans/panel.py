@@ -156,6 +156,31 @@ def read_waves(
     return out.distinct() if distinct else out
 
 
+def person_waves(spark: SparkSession, base_dir: str, study: Study = CORE, years=CORE_YEARS, request=CORE_REQUEST,
+                 legacy=LEGACY_REQUEST) -> DataFrame:
+    """The distinct ``hhidpn`` and ``wave`` of the panel that a request gives, from ids alone.
+
+    One grouping by household lists the persons in any respondent file.  A household without a
+    member counts as a null person, as in the panel.
+    """
+    specs = plan_files(
+        spark, tb.read_table(spark, base_dir, tb.LAYOUT_FILES), tb.read_table(spark, base_dir, tb.FILE_LISTING),
+        study, years, request, legacy,
+    )
+    records = read_files(spark, tb.read_table(spark, base_dir, tb.DATA_LINES), specs)
+    person = F.col("role") == RESPONDENT
+    # Collected sets leave nulls out, so a blank person number is marked.
+    member = F.when(person, F.coalesce("pn", F.lit(NULL_KEY_PREFIX)))
+    households = (
+        records.where(person | F.col("hhid").isNotNull()).groupBy("year", "hhid").agg(F.collect_set(member).alias("pn"))
+    )
+    persons = unsalt_key(households.select("year", "hhid", F.explode_outer("pn").alias("pn")), "pn")
+    wave = wave_from_year("year")
+    if study.kind == "supplement":
+        wave = align_wave(wave)
+    return persons.select(person_key("hhid", "pn").alias("hhidpn"), wave.alias("wave")).distinct()
+
+
 def _with_person_key(df: DataFrame) -> DataFrame:
     return df.withColumn("hhidpn", person_key("hhid", "pn"))
 
@@ -190,6 +215,11 @@ def core_panel_with_assets(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_person_key(df).select(*PANEL_COLUMNS, *ASSET_REQUEST.values())
 
 
+def supplement_person_waves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct persons and aligned waves of the supplement panel."""
+    return person_waves(spark, base_dir, SUPPLEMENT, SUPPLEMENT_YEARS, SUPPLEMENT_REQUEST, None)
+
+
 def supplement_panel(spark: SparkSession, base_dir: str, years=SUPPLEMENT_YEARS,
                      request=SUPPLEMENT_REQUEST) -> DataFrame:
     """The mail supplement as a long panel whose waves are aligned to the preceding core wave

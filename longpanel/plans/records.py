@@ -8,13 +8,14 @@ than one partial aggregate per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longpanel.config import CORE, CORE_REQUEST, CORE_YEARS, LEGACY_REQUEST
 from longpanel.functions.text import (
     RAW_NUMERIC_OK,
     clean_field,
+    is_decimal,
     is_sentinel,
     parse_number,
     parse_text,
@@ -86,22 +87,70 @@ def parse_section_file(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def fields_of_files(layout_files: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per layout program, keyed by study, year and stem: its ``layout`` path and an array
+    of its ``fields`` with their positions."""
+    fields = layout_fields_by_file(layout_files)
+    fields = fields if where is None else fields.where(where)
+    field = F.struct("name", "kind", F.col("start_pos").alias("start"), (F.col("end_pos") - F.col("start_pos") + 1).alias("length"))
+    return fields.groupBy("study", "year", "stem", F.col("path").alias("layout")).agg(F.collect_list(field).alias("fields"))
+
+
 def malformed_fields(layout_files: DataFrame, data_lines: DataFrame) -> DataFrame:
     """Numeric fields whose text is neither blank nor a decimal number, one row per line and
     field: ``path, line_no, name, raw``.
 
-    Lines are joined with one row per numeric field of their layout (a broadcast table of a
-    few thousand rows that does not grow with the data); the expansion and the check run in
-    generated code and only offending fields leave the task.
+    A line meets one row with all numeric fields of its layout, and only offending fields become
+    rows of their own.
     """
-    numeric = layout_fields_by_file(layout_files).where(F.col("kind") == "numeric").select(
-        "study", "year", "stem", "name", "start_pos", (F.col("end_pos") - F.col("start_pos") + 1).alias("len")
-    )
+    numeric = fields_of_files(layout_files, F.col("kind") == "numeric")
     joined = lines_with_layout(data_lines.select("path", "line_no", "line"), numeric)
-    raw = raw_field(F.col("_record"), F.col("start_pos"), F.col("len"))
-    cells = joined.select("path", "line_no", "name", raw.alias("raw"))
-    bad = cells.where(~F.col("raw").rlike(RAW_NUMERIC_OK))
-    return bad.select("path", "line_no", "name", clean_field("raw").alias("raw"))
+
+    def text(field) -> Column:
+        return raw_field(F.col("_record"), field["start"], field["length"])
+
+    bad = F.filter("fields", lambda field: ~text(field).rlike(RAW_NUMERIC_OK))
+    cells = joined.select("path", "line_no", "_record", F.explode(bad).alias("field"))
+    return cells.select("path", "line_no", F.col("field.name").alias("name"), clean_field(text(F.col("field"))).alias("raw"))
+
+
+def answer_codebook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A codebook of every variable in every file, from the records themselves.
+
+    Per layout path and name: the ``label``, the number of ``records``, ``answers`` and
+    ``distinct_answers``, the ``minimum`` and ``maximum`` of numbers, and the ``commonest`` answer
+    as written (the first by code points among equally frequent ones).  Blank fields, numeric
+    fields without a number, and text that stands for a missing value are no answers.
+
+    Equal answers are counted before anything else, so the rest works on distinct ones.
+    """
+    layout_files = tb.read_table(spark, base_dir, tb.LAYOUT_FILES)
+    lines = lines_with_layout(tb.read_table(spark, base_dir, tb.DATA_LINES).select("path", "line"), fields_of_files(layout_files))
+    cells = lines.select("layout", "_record", F.explode("fields").alias("field"))
+    text = clean_field(raw_field(F.col("_record"), F.col("field.start"), F.col("field.length")))
+    numeric = F.col("field.kind") == "numeric"
+    answer = F.when(numeric, F.when(is_decimal(text), text)).otherwise(parse_text(text))
+    counts = cells.groupBy("layout", F.col("field.name").alias("name"), numeric.alias("numeric"), answer.alias("answer")).agg(
+        F.count("*").alias("times")
+    )
+    given = F.col("answer").isNotNull()
+    number = F.when(F.col("numeric"), parse_number("answer"))
+    profile = counts.groupBy("layout", "name").agg(
+        F.sum("times").alias("records"),
+        F.sum(F.when(given, F.col("times")).otherwise(0)).alias("answers"),
+        F.count("answer").alias("distinct_answers"),
+        F.min(number).alias("minimum"),
+        F.max(number).alias("maximum"),
+        F.min(F.when(given, F.struct(-F.col("times"), "answer"))).alias("top"),
+    )
+    labels = layouts.label_catalog(layout_files).groupBy("path", F.upper("name").alias("name")).agg(F.first("label").alias("label"))
+    fields = layouts.layout_catalog(layout_files).select("path", "name").distinct()
+    found = fields.join(labels, ["path", "name"], "left").join(profile.withColumnRenamed("layout", "path"), ["path", "name"], "left")
+    return found.select(
+        "path", "name", "label",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records", "answers", "distinct_answers")],
+        "minimum", "maximum", F.col("top.answer").alias("commonest"),
+    )
 
 
 def malformed_field_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

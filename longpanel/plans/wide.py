@@ -28,7 +28,7 @@ from longpanel.functions.stata import (
     stata_missing_code,
     without_stata_missing,
 )
-from longpanel.operators.reshape import match_columns, melt, pivot_features, split_name, wide_to_long
+from longpanel.operators.reshape import match_columns, melt, split_name, wide_to_long
 from longpanel.sources import tables as tb
 from longpanel.sources.stata import describe, read_stata
 
@@ -214,11 +214,12 @@ def melt_wide_cells(spark: SparkSession, base_dir: str, patterns=WIDE_CORE_PATTE
 
 
 def pivot_wide_cells(spark: SparkSession, base_dir: str, patterns=WIDE_CORE_PATTERNS) -> DataFrame:
-    """The melted cells pivoted back: one row per person-wave, a column per feature."""
-    cells = melt_wide_cells(spark, base_dir, patterns)
-    columns = match_columns(tb.read_table(spark, base_dir, tb.WIDE_CORE).columns, patterns)
-    features = list(dict.fromkeys(split_name(c)[0] for c in columns if c != "hhidpn"))
-    return pivot_features(cells, features).select("hhidpn", "wave", *features)
+    """The melted cells with a column per feature: one row per person and wave.  All cells of a
+    person lie in one row of the wide file, so they are turned there and nothing is shuffled."""
+    w = wide_core(spark, base_dir)
+    cols = [c for c in match_columns(w.df.columns, patterns) if c != "hhidpn"]
+    types = {split_name(c)[0]: "double" for c in cols}
+    return wide_to_long(w.df, cols, value=w.missing_to_null, types=types)
 
 
 def long_panel(w: WideFile, patterns, id_col: str = "hhidpn") -> DataFrame:
@@ -354,6 +355,31 @@ def weighted_income_by_wave(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def supplement_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights with which the mail supplement's respondents stand for all core respondents.
+
+    Per person and wave: the ``core_weight``, and the ``weight`` that makes the supplement's
+    respondents of each gender and race add up to the core respondents' total of that group.
+    """
+    core, supplement = wide_core(spark, base_dir), wide_supplement(spark, base_dir)
+    waves = _waves(supplement, "hctots")
+    told = F.array(*[F.struct(F.lit(float(w)).alias("wave"), F.col(f"r{w}iwstat").alias("status"),
+                              F.col(f"r{w}wtresp").alias("core_weight")) for w in waves])
+    spent = F.array(*[F.struct(F.lit(float(w)).alias("wave"), F.col(f"h{w}ctots").alias("spending")) for w in waves])
+    respondents = core.df.select("hhidpn", "ragender", "raracem", F.inline(told)).where(
+        (F.col("status") == 1) & (F.col("core_weight") > 0) & ~is_stata_missing("core_weight", "double")
+    )
+    mailed = supplement.df.select("hhidpn", F.inline(spent)).where(~is_stata_missing("spending", "double"))
+    both = respondents.join(mailed.select("hhidpn", "wave", F.lit(True).alias("mailed")), ["hhidpn", "wave"], "left")
+    group = ["wave", "ragender", "raracem"]
+    totals = both.groupBy(*group).agg(
+        (F.sum("core_weight") / F.sum(F.when(F.col("mailed"), F.col("core_weight")))).alias("factor")
+    )
+    return both.where("mailed").join(totals, group).select(
+        pad_key("hhidpn").alias("hhidpn"), "wave", "core_weight", (F.col("core_weight") * F.col("factor")).alias("weight")
+    )
+
+
 def approx_income_quantiles_by_wave(spark: SparkSession, base_dir: str,
                                     accuracy: int = 100_000) -> DataFrame:
     """Median and 90th percentile of respondents' household income per wave, from a
@@ -435,6 +461,20 @@ FROM ok
 GROUP BY w
 """
 
+SUPPLEMENT_WEIGHTS_SQL = f"""
+WITH core AS ({_per_wave("SELECT hhidpn, ragender, raracem, {w} AS w, r{w}wtresp AS wt FROM wide_core WHERE r{w}iwstat = 1", SUPPLEMENT_WAVES)}),
+mailed AS ({_per_wave("SELECT hhidpn, {w} AS w, h{w}ctots AS spent FROM wide_supplement", SUPPLEMENT_WAVES)}),
+both_studies AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM mailed m WHERE m.hhidpn = c.hhidpn AND m.w = c.w AND m.spent < {DOUBLE_MISSING}) AS here
+  FROM core c WHERE c.wt > 0 AND c.wt < {DOUBLE_MISSING}
+)
+SELECT {PADDED_ID} AS hhidpn, CAST(w AS DOUBLE) AS wave, wt AS core_weight, wt * total / mailed_total AS weight
+FROM (
+  SELECT *, sum(wt) OVER g AS total, sum(wt) FILTER (WHERE here) OVER g AS mailed_total
+  FROM both_studies WINDOW g AS (PARTITION BY w, ragender, raracem)
+) WHERE here
+"""
+
 PANEL_ATTRITION_SQL = f"""
 WITH s AS ({_per_wave("SELECT hhidpn, {w} AS w, r{w}iwstat AS st FROM wide_core")}),
 p AS (
