@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,12 +117,21 @@ def common_types(frames: list[DataFrame]) -> dict[str, str]:
     return out
 
 
+def as_type(df: DataFrame, name: str, kind: str) -> Column:
+    """A column cast to ``kind``; whole numbers become text without a fraction, so 10 stays 10."""
+    value = F.col(name)
+    if kind == "string" and dict(df.dtypes)[name] in ("float", "double"):
+        whole = (value == F.floor(value)) & (F.abs(value) < 1e15)
+        return F.when(whole, value.try_cast("long").cast("string")).otherwise(value.cast("string"))
+    return value.cast(kind)
+
+
 def stack_waves(frames: list[DataFrame]) -> DataFrame:
     """Stacks frames by column name, columns in first-seen order; a column absent from a frame
     is null there, and a column whose type differs between frames takes one common type."""
     types = common_types(frames)
     cast = [
-        df.select(*[F.col(c).cast(types[c]).alias(c) for c in df.columns]) for df in frames
+        df.select(*[as_type(df, c, types[c]).alias(c) for c in df.columns]) for df in frames
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast)
 

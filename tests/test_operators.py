@@ -202,7 +202,7 @@ def test_stack_waves_harmonises_types(spark):
     stacked = stack_waves([a, b])
     assert stacked.columns == ["hhid", "pn_fin", "wave", "extra"]
     assert dict(stacked.dtypes)["pn_fin"] == "string"
-    assert rows_of(distinct_rows(stacked)) == [("000001", "10.0", 1.0, None), ("000002", "020", 2.0, 7.0)]
+    assert rows_of(distinct_rows(stacked)) == [("000001", "10", 1.0, None), ("000002", "020", 2.0, 7.0)]
     assert rows_of(distinct_rows(stacked, ["hhid"])) == [("000001",), ("000002",)]
 
 
@@ -239,3 +239,11 @@ def test_tiebreak_text(spark):
                                "v string, k string")
     got = [r[0] for r in df.select(tiebreak_text(F.col("v"), F.col("k"))).collect()]
     assert got == ["010", "010", None, None, None]
+
+
+def test_numbers_stacked_with_text_stay_as_they_are(spark):
+    from longpanel.operators.combine import stack_waves
+
+    numbers = spark.createDataFrame([(10.0,), (2.5,), (None,)], "answer double")
+    text = spark.createDataFrame([("010",)], "answer string")
+    assert {row.answer for row in stack_waves([numbers, text]).collect()} == {"10", "2.5", None, "010"}
