@@ -100,18 +100,15 @@ def malformed_fields(layout_files: DataFrame, data_lines: DataFrame) -> DataFram
     """Numeric fields whose text is neither blank nor a decimal number, one row per line and
     field: ``path, line_no, name, raw``.
 
-    A line meets one row with all numeric fields of its layout, and only offending fields become
-    rows of their own.
+    A line meets one row with all numeric fields of its layout.  They are taken apart and checked
+    in generated code, so only offending fields leave the task.
     """
     numeric = fields_of_files(layout_files, F.col("kind") == "numeric")
     joined = lines_with_layout(data_lines.select("path", "line_no", "line"), numeric)
-
-    def text(field) -> Column:
-        return raw_field(F.col("_record"), field["start"], field["length"])
-
-    bad = F.filter("fields", lambda field: ~text(field).rlike(RAW_NUMERIC_OK))
-    cells = joined.select("path", "line_no", "_record", F.explode(bad).alias("field"))
-    return cells.select("path", "line_no", F.col("field.name").alias("name"), clean_field(text(F.col("field"))).alias("raw"))
+    fields = joined.select("path", "line_no", "_record", F.inline("fields"))
+    cells = fields.select("path", "line_no", "name", raw_field(F.col("_record"), F.col("start"), F.col("length")).alias("raw"))
+    bad = cells.where(~F.col("raw").rlike(RAW_NUMERIC_OK))
+    return bad.select("path", "line_no", "name", clean_field("raw").alias("raw"))
 
 
 def answer_codebook(spark: SparkSession, base_dir: str) -> DataFrame:
