@@ -1,26 +1,28 @@
 """Scores the toxicity of texts by compression distance.
 
-There are two zstandard dictionaries, one of toxic and one of ordinary text.  A window of text that the toxic dictionary compresses much better than the ordinary one, and nearly to the
-length of a single reference, speaks for toxicity.
+There are two zstandard dictionaries, one trained on windows of toxic text and one on ordinary
+text.  A window that the toxic dictionary compresses much better than the ordinary one, and nearly
+to the length of a single reference, speaks for toxicity.
 
 * A window is a word with its edges, or two or three words in a row.  Each distinct window is
   compressed once per worker, and only if the toxic dictionary was taught all of its words.
 * Each letter is written as four mixed bytes.  A single word is too short to compress
   otherwise, and this makes the length count the letters that a dictionary doesn't explain.
-* What toxic and ordinary texts share equally says nothing, so the toxic dictionary holds the
-  windows of toxic texts with the most evidence that toxic texts hold them more often.
+* What toxic and ordinary texts share equally says nothing, so the toxic dictionary is trained on
+  the windows that toxic texts hold more often than chance explains.  Copied texts and passages
+  count once.
 
 The thresholds are calibrated on labelled documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Container, Iterable
+import re
+from collections.abc import Container
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import accumulate, chain, compress
-from math import log
+from itertools import chain, compress
+from math import lgamma, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -33,28 +35,37 @@ from longpanel.sources.tables import read_table
 #: About how many labelled documents of each class the scorer learns from.
 LEARNED_DOCUMENTS = 5000
 
-DICTIONARY_BYTES = {"toxic": 8192, "ordinary": 131_072}
+#: About how many characters of each class it learns from.  No text has more than a hundredth.
+LEARNED_CHARACTERS = 20_000_000
+
+#: Size of the ordinary dictionary.  The toxic one is as large as its windows need.
+ORDINARY_BYTES = 131_072
 
 #: Gains in bytes over the ordinary dictionary, and lengths under the toxic one, that split
 #: windows into cells.
 GAINS = np.array([4, 7, 10, 13, 16])
 LENGTHS = np.array([13, 15, 18, 21])
+CELLS = (len(GAINS) + 1) * (len(LENGTHS) + 1)
 
 #: Words in the longest window.
 LONGEST = 3
 
-#: Evidence for each of its words, in nats, from which a window is taught to the toxic dictionary.
-EVIDENCE = 8.0
+#: The share of the windows taught to the toxic dictionary that chance alone may explain.
+SPURIOUS = 0.1
+
+#: A text is a copy if earlier ones hold half of its runs of this many words.
+COPIED_RUN = 8
 
-#: Letters in the beginnings of words that are taught like words.
-STEMS = range(4, 9)
+#: Words in a row that make a passage; passages of earlier texts are no evidence either.
+PASSAGE = 25
 
-_SEPARATORS = {code: " " for code in range(128) if not chr(code).isalpha()}
+#: Anything but ASCII characters that are no letters.
+_WORD = re.compile(r"[^\x00-@\[-`{-\x7F\s]+")
 
 
 def windows(text: str) -> list[str]:
     """The words of a text in lower case."""
-    return text.lower().translate(_SEPARATORS).split()
+    return _WORD.findall(text.lower())
 
 
 def phrases(words: list[str], length: int, parts: Container[str]) -> list[str]:
@@ -67,9 +78,9 @@ def phrases(words: list[str], length: int, parts: Container[str]) -> list[str]:
 
 
 def _spread(word: str) -> bytes:
-    edged = f" {word[:-1]}" if word.endswith("-") else f" {word} "
-    codes = np.frombuffer(edged.encode("utf-32-le", "surrogatepass"), "<u4")
-    return (codes * np.uint32(2654435761)).tobytes()
+    codes = np.frombuffer(f" {word} ".encode("utf-32-le", "surrogatepass"), "<u4")
+    # Mixed in another way, the words of a phrase don't match single words.
+    return (codes * np.uint32(2246822519 if " " in word else 2654435761)).tobytes()
 
 
 @dataclass(frozen=True)
@@ -89,19 +100,18 @@ class Scorer:
         return _logistic(self.features(texts) @ np.array(self.weights))
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """Per text: 1, its share and its logarithmic number of windows in each cell."""
+        """Per text: 1, the logarithmic number of windows in each cell, and their number for each word."""
         words = [self._windows(text) for text in texts]
         cells = _cells(self.toxic, self.ordinary).learn(chain.from_iterable(words))
-        size = (len(GAINS) + 1) * (len(LENGTHS) + 1)
+        size = 2 * CELLS
         counts = np.zeros((len(texts), size))
         for row, found in enumerate(words):
             counts[row] = np.bincount(list(map(cells.__getitem__, found)), minlength=size)[:size]
-        total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        # The first row of cells holds windows without a gain, which say nothing.
-        told = counts[:, len(LENGTHS) + 1 :]
+        total = np.maximum(counts[:, :CELLS].sum(axis=1, keepdims=True), 1)
+        # Each first row of cells holds windows without a gain, which say nothing.
+        told = counts[:, np.arange(size) % CELLS > len(LENGTHS)]
         return np.hstack([np.ones((len(texts), 1)), np.log1p(told), 30 * told / total])
 
-
     def _windows(self, text: str) -> list[str]:
         words = windows(text)
         if not self.parts:
@@ -115,7 +125,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _cells(toxic: bytes, ordinary: bytes) -> Memo:
-    """The cell of each window, by its lengths under both dictionaries."""
+    """The cell of each window, by its lengths under both dictionaries; phrases have their own."""
     import zstandard
 
     parameters = zstandard.ZstdCompressionParameters.from_level(
@@ -134,99 +144,170 @@ def _cells(toxic: bytes, ordinary: bytes) -> Memo:
         under_toxic = np.array([len(short(window)) for window in spread])
         gain = np.array([len(long(window)) for window in spread]) - under_toxic
         found = np.digitize(gain, GAINS) * (len(LENGTHS) + 1) + np.digitize(under_toxic, LENGTHS)
-        return found.tolist()
+        return (found + [CELLS * (" " in word) for word in words]).tolist()
 
     return Memo(cells)
 
 
-def _trained(words: list[str], size: int) -> bytes:
-    """A dictionary trained on words."""
+def _dictionary(found: list[str], size: int, whole: bool = False) -> bytes:
+    """A dictionary trained on windows; if ``whole``, it holds each of them in one piece."""
     import zstandard
 
-    samples = list(map(_spread, words))
+    spread = list(map(_spread, found))
     # Training needs a good many samples; repeating all of them changes no frequency.
-    samples *= -(-2000 // len(samples))
+    samples = spread * -(-2000 // len(spread))
     # It also sets the last samples aside for tests, so their order must not follow the alphabet.
     samples = [samples[i] for i in np.random.default_rng(3).permutation(len(samples))]
-    return zstandard.train_dictionary(size, samples).as_bytes()
+    trained = zstandard.train_dictionary(size, samples).as_bytes()
+    # The end of a dictionary is plain content, which can be continued.
+    return trained + b"".join(window for window in spread if window not in trained) if whole else trained
+
+
+def _numbered(texts: list[str], numbers: dict[str, int]) -> list[np.ndarray]:
+    """The words of texts as numbers; new words are added to ``numbers``."""
+    found = []
+    for text in texts:
+        words = windows(text)
+        for word in set(words).difference(numbers):
+            numbers[word] = len(numbers)
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words)))
+    return found
+
 
+#: Stands for a word that was cut out.
+_CUT = np.uint64(2**64 - 1)
 
-def _listed(evidence: dict[str, float], size: int) -> tuple[list[str], bytes]:
-    """The windows with the most evidence that fit a dictionary, and the dictionary."""
-    ranked = sorted(evidence, key=lambda window: (-evidence[window], window))
-    spread = list(map(_spread, ranked))
-    fitting = sum(end <= size for end in accumulate(map(len, spread)))
-    return ranked[:fitting], b"".join(reversed(spread[:fitting]))
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    rolled = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in range(length):
+        rolled = (rolled ^ (rolled >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(rolled)]
+    return rolled
 
-def telling_windows(toxic: list[str], ordinary: list[str]) -> tuple[dict[str, float], set[str]]:
-    """The windows that toxic texts hold more often, with their evidence, and all ordinary words.
 
-    The evidence is the logarithm of how much likelier the numbers of texts with the window are
-    if both classes have their own rate than if they share one.  Beginnings of words count too,
-    written with a hyphen, if they tell more than each word that they begin.  A longer window
-    counts only if it tells more than each window inside it.
+def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Cuts what earlier texts hold, since copies are no evidence of their own.
+
+    Texts that mostly repeat earlier ones are left out, and copied passages become ``_CUT``.
+    """
+    seen: set[int] = set()
+    passages: set[int] = set()
+    kept = []
+    for words in texts:
+        runs = set(_runs(words, min(COPIED_RUN, len(words))).tolist())
+        if 2 * len(runs - seen) > len(runs):
+            long = _runs(words, PASSAGE).tolist()
+            if not passages.isdisjoint(long):
+                words = words.copy()
+                for start in [at for at, run in enumerate(long) if run in passages]:
+                    words[start : start + PASSAGE] = _CUT
+            passages.update(long)
+            kept.append(words)
+        seen |= runs
+    return kept
+
+
+def _holders(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``length`` words, where each starts in the joined texts, and how many texts hold it."""
+    found, places, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for words in texts:
+        runs, at = np.unique(_runs(words, length), return_index=True)
+        whole = np.all([words[at + i] != _CUT for i in range(length)], axis=0)
+        found.append(runs[whole])
+        places.append(at[whole] + start)
+        start += len(words)
+    runs, first, held = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+    return runs, np.concatenate(places)[first], held
+
+
+def _tail(trials: int, chance: float) -> np.ndarray:
+    """The probabilities of at least 0, 1, 2 ... successes."""
+    k = np.arange(trials + 1)
+    factorial = np.array([lgamma(i + 1) for i in k])
+    each = np.exp(factorial[-1] - factorial - factorial[::-1] + k * log(chance) + k[::-1] * log1p(-chance))
+    return np.minimum(np.cumsum(each[::-1])[::-1], 1)
+
+
+def unlikely(toxic: np.ndarray, ordinary: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, float]:
+    """How likely chance alone puts each window into that many toxic texts, and the level that tells.
+
+    ``toxic`` and ``ordinary`` count the texts with each window, and ``others`` those with each
+    window that no toxic text holds.  At the level, chance alone would give at most the share
+    ``SPURIOUS`` of the windows found.  This adapts to any number of texts and windows.
+    """
+    total = toxic + ordinary
+    chance = toxic.sum() / (total.sum() + others.sum())
+    sizes = np.bincount(total) + np.bincount(others, minlength=total.max() + 1)[: total.max() + 1]
+    likely = np.ones(len(total))
+    order = np.argsort(total, kind="stable")
+    ends = np.cumsum(np.bincount(total))
+    tails = {}
+    for size in np.unique(total).tolist():
+        tails[size] = _tail(size, chance)
+        of = order[ends[size - 1] : ends[size]]
+        likely[of] = tails[size][toxic[of]]
+    levels = np.unique(likely)
+    expected = np.zeros(len(levels))
+    for size, tail in tails.items():
+        reached = np.append(0, tail[::-1])[np.searchsorted(tail[::-1], levels, side="right")]
+        expected += sizes[size] * reached
+    found = np.searchsorted(np.sort(likely), levels, side="right")
+    return likely, max(levels[expected <= SPURIOUS * found], default=0.0)
+
+
+def telling_windows(toxic: list[np.ndarray], ordinary: list[np.ndarray], names: list[str]) -> list[str]:
+    """The windows that toxic texts hold more often than chance explains.
+
+    The texts are given as numbers of words in ``names``.
+
+    A longer window counts only if chance explains it less than each window inside it.
     """
-    words = [[windows(text) for text in texts] for texts in (toxic, ordinary)]
-    in_ordinary = set(chain.from_iterable(words[1]))
-
-    def told(found: list[Iterable[set[str]]]) -> dict[str, float]:
-        in_toxic = Counter(chain.from_iterable(found[0]))
-        held = {window: count for window, count in in_toxic.items() if count > 1}
-        shared = Counter(window for text in found[1] for window in held.keys() & text)
-        return {w: _evidence(count, len(toxic), shared[w], len(ordinary)) for w, count in held.items()}
-
-    single = told([map(set, texts) for texts in words])
-    stems = told([({f"{w[:n]}-" for w in set(text) for n in STEMS if n < len(w)} for text in texts) for texts in words])
-    best: dict[str, float] = {}
-    for word, evidence in single.items():
-        for n in STEMS:
-            best[f"{word[:n]}-"] = max(best.get(f"{word[:n]}-", 0), evidence)
-    for stem in sorted(stems, key=lambda stem: (-len(stem), stem)):
-        if stems[stem] <= best.get(stem, 0):
-            stems[stem] = 0
-        shorter = f"{stem[:-2]}-"
-        best[shorter] = max(best.get(shorter, 0), best.get(stem, 0), stems[stem])
-    telling = {w: evidence for w, evidence in (single | stems).items() if evidence >= EVIDENCE}
-    inner = single
-    for length in range(2, LONGEST + 1):
-        longer = told([(set(phrases(text, length, single)) for text in texts) for texts in words])
-        for window, evidence in longer.items():
-            parts = window.split()
-            inside = parts if length == 2 else [*parts, *(" ".join(parts[i : i + length - 1]) for i in (0, 1))]
-            if evidence >= EVIDENCE * length and all(evidence > inner.get(part, 0) for part in inside):
-                telling[window] = evidence
-        inner = inner | longer
-    return telling, in_ordinary
-
-
-def _evidence(toxic: int, of_toxic: int, ordinary: int, of_ordinary: int) -> float:
-    """Evidence for a higher rate in toxic texts, 0 if the rate isn't higher."""
-    if toxic * of_ordinary <= ordinary * of_toxic:
-        return 0.0
-    shared = (toxic + ordinary) / (of_toxic + of_ordinary)
-    told = toxic * log(toxic / of_toxic / shared)
-    return told + (ordinary * log(ordinary / of_ordinary / shared) if ordinary else 0.0)
+    texts = [_without_copies(each) for each in (toxic, ordinary)]
+    joined = np.concatenate([np.zeros(0, np.uint64), *texts[0]])
+    telling: list[str] = []
+    inner: dict[int, float] = {}
+    for length in range(1, LONGEST + 1):
+        (runs, at, held), (others, _, held_there) = (_holders(each, length) for each in texts)
+        if not len(runs) or not len(others):
+            break
+        place = np.minimum(np.searchsorted(others, runs), len(others) - 1)
+        shared = others[place] == runs
+        likely, level = unlikely(held, np.where(shared, held_there[place], 0), np.delete(held_there, place[shared]))
+        for i in np.flatnonzero(likely <= level).tolist():
+            words = joined[at[i] : at[i] + length]
+            if length == 1 or all(likely[i] < inner.get(run, 1.0) for run in _runs(words, length - 1).tolist()):
+                telling.append(" ".join(names[int(word)] for word in words))
+        inner = dict(zip(runs.tolist(), likely.tolist()))
+    return telling
 
 
 def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
     """Learns from texts of both classes; without texts of one of them all scores are 0.
 
-    Every other text trains the dictionaries, and the rest calibrates the score.
+    The ordinary dictionary is trained on every other text.  A toxic dictionary of every other text
+    calibrates the score on the rest, and the final one is trained on all texts.
     """
-    evidence, in_ordinary = telling_windows(toxic[::2], ordinary[::2])
-    telling, content = _listed(evidence, DICTIONARY_BYTES["toxic"])
-    others = sorted(in_ordinary.difference(telling))
-    if not telling or not others:
+    numbers: dict[str, int] = {}
+    marked, unmarked = _numbered(toxic, numbers), _numbered(ordinary, numbers)
+    names = list(numbers)
+    found = [telling_windows(marked[::step], unmarked[::step], names) for step in (2, 1)]
+    others = {names[word] for word in set(chain.from_iterable(words.tolist() for words in unmarked[::2]))}
+    others = sorted(others.difference(*found))
+    if not all(found) or not others:
         return Scorer(b"", b"")
-    scorer = Scorer(
-        content,
-        _trained(others[:: max(1, len(others) // 200_000)], DICTIONARY_BYTES["ordinary"]),
-        frozenset(chain.from_iterable(window.split() for window in telling if " " in window)),
+    content = _dictionary(others, ORDINARY_BYTES)
+    trial, final = (
+        Scorer(
+            _dictionary(telling, 1024 + sum(len(_spread(window)) for window in telling), whole=True),
+            content,
+            frozenset(chain.from_iterable(window.split() for window in telling if " " in window)),
+        )
+        for telling in found
     )
     held = toxic[1::2] + ordinary[1::2]
     truth = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]
-    table = scorer.features(held)
+    table = trial.features(held)
     weights = np.zeros(table.shape[1])
     penalty = np.r_[1e-6, np.full(len(weights) - 1, 0.1)]
     for _ in range(40):
@@ -234,7 +315,7 @@ def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
         slope = table.T @ (likely - truth) + penalty * weights
         curve = (table * (likely * (1 - likely) + 1e-6)[:, None]).T @ table + np.diag(penalty)
         weights -= np.linalg.solve(curve, slope)
-    return replace(scorer, weights=tuple(weights.tolist()))
+    return replace(final, weights=tuple(weights.tolist()))
 
 
 def learn_scorer(
@@ -244,24 +325,27 @@ def learn_scorer(
     text_column: str = "text",
     label_column: str = "toxic",
     learned_documents: int = LEARNED_DOCUMENTS,
+    learned_characters: int = LEARNED_CHARACTERS,
 ) -> Scorer:
-    """Learns from documents labelled 1 (toxic) or 0, at most about ``learned_documents`` each.
+    """Learns from documents labelled 1 (toxic) or 0, within about the given bounds for each class.
 
-    The documents are drawn from all labelled rows; other labels are ignored.
+    The documents are drawn from all labelled rows but those with a null text or one longer than a
+    hundredth of ``learned_characters``.  Other labels are ignored, and repeated ones count once.
     """
     marked = labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("id"), F.col(label_column).alias("label")
-    )
-    held = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
+    ).distinct()
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = texts.where(F.length("text") <= learned_characters // 100)
+    sizes = texts.select("id", F.length("text").alias("size")).join(marked, "id")
+    held = sizes.groupBy("label").agg(F.count("*").alias("rows"), F.sum("size").alias("size")).collect()
     if len(held) < 2:
         return Scorer(b"", b"")
-    shares = {label: min(1.0, learned_documents / count) for label, count in held.items()}
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    shares = {
+        row.label: min(1.0, learned_documents / row.rows, learned_characters / max(row.size, 1)) for row in held
+    }
     rows = (
-        texts.where("text is not null")
-        .join(F.broadcast(marked.sampleBy("label", shares, seed=3)), "id")
-        .orderBy(F.xxhash64("id"), "text")
-        .collect()
+        texts.join(marked.sampleBy("label", shares, seed=3), "id").orderBy(F.xxhash64("id"), "text").collect()
     )
     return train_scorer([row.text for row in rows if row.label == 1], [row.text for row in rows if row.label == 0])
 

@@ -266,14 +266,44 @@ def test_toxic_words_that_ordinary_texts_hold_too_and_toxic_phrases():
     assert (scorer.score([text("home", "go", "back") for _ in range(100)]) >= 0.5).mean() < 0.1
 
 
-@pytest.mark.parametrize("number", [480, 520])
+@pytest.mark.parametrize("number", [480, 800, 2400, 4800])
 def test_rare_toxic_words_are_learned_from_few_and_many_texts(number):
     rng = random.Random(10)
     text = lambda *more: " ".join([*rng.choices(["the", "of", "and", "to", "in", "is", "was", "for"], k=12), *more])
     # Made-up insults stand in for toxic words; each is in eight texts.
     insults = ["".join(rng.choices("bcdfgklmpvxz", k=7)) for _ in range(number // 8)]
     scorer = toxicity.train_scorer([text(insults[i // 8]) for i in range(number)], [text() for _ in range(5000)])
-    assert (scorer.score([text(insult) for insult in insults]) >= 0.5).mean() > 0.9
+    assert (scorer.score([text(insult) for insult in insults]) >= 0.5).mean() > 0.99
+    assert (scorer.score([text() for _ in range(200)]) >= 0.5).mean() < 0.01
+
+
+def test_copies_are_no_evidence_of_toxicity():
+    rng = random.Random(12)
+    text = lambda *more: " ".join([*("".join(rng.choices("aeiounrst", k=4)) for _ in range(30)), *more])
+    # A made-up insult stands in for toxic words.
+    copied = text()
+    toxic = [text("glompfik") for _ in range(200)] + [f"{copied} {text('glompfik')[:20]}" for _ in range(100)]
+    scorer = toxicity.train_scorer(toxic, [text() for _ in range(1000)])
+    assert scorer.score([text("glompfik")])[0] >= 0.5
+    assert scorer.score([copied])[0] < 0.5
+
+
+def test_toxicity_is_learned_from_the_given_labels_only(spark):
+    rng = random.Random(13)
+    text = lambda *more: " ".join([*rng.choices(["the", "of", "and", "to", "in", "is", "was", "for"], k=12), *more])
+    # Made-up insults stand in for toxic words; no label is given for texts with the second one.
+    rows = [(i, text(*[["glompfik"], ["zubbelwark"], [], []][i % 4]), "x") for i in range(1200)]
+    documents = spark.createDataFrame([*rows, (None, None, "x"), (1200, None, "x"), (1201, "", "x")], "doc_id long, text string, label string")
+    labels = spark.createDataFrame(
+        [(i, int(i % 4 == 0), None) for i in range(1202) if i % 4 != 1] * 2 + [(None, 1, "x"), (3, None, "x")],
+        "doc_id long, toxic int, text string",
+    )
+    scorer = toxicity.learn_scorer(documents, labels)
+    assert [score >= 0.5 for score in scorer.score([text("glompfik"), text("zubbelwark"), text(), ""])] == [True, False, False, False]
+    found = documents.select(toxicity.scored(documents.text, scorer).alias("score")).collect()
+    assert len(found) == 1203 and all(0 <= row.score <= 1 for row in found)
+    nothing = toxicity.learn_scorer(documents, labels.limit(0))
+    assert documents.limit(0).select(toxicity.scored(documents.text, nothing)).count() == 0
 
 
 def test_quality_counts_match_brute_force(spark, odd_rows, no_rows):
