@@ -191,20 +191,23 @@ def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
 
     Texts that mostly repeat earlier ones are left out, and copied passages become ``_CUT``.
     """
-    seen: set[int] = set()
-    passages: set[int] = set()
-    kept = []
-    for words in texts:
-        runs = set(_runs(words, min(COPIED_RUN, len(words))).tolist())
-        if 2 * len(runs - seen) > len(runs):
-            long = _runs(words, PASSAGE).tolist()
-            if not passages.isdisjoint(long):
-                words = words.copy()
-                for start in [at for at, run in enumerate(long) if run in passages]:
-                    words[start : start + PASSAGE] = _CUT
-            passages.update(long)
-            kept.append(words)
-        seen |= runs
+    if not texts:
+        return []
+    runs = [np.unique(_runs(words, min(COPIED_RUN, len(words)))) for words in texts]
+    distinct = np.array([*map(len, runs)])
+    first = np.unique(np.concatenate(runs), return_index=True)[1]
+    new = np.bincount(np.repeat(np.arange(len(texts)), distinct)[first], minlength=len(texts))
+    kept = [words for words, own in zip(texts, 2 * new > distinct) if own]
+
+    passages = [_runs(words, PASSAGE) for words in kept]
+    text = np.repeat(np.arange(len(kept)), [*map(len, passages)])
+    _, first, place = np.unique(np.concatenate(passages), return_index=True, return_inverse=True)
+    copied = np.flatnonzero(text[first][place] < text)
+    starts = np.cumsum([0, *map(len, passages)])
+    for number in np.unique(text[copied]).tolist():
+        kept[number] = kept[number].copy()
+        inside = copied[(copied >= starts[number]) & (copied < starts[number + 1])] - starts[number]
+        kept[number][(inside[:, None] + np.arange(PASSAGE)).ravel()] = _CUT
     return kept
 
 
