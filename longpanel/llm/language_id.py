@@ -24,8 +24,8 @@ UNKNOWN = "und"
 #: N-grams in a profile.
 PROFILE_SIZE = 400
 
-#: About how many documents of each language the profiles are learned from.
-DOCUMENTS_PER_LANGUAGE = 4000
+#: Texts whose n-grams are counted at once, which bounds the memory of a task.
+COUNTED_TEXTS = 200
 
 _EDGE = 1  # stands for the edge of a word; no letter has this code
 
@@ -82,28 +82,25 @@ def learn_profiles(
     text_column: str = "text",
     language_column: str = "lang",
     size: int = PROFILE_SIZE,
-    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
 ) -> Profiles:
-    """Learns a profile of each language in ``language_column``; rows without one are ignored.
+    """Learns a profile of each language in ``language_column`` from all of its texts.
 
-    At most about ``documents_per_language`` documents of a language, drawn from all of its
-    rows, are counted.  Without labelled rows there are no profiles.
+    Rows without a language or a text are ignored.  Without labelled rows there are no profiles.
     """
     labelled = documents.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
-    labelled = labelled.where("lang is not null")
-    held = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    shares = {lang: min(1.0, documents_per_language / count) for lang, count in held.items()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                kinds, counts = np.unique(np.concatenate([ngrams(text) for text in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": kinds, "n": counts})
+                for start in range(0, len(texts), COUNTED_TEXTS):
+                    grams = np.concatenate([ngrams(text) for text in texts.iloc[start : start + COUNTED_TEXTS]])
+                    kinds, counts = np.unique(grams, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": kinds, "n": counts})
 
-    sample = labelled.sampleBy("lang", shares, seed=5).where("text is not null") if shares else labelled
     by_rank = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = (
-        sample.mapInPandas(count, "lang string, gram long, n long")
+        labelled.where("lang is not null and text is not null")
+        .mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("rank", F.row_number().over(by_rank))
@@ -129,7 +126,7 @@ def predicted(text: Column, profiles: Profiles) -> Column:
 
 
 def least_score(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> float:
-    """The score that texts in a learned language exceed, judged on texts held out of the learning.
+    """The score that texts in a learned language exceed, judged on all texts held out of the learning.
 
     It lies below the median three times as far as the lowest twentieth of the scores begins,
     so a few wrong labels don't move it.  Without held-out texts it is 0.
@@ -139,12 +136,13 @@ def least_score(documents: DataFrame, text_column: str = "text", language_column
     held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 1
     profiles = learn_profiles(labelled.where(~held_out))
     held = labelled.where(held_out & F.col("lang").isin(profiles.languages))
-    share = min(1.0, DOCUMENTS_PER_LANGUAGE / max(1, held.count()))
-    rows = held.sample(share, seed=5).select(predicted(F.col("text"), profiles).alias("found")).collect()
-    scores = [row.found.score for row in rows if row.found.lang_pred != UNKNOWN]
-    if not scores:
+    found = held.select(predicted(F.col("text"), profiles).alias("found"))
+    # Rounded scores take few values, so exact quantiles of any number of them need little memory.
+    score = F.when(F.col("found.lang_pred") != UNKNOWN, F.round("found.score", 5))
+    scores = found.agg(F.percentile(score, F.array(F.lit(0.05), F.lit(0.5)))).first()[0]
+    if scores is None:
         return 0.0
-    low, middle = np.quantile(scores, [0.05, 0.5])
+    low, middle = scores
     return max(0.0, float(middle - 3 * (middle - low)))
 
 

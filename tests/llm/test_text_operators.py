@@ -8,7 +8,9 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from longpanel.llm import (
@@ -329,3 +331,32 @@ def test_cutoffs_reject_few_good_texts():
     # Too few labelled texts prove nothing.
     assert quality_rules.certified_cutoff(good // 100, poor, 0.005, 0.01) is None
     assert quality_rules.at_most(1, 3, 0.5) == pytest.approx(0.5)
+
+
+def test_languages_are_learned_from_every_text(spark):
+    # Made-up texts: the word of one text in 9,000 is in the profile, at the end.
+    texts = spark.range(9000).selectExpr("if(id = 4321, 'q', 'ab') text", "'en' lang")
+    profiles = language_id.learn_profiles(texts)
+    assert ord("q") in profiles.grams
+    assert profiles.ranks[0, np.searchsorted(profiles.grams, ord("b"))] < profiles.ranks[0, np.searchsorted(profiles.grams, ord("q"))]
+
+
+def test_least_score_counts_every_held_out_text(spark, monkeypatch):
+    # Made-up words; a stand-in for the scores shows how many texts are judged.
+    texts = spark.range(15000).selectExpr("concat('ab ', translate(id, '0123456789', 'abcdefghij')) text", "'en' lang")
+    held = texts.where("pmod(xxhash64(text), 3) = 1")
+    judged = spark.sparkContext.accumulator(0)
+    learned = language_id.Profiles({"en": [ord("a"), ord("b")]}, 400)
+
+    def judge(text, profiles):
+        @F.pandas_udf("lang_pred string, score double")
+        def run(batch: pd.Series) -> pd.DataFrame:
+            judged.add(len(batch))
+            return pd.DataFrame({"lang_pred": ["en"] * len(batch), "score": [0.5] * len(batch)})
+
+        return run(text)
+
+    monkeypatch.setattr(language_id, "learn_profiles", lambda documents: learned)
+    monkeypatch.setattr(language_id, "predicted", judge)
+    assert language_id.least_score(texts) == 0.5
+    assert judged.value == held.count() > 4000
