@@ -27,10 +27,11 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longpanel.llm.shared import Memo, stored
+from longpanel.llm.shared import RepeatMemo, stored
 from longpanel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -44,26 +45,26 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> Memo:
+def _word_ids(tokenizer_file: str) -> RepeatMemo:
     """Token ids, as packed unsigned 32-bit integers, of text without blanks."""
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     # Composed letters need no splitting or composing, which takes half of the time.
-    for_letters = Tokenizer.from_file(tokenizer_file)
-    for_letters.normalizer = normalizers.Lowercase()
-    for_letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for_letters = normalizers.Lowercase(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for_all = tokenizer.normalizer, tokenizer.pre_tokenizer
 
     def plain(word: str) -> bool:
         return word.isalpha() and (word.isascii() or word.lower().isalpha() and is_normalized("NFC", word))
 
-    def ids(words: list[str], by: Tokenizer) -> dict[str, bytes]:
+    def ids(words: list[str], steps: tuple) -> dict[str, bytes]:
         found = {}
+        tokenizer.normalizer, tokenizer.pre_tokenizer = steps
         # The library's results take far more memory than the ids, so few are held at a time.
         for start in range(0, len(words), 2000):
             part = words[start : start + 2000]
-            for word, one in zip(part, by.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            for word, one in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 found[word] = array("I", one.ids).tobytes()
         return found
 
@@ -72,12 +73,12 @@ def _word_ids(tokenizer_file: str) -> Memo:
         bare = [word[:-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else word for word in words]
         new = set(bare).difference(memo.known)
         letters = {word for word in new if plain(word)}
-        found = ids(list(letters), for_letters) | ids([".", ",", *new.difference(letters)], tokenizer)
+        found = ids(list(letters), for_letters) | ids([".", ",", *new.difference(letters)], for_all)
         for word, stem in zip(words, bare, strict=True):
             whole = found.get(stem) or memo.known.get(stem, b"")
             yield whole if word is stem else whole + found[word[-1]]
 
-    memo = Memo(encode)
+    memo = RepeatMemo(encode)
     return memo
 
 
@@ -110,23 +111,26 @@ def tokenised_pieces(
     """
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts take less memory in Arrow than in Python, where only some are held at a time.
+        for part in (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500)):
             rows = []
-            for doc_id, ids in zip(batch["id"], token_bytes(batch["text"].tolist(), tokenizer_file), strict=True):
+            doc_ids, texts = (column.to_pylist() for column in part.columns)
+            for doc_id, ids in zip(doc_ids, token_bytes(texts, tokenizer_file), strict=True):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), step)):
-                    part = ids[start : start + step]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield frame.astype({"doc_id": "Int64"})
+                    cut_ids = ids[start : start + step]
+                    rows.append((doc_id, piece, start // 4, len(cut_ids) // 4, zlib.crc32(cut_ids)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names)
 
     source = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
-    return source.mapInPandas(cut, PIECES)
+    return source.mapInArrow(cut, PIECES)
 
 
 # --- packing of one block -----------------------------------------------------------------

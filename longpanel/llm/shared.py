@@ -52,3 +52,32 @@ class Memo:
         if new:
             self.known.update(zip(new, self.compute(new), strict=True))
         return self.known
+
+
+class RepeatMemo(Memo):
+    """Remembers only keys that more than one call of ``learn`` asked for.
+
+    Most distinct words of a corpus are rare, so this takes far less memory.  A key's first call
+    is noted by its hash alone; a clash only means that a key is remembered early.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_500_000):
+        super().__init__(compute, limit)
+        self.asked = bytearray(1 << 23)
+        self.first_asked: list = []
+
+    def learn(self, keys: Iterable) -> dict:
+        for key in self.first_asked:
+            self.known.pop(key, None)
+        self.first_asked = []
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = list(set(keys).difference(self.known))
+        if new:
+            self.known.update(zip(new, self.compute(new), strict=True))
+        for key in new:
+            place = hash(key) % len(self.asked)
+            if not self.asked[place]:
+                self.asked[place] = 1
+                self.first_asked.append(key)
+        return self.known

@@ -25,6 +25,7 @@ from longpanel.llm import (
     toxicity,
     url_filter,
 )
+from longpanel.llm.shared import RepeatMemo
 
 SCHEMA = "doc_id long, text string, length string, block int, row string"
 ODD = [
@@ -360,3 +361,12 @@ def test_least_score_counts_every_held_out_text(spark, monkeypatch):
     monkeypatch.setattr(language_id, "predicted", judge)
     assert language_id.least_score(texts) == 0.5
     assert judged.value == held.count() > 4000
+
+
+def test_rare_words_are_not_remembered():
+    asked = []
+    memo = RepeatMemo(lambda keys: [asked.append(key) or key.upper() for key in keys])
+    for word in ("a", "b", "c", "d"):
+        known = memo.learn(["often", word])
+        assert (known["often"], known[word]) == ("OFTEN", word.upper())
+    assert asked.count("often") == 2 and set(known) == {"often", "d"}
