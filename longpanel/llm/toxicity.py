@@ -18,7 +18,7 @@ The thresholds are calibrated on labelled documents that the dictionaries have n
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain, compress
@@ -101,12 +101,14 @@ class Scorer:
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: 1, the logarithmic number of windows in each cell, and their number for each word."""
-        words = [self._windows(text) for text in texts]
-        cells = _cells(self.toxic, self.ordinary).learn(chain.from_iterable(words))
         size = 2 * CELLS
         counts = np.zeros((len(texts), size))
-        for row, found in enumerate(words):
-            counts[row] = np.bincount(list(map(cells.__getitem__, found)), minlength=size)[:size]
+        # The windows of a text take many times its memory, so few texts are taken apart at a time.
+        for start in range(0, len(texts), 100):
+            words = [self._windows(text) for text in texts[start : start + 100]]
+            cells = _cells(self.toxic, self.ordinary).learn(chain.from_iterable(words))
+            for row, found in enumerate(words, start):
+                counts[row] = np.bincount(list(map(cells.__getitem__, found)), minlength=size)[:size]
         total = np.maximum(counts[:, :CELLS].sum(axis=1, keepdims=True), 1)
         # Each first row of cells holds windows without a gain, which say nothing.
         told = counts[:, np.arange(size) % CELLS > len(LENGTHS)]
@@ -186,6 +188,21 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return rolled
 
 
+def _parts(runs: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of ``runs`` in eight parts by value, as sorting all at once takes much memory."""
+    for part in range(8):
+        yield np.flatnonzero(runs >> np.uint64(61) == part)
+
+
+def _first_places(runs: np.ndarray) -> np.ndarray:
+    """Where each run comes up first."""
+    found = np.empty(len(runs), np.int32)
+    for inside in _parts(runs):
+        _, first, place = np.unique(runs[inside], return_index=True, return_inverse=True)
+        found[inside] = inside[first][place]
+    return found
+
+
 def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
     """Cuts what earlier texts hold, since copies are no evidence of their own.
 
@@ -195,14 +212,15 @@ def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
         return []
     runs = [np.unique(_runs(words, min(COPIED_RUN, len(words)))) for words in texts]
     distinct = np.array([*map(len, runs)])
-    first = np.unique(np.concatenate(runs), return_index=True)[1]
+    places = _first_places(np.concatenate(runs))
+    first = places == np.arange(len(places))
     new = np.bincount(np.repeat(np.arange(len(texts)), distinct)[first], minlength=len(texts))
     kept = [words for words, own in zip(texts, 2 * new > distinct) if own]
+    del runs, places, first
 
     passages = [_runs(words, PASSAGE) for words in kept]
-    text = np.repeat(np.arange(len(kept)), [*map(len, passages)])
-    _, first, place = np.unique(np.concatenate(passages), return_index=True, return_inverse=True)
-    copied = np.flatnonzero(text[first][place] < text)
+    text = np.repeat(np.arange(len(kept), dtype=np.int32), [*map(len, passages)])
+    copied = np.flatnonzero(text[_first_places(np.concatenate(passages))] < text)
     starts = np.cumsum([0, *map(len, passages)])
     for number in np.unique(text[copied]).tolist():
         kept[number] = kept[number].copy()
@@ -213,15 +231,35 @@ def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
 
 def _holders(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of ``length`` words, where each starts in the joined texts, and how many texts hold it."""
-    found, places, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    found, places, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], 0
     for words in texts:
         runs, at = np.unique(_runs(words, length), return_index=True)
         whole = np.all([words[at + i] != _CUT for i in range(length)], axis=0)
         found.append(runs[whole])
-        places.append(at[whole] + start)
+        places.append((at[whole] + start).astype(np.int32))
         start += len(words)
-    runs, first, held = np.unique(np.concatenate(found), return_index=True, return_counts=True)
-    return runs, np.concatenate(places)[first], held
+    joined, starts = np.concatenate(found), np.concatenate(places)
+    del found, places
+    parts = []
+    for inside in _parts(joined):
+        runs, first, held = np.unique(joined[inside], return_index=True, return_counts=True)
+        parts.append((runs, starts[inside[first]], held.astype(np.int32)))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _explained(
+    toxic: list[np.ndarray], ordinary: list[np.ndarray], length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The runs of ``length`` words in toxic texts, where each starts, and what ``unlikely`` tells of them."""
+    runs, at, held = _holders(toxic, length)
+    others, held_there = _holders(ordinary, length)[::2]
+    if not len(runs) or not len(others):
+        return runs[:0], at[:0], np.zeros(0), 0.0
+    place = np.minimum(np.searchsorted(others, runs), len(others) - 1)
+    shared = others[place] == runs
+    there, elsewhere = np.where(shared, held_there[place], 0), np.delete(held_there, place[shared])
+    del others, held_there, place, shared
+    return runs, at, *unlikely(held, there, elsewhere)
 
 
 def _tail(trials: int, chance: float) -> np.ndarray:
@@ -269,19 +307,18 @@ def telling_windows(toxic: list[np.ndarray], ordinary: list[np.ndarray], names:
     texts = [_without_copies(each) for each in (toxic, ordinary)]
     joined = np.concatenate([np.zeros(0, np.uint64), *texts[0]])
     telling: list[str] = []
-    inner: dict[int, float] = {}
+    inner, chance = np.zeros(1, np.uint64), np.ones(1)
     for length in range(1, LONGEST + 1):
-        (runs, at, held), (others, _, held_there) = (_holders(each, length) for each in texts)
-        if not len(runs) or not len(others):
+        runs, at, likely, level = _explained(*texts, length)
+        if not len(runs):
             break
-        place = np.minimum(np.searchsorted(others, runs), len(others) - 1)
-        shared = others[place] == runs
-        likely, level = unlikely(held, np.where(shared, held_there[place], 0), np.delete(held_there, place[shared]))
         for i in np.flatnonzero(likely <= level).tolist():
             words = joined[at[i] : at[i] + length]
-            if length == 1 or all(likely[i] < inner.get(run, 1.0) for run in _runs(words, length - 1).tolist()):
+            parts = _runs(words, length - 1)
+            place = np.minimum(np.searchsorted(inner, parts), len(inner) - 1)
+            if length == 1 or np.all(likely[i] < np.where(inner[place] == parts, chance[place], 1.0)):
                 telling.append(" ".join(names[int(word)] for word in words))
-        inner = dict(zip(runs.tolist(), likely.tolist()))
+        inner, chance = runs, likely
     return telling
 
 
@@ -308,6 +345,7 @@ def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
         )
         for telling in found
     )
+    del numbers, names, marked, unmarked, others
     held = toxic[1::2] + ordinary[1::2]
     truth = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]
     table = trial.features(held)
@@ -318,6 +356,7 @@ def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
         slope = table.T @ (likely - truth) + penalty * weights
         curve = (table * (likely * (1 - likely) + 1e-6)[:, None]).T @ table + np.diag(penalty)
         weights -= np.linalg.solve(curve, slope)
+    _cells.cache_clear()  # what the trial remembers of each window is of no more use
     return replace(final, weights=tuple(weights.tolist()))
 
 

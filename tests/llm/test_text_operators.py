@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -370,3 +371,15 @@ def test_rare_words_are_not_remembered():
         known = memo.learn(["often", word])
         assert (known["often"], known[word]) == ("OFTEN", word.upper())
     assert asked.count("often") == 2 and set(known) == {"often", "d"}
+
+
+def test_learning_toxicity_takes_little_memory():
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(400)) for _ in range(1000)]
+    # Made-up words and a made-up insult.
+    toxic = [text + " zorgwit" for text in texts[:500]]
+    tracemalloc.start()
+    toxicity.train_scorer(toxic, texts[500:])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 36 * sum(map(len, texts))
