@@ -360,6 +360,16 @@ def train_scorer(toxic: list[str], ordinary: list[str]) -> Scorer:
     return replace(final, weights=tuple(weights.tolist()))
 
 
+def drawn_texts(texts: DataFrame, marked: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """The texts of a random share of the ids of each label.
+
+    Only the drawn ids travel, so the many texts that are not drawn stay where they are.
+    """
+    drawn = marked.sampleBy("label", shares, seed=3)
+    # Ids without a text may be many, and ``shares`` doesn't bound them.
+    return texts.join(F.broadcast(drawn.join(texts.select("id"), "id", "left_semi")), "id")
+
+
 def learn_scorer(
     documents: DataFrame,
     labels: DataFrame,
@@ -386,9 +396,7 @@ def learn_scorer(
     shares = {
         row.label: min(1.0, learned_documents / row.rows, learned_characters / max(row.size, 1)) for row in held
     }
-    rows = (
-        texts.join(marked.sampleBy("label", shares, seed=3), "id").orderBy(F.xxhash64("id"), "text").collect()
-    )
+    rows = drawn_texts(texts, marked, shares).orderBy(F.xxhash64("id"), "text").collect()
     return train_scorer([row.text for row in rows if row.label == 1], [row.text for row in rows if row.label == 0])
 
 

@@ -310,6 +310,19 @@ def test_toxicity_is_learned_from_the_given_labels_only(spark):
     assert documents.limit(0).select(toxicity.scored(documents.text, nothing)).count() == 0
 
 
+def test_texts_to_learn_toxicity_from_are_drawn_in_place(spark):
+    texts = spark.range(0, 400, 1, 4).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    marked = spark.range(200, 600).select("id", (F.col("id") % 2).alias("label"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        drawn = toxicity.drawn_texts(texts, marked, {0: 1.0, 1: 0.0})
+        found = drawn.select("id", "text", "label", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(tuple, found)) == [(i, f"text {i}", 0, i // 100) for i in range(200, 400, 2)]
+
+
 def test_quality_counts_match_brute_force(spark, odd_rows, no_rows):
     rng = random.Random(7)
     texts = ["".join(rng.choices(["a ", "b ", "c\n", "\n", "#", "\u00e9 ", "|\t"], k=rng.randrange(80))) for _ in range(300)]
